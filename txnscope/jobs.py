@@ -321,3 +321,93 @@ def run_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
 def as_of_default() -> datetime:
     """Default report time of the whole-data-set report."""
     return datetime(2025, 1, 31, 12, 0, 0)
+
+
+# Uploaded files (stored as lines of text files and cells of workbooks)
+
+
+def scan(spark: SparkSession, data_dir: str):
+    """Scan of every uploaded file of the data folder."""
+    from txnscope.sources.ingest import scan_uploads
+
+    return scan_uploads(
+        read_table(spark, data_dir, "upload_files"),
+        read_table(spark, data_dir, "upload_lines"),
+        read_table(spark, data_dir, "upload_cells"),
+    )
+
+
+def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data records of the comma-separated files that yield rows."""
+    from txnscope.sources.ingest import scanned_records
+
+    return scanned_records(scan(spark, data_dir), csv=True)
+
+
+def scan_xlsx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data records of the first sheet of the workbooks that yield rows."""
+    from txnscope.sources.ingest import scanned_records
+
+    return scanned_records(scan(spark, data_dir), csv=False)
+
+
+def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header fields of loaded files with their canonical column."""
+    from txnscope.sources import ingest
+
+    return ingest.normalize_headers(scan(spark, data_dir))
+
+
+def project_required(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical columns each loaded file supplies."""
+    from txnscope.sources import ingest
+
+    return ingest.project_required(scan(spark, data_dir))
+
+
+def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of all loaded files stacked by canonical column (raw text)."""
+    from txnscope.sources import ingest
+
+    return ingest.union_by_name(scan(spark, data_dir))
+
+
+def missing_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batches whose loaded files lack a required column."""
+    from txnscope.sources import ingest
+
+    return ingest.batch_columns(scan(spark, data_dir))
+
+
+def ingest_upload_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned transaction rows of every file-based upload batch."""
+    from txnscope.sources import ingest
+
+    return ingest.ingest(scan(spark, data_dir))
+
+
+def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load status and record count of every uploaded file."""
+    return scan(spark, data_dir).audit
+
+
+def batch_ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files processed, loaded and rejected, and rows loaded, per upload batch."""
+    from txnscope.sources import ingest
+
+    return ingest.batch_ingest_summary(scan(spark, data_dir))
+
+
+def empty_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each upload batch has any transaction rows to report on."""
+    from txnscope.sources import ingest
+
+    batches = read_table(spark, data_dir, "upload_batches").select("batch_id")
+    split = raw_records(spark, data_dir).groupBy("batch_id").agg(F.count(F.lit(1)).alias("_split"))
+    loaded = ingest.ingest(scan(spark, data_dir)).groupBy("batch_id").agg(F.count(F.lit(1)).alias("_files"))
+    rows = F.coalesce(c("_split"), F.lit(0)) + F.coalesce(c("_files"), F.lit(0))
+    return (
+        batches.join(split, "batch_id", "left")
+        .join(loaded, "batch_id", "left")
+        .select("batch_id", rows.cast("bigint").alias("loaded_rows"), (rows == 0).alias("empty"))
+    )

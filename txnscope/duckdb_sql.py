@@ -460,6 +460,57 @@ SELECT substr(merchant_id, 1, 18) AS short_id, count(*) AS merchants, list_sort(
 FROM totals GROUP BY substr(merchant_id, 1, 18) HAVING count(*) >= 2
 """
 
+WRITE_REPORT_SQL = CLEANED_TXN_CTE + """
+SELECT '20250131_120000' AS run_id, row_number() OVER (ORDER BY
+    CASE WHEN regexp_full_match(merchant_id, '^[0-9]+$') THEN 0 ELSE 1 END,
+    CASE WHEN regexp_full_match(merchant_id, '^[0-9]+$') THEN length(ltrim(merchant_id, '0')) END,
+    CASE WHEN regexp_full_match(merchant_id, '^[0-9]+$') THEN ltrim(merchant_id, '0') END,
+    merchant_id) AS sort_pos,
+  merchant_id, substr(merchant_id, 1, 18) AS merchant_label, date_range,
+  CAST(total_txns AS VARCHAR) AS total_txns, CAST(success_txns AS VARCHAR) AS success_txns,
+  printf('%.1f', success_rate) || '%' AS sr_pct,
+  'Rs ' || format('{:,.0f}', CAST(total_amount AS DOUBLE)) AS total_amount,
+  'Rs ' || format('{:,.0f}', CAST(success_amount AS DOUBLE)) AS remitted_amount,
+  top_state
+FROM figures
+"""
+
+PUBLISH_MERCHANT_REPORT_SQL = CLEANED_TXN_CTE + """
+, requested AS (
+  SELECT batch_id, strftime(report_requested_at, '%Y%m%d_%H%M%S') AS run_id
+  FROM upload_batches WHERE report_requested_at IS NOT NULL
+), bmsa AS (
+  SELECT c.batch_id, merchant_id, state, count(*) AS n, sum(amount) AS amount, min(issue_ts) AS first_ts,
+    max(issue_ts) AS last_ts, min(seq) AS first_seq
+  FROM cleaned c JOIN requested USING (batch_id) WHERE merchant_id IS NOT NULL
+  GROUP BY c.batch_id, merchant_id, state
+), bt AS (
+  SELECT batch_id, merchant_id, sum(n) AS total_txns,
+    COALESCE(sum(n) FILTER (WHERE state = 'Remitted'), 0) AS success_txns,
+    sum(amount) AS total_amount, COALESCE(sum(amount) FILTER (WHERE state = 'Remitted'), 0) AS success_amount,
+    min(first_ts) AS first_ts, max(last_ts) AS last_ts, arg_min(state, (-n, first_seq)) AS top_state
+  FROM bmsa GROUP BY batch_id, merchant_id
+)
+SELECT bt.batch_id, r.run_id, row_number() OVER (PARTITION BY bt.batch_id ORDER BY
+    CASE WHEN regexp_full_match(merchant_id, '^[0-9]+$') THEN 0 ELSE 1 END,
+    CASE WHEN regexp_full_match(merchant_id, '^[0-9]+$') THEN length(ltrim(merchant_id, '0')) END,
+    CASE WHEN regexp_full_match(merchant_id, '^[0-9]+$') THEN ltrim(merchant_id, '0') END,
+    merchant_id) AS sort_pos,
+  merchant_id, substr(merchant_id, 1, 18) AS merchant_label,
+  CASE WHEN first_ts IS NULL THEN 'N/A'
+       WHEN strftime(first_ts, '%d-%b-%Y') = strftime(last_ts, '%d-%b-%Y') THEN strftime(first_ts, '%d-%b-%Y')
+       ELSE strftime(first_ts, '%d-%b-%Y') || ' to ' || strftime(last_ts, '%d-%b-%Y') END AS date_range,
+  CAST(total_txns AS VARCHAR) AS total_txns, CAST(success_txns AS VARCHAR) AS success_txns,
+  printf('%.1f', CAST(printf('%.2f', CAST(success_txns AS DOUBLE) / CAST(total_txns AS DOUBLE) * 100) AS DOUBLE))
+    || '%' AS sr_pct,
+  'Rs ' || format('{:,.0f}', CAST(total_amount AS DOUBLE)) AS total_amount,
+  'Rs ' || format('{:,.0f}', CAST(success_amount AS DOUBLE)) AS remitted_amount,
+  top_state
+FROM bt JOIN requested r USING (batch_id)
+"""
+
+RELOAD_BATCH_MERGE_SQL = CLEAN_TXN_RECORDS_SQL
+
 # Query name -> reference SQL, for every job above.
 REFERENCE_SQL = {
     "clean_txn_records": CLEAN_TXN_RECORDS_SQL,
@@ -508,4 +559,7 @@ REFERENCE_SQL = {
     "card_page_requests": CARD_PAGE_REQUESTS_SQL,
     "run_stamp": RUN_STAMP_SQL,
     "merchant_label_collisions": MERCHANT_LABEL_COLLISIONS_SQL,
+    "write_report": WRITE_REPORT_SQL,
+    "publish_merchant_report": PUBLISH_MERCHANT_REPORT_SQL,
+    "reload_batch_merge": RELOAD_BATCH_MERGE_SQL,
 }

@@ -411,3 +411,41 @@ def empty_input(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(loaded, "batch_id", "left")
         .select("batch_id", rows.cast("bigint").alias("loaded_rows"), (rows == 0).alias("empty"))
     )
+
+
+# Published reports and the batch-partitioned cleaned table
+
+
+def write_report(spark: SparkSession, data_dir: str, as_of: datetime | None = None, out_dir: str | None = None):
+    """Publish the whole data set's report tables under a run id and return the merchant table read back."""
+    from txnscope.plans import publish
+    from txnscope.session import scratch_path
+
+    out_dir = out_dir or scratch_path(spark, "reports")
+    rid = publish.write_report(cleaned(spark, data_dir), out_dir, as_of or as_of_default())
+    return publish.read_report(spark, out_dir, rid)[1]
+
+
+def publish_merchant_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish every requested batch report and return the merchant tables read back."""
+    from txnscope.plans import publish
+    from txnscope.session import scratch_path
+
+    out_dir = out_dir or scratch_path(spark, "batch-reports")
+    publish.publish_batch_reports(cleaned(spark, data_dir), read_table(spark, data_dir, "upload_batches"), out_dir)
+    return publish.read_batch_reports(spark, out_dir)[1]
+
+
+def reload_batch_merge(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Load every batch into the cleaned table, load every batch again, and return the table.
+
+    Reloading replaces a batch's rows, so the table ends equal to one clean load.
+    """
+    from txnscope.plans import publish
+    from txnscope.session import scratch_path
+
+    table_dir = table_dir or scratch_path(spark, "cleaned-by-batch")
+    rows = cleaned(spark, data_dir)
+    publish.load_batches(rows, table_dir)
+    publish.load_batches(rows, table_dir)
+    return publish.read_cleaned_table(spark, table_dir)

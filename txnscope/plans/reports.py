@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnscope.functions import currency_label, fixed
-from txnscope.operators.aggregate import merchant_figures, merchant_totals, overall_stats
+from txnscope.operators.aggregate import merchant_figures, merchant_totals, overall_figures
 from txnscope.operators.ordering import first_seen, sort_merchants, with_positions
 from txnscope.vocab import SUCCESS_BANDS, TOTAL_LABEL
 
@@ -32,12 +32,12 @@ REPORT_COLUMNS = (
 )
 
 
-def summary_table(msa: DataFrame) -> DataFrame:
-    """The report's five summary lines (line, metric, value) from the overall figures."""
-    o = overall_stats(msa)
+def summary_table(msa: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The report's five summary lines (line, metric, value) from the overall figures of each scope."""
+    o = overall_figures(msa, by)
     lines = [
-        ("Total Merchants", c("merchants").cast("string")),
-        ("Total Transactions", F.format_number(c("total_txns"), 0)),
+        ("Total Merchants", c("total_merchants").cast("string")),
+        ("Total Transactions", F.format_number(c("rows"), 0)),
         ("Overall Success Rate", F.concat(fixed(c("success_rate"), 2), F.lit("%"))),
         ("Total Amount", currency_label(c("total_amount"))),
         ("Remitted Amount", currency_label(c("remitted_amount"))),
@@ -46,7 +46,7 @@ def summary_table(msa: DataFrame) -> DataFrame:
         F.struct(F.lit(i).alias("line"), F.lit(metric).alias("metric"), value.alias("value"))
         for i, (metric, value) in enumerate(lines, start=1)
     ]
-    return o.select(F.inline(F.array(*rows)))
+    return o.select(*by, F.inline(F.array(*rows)))
 
 
 def merchant_report(msa: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -52,3 +52,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder (not created)."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_code(*modules) -> None:
+    """Send this package's Python functions to executors by value.
+
+    Functions run by ``mapInPandas`` / ``applyInPandas`` are pickled; by default a
+    module-level function travels as a reference that executors must import.
+    Registering the package (and any extra modules given) for pickling by value
+    lets executors run them without installing the package.
+    """
+    import txnscope
+    from pyspark import cloudpickle
+
+    for module in (txnscope, *modules):
+        cloudpickle.register_pickle_by_value(module)

@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from txnscope.vocab import NA_TOKENS, WHITESPACE_CLASS
-
-_OUTER_WHITESPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+from txnscope.vocab import NA_TOKENS, WHITESPACE_CHARS
 
 
 def is_missing(c: Column) -> Column:
@@ -22,7 +20,7 @@ def na_to_null(c: Column) -> Column:
 
 def strip_outer(c: Column) -> Column:
     """Remove outer Unicode white space (the characters Python's str.strip() removes)."""
-    return F.regexp_replace(c, _OUTER_WHITESPACE, "")
+    return F.btrim(c, F.lit(WHITESPACE_CHARS))
 
 
 def capitalize(c: Column) -> Column:

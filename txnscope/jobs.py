@@ -35,8 +35,12 @@ def _msa(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregate.merchant_state_aggregate(cleaned(spark, data_dir))
 
 
+def _merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregate.merchant_aggregate(cleaned(spark, data_dir))
+
+
 def _figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aggregate.merchant_figures(_msa(spark, data_dir))
+    return aggregate.merchant_figures(aggregate.merchant_rollup(cleaned(spark, data_dir)))
 
 
 # Cleaning and filters
@@ -118,12 +122,12 @@ def merchant_state_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns present, rows, distinct merchants and unassigned rows."""
-    return aggregate.dataset_profile(_msa(spark, data_dir))
+    return aggregate.dataset_profile(_merchants(spark, data_dir))
 
 
 def overall_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures over all transactions."""
-    return aggregate.overall_stats(_msa(spark, data_dir))
+    return aggregate.overall_stats(_merchants(spark, data_dir))
 
 
 def merchant_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +147,7 @@ def state_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest and latest valid issue time per merchant."""
-    return aggregate.merchant_totals(_msa(spark, data_dir)).select("merchant_id", "first_ts", "last_ts")
+    return aggregate.merchant_rollup(cleaned(spark, data_dir)).select("merchant_id", "first_ts", "last_ts")
 
 
 def state_counts_with_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,18 +195,18 @@ def approx_distinct_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct merchants (null included) in first-seen order."""
-    return ordering.distinct_merchants(_msa(spark, data_dir))
+    return ordering.distinct_merchants(_merchants(spark, data_dir))
 
 
 def sort_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchants in report order."""
-    merchants = ordering.first_seen(_msa(spark, data_dir)).select("merchant_id")
+    merchants = _merchants(spark, data_dir).where(c("merchant_id").isNotNull()).select("merchant_id")
     return ordering.sort_merchants(merchants).select("merchant_id", "sort_pos")
 
 
 def merchant_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page and slot of every merchant card."""
-    return ordering.merchant_page(_msa(spark, data_dir))
+    return ordering.merchant_page(_merchants(spark, data_dir))
 
 
 # Per-merchant figures and labels
@@ -254,7 +258,7 @@ def merchant_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_label_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report labels shared by several merchants."""
-    return quality.merchant_label_collisions(ordering.first_seen(_msa(spark, data_dir)))
+    return quality.merchant_label_collisions(_merchants(spark, data_dir).where(c("merchant_id").isNotNull()))
 
 
 # Report tables
@@ -262,22 +266,22 @@ def merchant_label_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five summary lines of the report."""
-    return reports.summary_table(_msa(spark, data_dir))
+    return reports.summary_table(cleaned(spark, data_dir))
 
 
 def merchant_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's merchant table in report order."""
-    return reports.merchant_report(_msa(spark, data_dir))
+    return reports.merchant_report(cleaned(spark, data_dir))
 
 
 def merchant_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-merchants cards in first-seen order."""
-    return reports.merchant_cards(_msa(spark, data_dir))
+    return reports.merchant_cards(cleaned(spark, data_dir))
 
 
 def merchant_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drill-down figures of every merchant."""
-    return reports.merchant_detail(_msa(spark, data_dir))
+    return reports.merchant_detail(cleaned(spark, data_dir))
 
 
 def state_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,12 +291,12 @@ def state_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merchant selector list."""
-    return reports.merchant_directory(_msa(spark, data_dir))
+    return reports.merchant_directory(cleaned(spark, data_dir))
 
 
 def band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchants per success band."""
-    return reports.band_counts(_msa(spark, data_dir))
+    return reports.band_counts(cleaned(spark, data_dir))
 
 
 # Requests

@@ -52,6 +52,45 @@ def merchant_state_aggregate(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame
     )
 
 
+def merchant_aggregate(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per (scope, merchant_id), null merchant included, straight from the rows.
+
+    n, s: rows and successes; amount, success_amount: summed amounts; first_ts,
+    last_ts: valid issue-time range; first_seq: first seen. For figures that need
+    no per-state detail this is one shuffle of partial aggregates.
+    """
+    ok = _ok()
+    return tx.groupBy(*by, "merchant_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(ok).alias("s"),
+        F.sum("amount").cast(AMOUNT_SUM_TYPE).alias("amount"),
+        F.sum(F.when(ok, c("amount"))).cast(AMOUNT_SUM_TYPE).alias("success_amount"),
+        F.min("issue_ts").alias("first_ts"),
+        F.max("issue_ts").alias("last_ts"),
+        F.min("seq").alias("first_seq"),
+    )
+
+
+def merchant_rollup(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per-merchant totals (as ``merchant_totals``, without top_state) straight from the rows."""
+    return (
+        merchant_aggregate(tx, by)
+        .where(c("merchant_id").isNotNull())
+        .select(
+            *by,
+            "merchant_id",
+            c("n").alias("total_txns"),
+            c("s").alias("success_txns"),
+            c("amount").alias("total_amount"),
+            F.coalesce(c("success_amount"), _zero_amount()).alias("success_amount"),
+            "first_ts",
+            "last_ts",
+            "first_seq",
+            round_half_even(ratio_percent(c("s"), c("n")), 2).alias("success_rate"),
+        )
+    )
+
+
 def merchant_totals(msa: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per merchant (non-null) within the scope: counts, amounts, dates, first seen and top state.
 
@@ -77,9 +116,9 @@ def merchant_totals(msa: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def merchant_figures(msa: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per-merchant totals with every derived figure and label the views show."""
-    t = merchant_totals(msa, by)
+def merchant_figures(totals: DataFrame) -> DataFrame:
+    """Per-merchant totals (``merchant_rollup`` or ``merchant_totals``) with every derived figure and label."""
+    t = totals
     span = days_span(c("first_ts"), c("last_ts"))
     return (
         t.withColumn("band", success_band(c("success_rate")))
@@ -128,20 +167,14 @@ def merchant_stats(msa: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def overall_figures(msa: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def overall_figures(merchants: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Headline figures over all rows of each scope (one row when unscoped, zeros if empty).
 
-    Null merchants count in every total; total_merchants counts them as one more
-    merchant, distinct_merchants does not.
+    ``merchants`` is ``merchant_aggregate`` output. Null merchants count in every
+    total; total_merchants counts them as one more merchant, distinct_merchants
+    does not.
     """
-    ok = _ok()
-    per_merchant = msa.groupBy(*by, "merchant_id").agg(
-        F.sum("n").alias("n"),
-        F.sum(F.when(ok, c("n"))).alias("s"),
-        F.sum("amount").alias("a"),
-        F.sum(F.when(ok, c("amount"))).alias("ra"),
-    )
-    grouped = per_merchant.groupBy(*by) if by else per_merchant
+    grouped = merchants.groupBy(*by) if by else merchants
     zero = F.lit(0).cast("bigint")
     out = grouped.agg(
         F.count("merchant_id").alias("distinct_merchants"),
@@ -149,8 +182,8 @@ def overall_figures(msa: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.coalesce(F.sum("n"), zero).alias("rows"),
         F.coalesce(F.sum(F.when(c("merchant_id").isNull(), c("n"))), zero).alias("unassigned_txns"),
         F.coalesce(F.sum("s"), zero).alias("success_txns"),
-        F.coalesce(F.sum("a"), _zero_amount()).cast(AMOUNT_SUM_TYPE).alias("total_amount"),
-        F.coalesce(F.sum("ra"), _zero_amount()).cast(AMOUNT_SUM_TYPE).alias("remitted_amount"),
+        F.coalesce(F.sum("amount"), _zero_amount()).cast(AMOUNT_SUM_TYPE).alias("total_amount"),
+        F.coalesce(F.sum("success_amount"), _zero_amount()).cast(AMOUNT_SUM_TYPE).alias("remitted_amount"),
     )
     return out.select(
         *by,
@@ -165,9 +198,9 @@ def overall_figures(msa: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def overall_stats(msa: DataFrame) -> DataFrame:
-    """One row of headline figures over all transactions."""
-    return overall_figures(msa).select(
+def overall_stats(merchants: DataFrame) -> DataFrame:
+    """One row of headline figures over all transactions, from ``merchant_aggregate`` output."""
+    return overall_figures(merchants).select(
         c("total_merchants").alias("merchants"),
         c("rows").alias("total_txns"),
         "success_txns",
@@ -177,10 +210,10 @@ def overall_stats(msa: DataFrame) -> DataFrame:
     )
 
 
-def dataset_profile(msa: DataFrame, columns: Sequence[str] = CANONICAL_COLUMNS) -> DataFrame:
+def dataset_profile(merchants: DataFrame, columns: Sequence[str] = CANONICAL_COLUMNS) -> DataFrame:
     """Columns present, row count, distinct non-null merchants and rows without a merchant."""
     present = [name for name in CANONICAL_COLUMNS if name in set(columns)]
-    return overall_figures(msa).select(
+    return overall_figures(merchants).select(
         F.array(*[F.lit(x) for x in present]).cast("array<string>").alias("columns"),
         "rows",
         c("distinct_merchants").alias("merchants"),

@@ -68,15 +68,9 @@ def with_positions(
     )
 
 
-def first_seen(msa: DataFrame, by: Sequence[str] = (), include_null: bool = False) -> DataFrame:
-    """Merchants with their lowest seq, from the merchant-state aggregate."""
-    src = msa if include_null else msa.where(c("merchant_id").isNotNull())
-    return src.groupBy(*by, "merchant_id").agg(F.min("first_seq").alias("first_seq"))
-
-
-def distinct_merchants(msa: DataFrame) -> DataFrame:
-    """Distinct merchant IDs, null included, numbered in first-seen order."""
-    return with_positions(first_seen(msa, include_null=True), ["first_seq"]).select(
+def distinct_merchants(merchants: DataFrame) -> DataFrame:
+    """Distinct merchant IDs (``merchant_aggregate`` rows, null included) numbered in first-seen order."""
+    return with_positions(merchants.select("merchant_id", "first_seq"), ["first_seq"]).select(
         "merchant_id", "first_seq", "position"
     )
 
@@ -98,9 +92,11 @@ def sort_merchants(merchants: DataFrame, name: str = "sort_pos", within: Sequenc
     return with_positions(merchants, merchant_sort_keys(c("merchant_id")), name=name, within=within)
 
 
-def merchant_page(msa: DataFrame, page_size: int = CARD_PAGE_SIZE) -> DataFrame:
-    """Pages of merchant cards in first-seen order: page_no from 0 and slot from 1."""
-    numbered = with_positions(first_seen(msa), ["first_seq"])
+def merchant_page(merchants: DataFrame, page_size: int = CARD_PAGE_SIZE) -> DataFrame:
+    """Pages of merchant cards in first-seen order: page_no from 0 and slot from 1 (null merchant excluded)."""
+    numbered = with_positions(
+        merchants.where(c("merchant_id").isNotNull()).select("merchant_id", "first_seq"), ["first_seq"]
+    )
     return numbered.select(
         "merchant_id",
         F.floor((c("position") - 1) / page_size).cast("bigint").alias("page_no"),

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscope.functions import run_caption, run_id
-from txnscope.operators.aggregate import merchant_state_aggregate
 from txnscope.operators.clean import CLEANED_COLUMNS, CLEANED_SCHEMA
 from txnscope.plans.reports import REPORT_COLUMNS, merchant_report, summary_table
 
@@ -55,11 +54,10 @@ def write_report(tx: DataFrame, out_dir: str, as_of: datetime) -> str:
     """
     stamp = F.lit(as_of).cast("timestamp_ntz")
     rid = as_of.strftime("%Y%m%d_%H%M%S")
-    msa = merchant_state_aggregate(tx)
-    summary = summary_table(msa).select(
+    summary = summary_table(tx).select(
         "line", "metric", "value", run_caption(stamp).alias("caption"), F.lit(rid).alias("run_id")
     )
-    merchants = merchant_report(msa).withColumn("run_id", F.lit(rid))
+    merchants = merchant_report(tx).withColumn("run_id", F.lit(rid))
     replace_partitions(summary, f"{out_dir.rstrip('/')}/{SUMMARY_TABLE}", ["run_id"])
     replace_partitions(merchants, f"{out_dir.rstrip('/')}/{MERCHANT_TABLE}", ["run_id"])
     return rid
@@ -92,9 +90,8 @@ def publish_batch_reports(tx: DataFrame, batches: DataFrame, out_dir: str) -> Da
         )
     )
     scoped = tx.join(requested.select("batch_id"), "batch_id", "left_semi")
-    msa = merchant_state_aggregate(scoped, ["batch_id"])
-    summary = summary_table(msa, ["batch_id"]).join(requested, "batch_id")
-    merchants = merchant_report(msa, ["batch_id"]).join(requested.select("batch_id", "run_id"), "batch_id")
+    summary = summary_table(scoped, ["batch_id"]).join(requested, "batch_id")
+    merchants = merchant_report(scoped, ["batch_id"]).join(requested.select("batch_id", "run_id"), "batch_id")
     replace_partitions(summary, f"{out_dir.rstrip('/')}/{SUMMARY_TABLE}", ["run_id"])
     replace_partitions(merchants, f"{out_dir.rstrip('/')}/{MERCHANT_TABLE}", ["run_id"])
     return requested

@@ -1,7 +1,9 @@
 """Report tables: the data behind every dashboard screen and the published report.
 
-Each function covers all merchants at once from the merchant-state aggregate, so a
-report costs one scan of the cleaned table whatever the number of merchants.
+Each function takes the cleaned transaction table and covers all merchants at
+once, so a report costs one scan of the table whatever the number of merchants.
+Figures that need no per-state detail aggregate merchants straight from the rows;
+the others go through the (merchant, state) aggregate.
 """
 
 from __future__ import annotations
@@ -11,9 +13,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnscope.functions import currency_label, fixed
-from txnscope.operators.aggregate import merchant_figures, merchant_totals, overall_figures
-from txnscope.operators.ordering import first_seen, sort_merchants, with_positions
+from txnscope.functions import currency_label, fixed, success_band
+from txnscope.operators.aggregate import (
+    merchant_aggregate,
+    merchant_figures,
+    merchant_rollup,
+    merchant_state_aggregate,
+    merchant_totals,
+    overall_figures,
+)
+from txnscope.operators.ordering import sort_merchants, with_positions
 from txnscope.vocab import SUCCESS_BANDS, TOTAL_LABEL
 
 c = F.col
@@ -32,9 +41,9 @@ REPORT_COLUMNS = (
 )
 
 
-def summary_table(msa: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def summary_table(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The report's five summary lines (line, metric, value) from the overall figures of each scope."""
-    o = overall_figures(msa, by)
+    o = overall_figures(merchant_aggregate(tx, by), by)
     lines = [
         ("Total Merchants", c("total_merchants").cast("string")),
         ("Total Transactions", F.format_number(c("rows"), 0)),
@@ -49,9 +58,9 @@ def summary_table(msa: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return o.select(*by, F.inline(F.array(*rows)))
 
 
-def merchant_report(msa: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def merchant_report(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The report's merchant table: one text row per merchant in report order (sort_pos)."""
-    figs = merchant_figures(msa, by).select(
+    figs = merchant_figures(merchant_totals(merchant_state_aggregate(tx, by), by)).select(
         *by,
         "merchant_id",
         c("short_id").alias("merchant_label"),
@@ -66,12 +75,13 @@ def merchant_report(msa: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return sort_merchants(figs, within=by).select(*by, *REPORT_COLUMNS)
 
 
-def merchant_cards(msa: DataFrame) -> DataFrame:
+def merchant_cards(tx: DataFrame) -> DataFrame:
     """One card per merchant in first-seen order: rate, band, counts, amount and state counts.
 
     The per-state counts are ranked inside each merchant's (small) group of states
     and gathered by the same aggregation that computes the card totals.
     """
+    msa = merchant_state_aggregate(tx)
     ranked = msa.where(c("merchant_id").isNotNull()).withColumn(
         "rank",
         F.row_number().over(Window.partitionBy("merchant_id").orderBy(c("n").desc(), c("first_seq").asc())),
@@ -79,7 +89,7 @@ def merchant_cards(msa: DataFrame) -> DataFrame:
     states = ranked.groupBy("merchant_id").agg(
         F.array_sort(F.collect_list(F.struct("rank", "state", "n"))).alias("_states")
     )
-    figs = merchant_figures(msa).join(states, "merchant_id")
+    figs = merchant_figures(merchant_totals(msa)).join(states, "merchant_id")
     listed = F.concat(
         F.transform(c("_states"), lambda s: F.struct(s["state"].alias("state"), s["n"].alias("n"))),
         F.array(F.struct(F.lit(TOTAL_LABEL).alias("state"), c("total_txns").alias("n"))),
@@ -106,9 +116,9 @@ def merchant_cards(msa: DataFrame) -> DataFrame:
     )
 
 
-def merchant_detail(msa: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def merchant_detail(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Drill-down figures of every merchant: rate, counts, amounts, period, duration, daily average."""
-    return merchant_figures(msa, by).select(*by, *DETAIL_COLUMNS)
+    return merchant_figures(merchant_rollup(tx, by)).select(*by, *DETAIL_COLUMNS)
 
 
 DETAIL_COLUMNS = (
@@ -126,23 +136,15 @@ DETAIL_COLUMNS = (
 )
 
 
-def merchant_directory(msa: DataFrame) -> DataFrame:
+def merchant_directory(tx: DataFrame) -> DataFrame:
     """The merchant selector: merchants in first-seen order, labelled with their activity period."""
-    figs = merchant_figures(msa).select("merchant_id", "first_seq", c("selector").alias("label"))
+    figs = merchant_figures(merchant_rollup(tx)).select("merchant_id", "first_seq", c("selector").alias("label"))
     return with_positions(figs, ["first_seq"]).select("merchant_id", "position", "first_seq", "label")
 
 
-def band_counts(msa: DataFrame) -> DataFrame:
+def band_counts(tx: DataFrame) -> DataFrame:
     """Number of merchants in each success band; always the three bands, zeros included."""
-    figs = merchant_totals(msa)
-    from txnscope.functions import success_band
-
-    banded = figs.select(success_band(c("success_rate")).alias("band"))
+    banded = merchant_rollup(tx).select(success_band(c("success_rate")).alias("band"))
     counts = banded.agg(*[F.count_if(c("band") == name).alias(name) for name, _, _ in SUCCESS_BANDS])
     rows = [F.struct(F.lit(name).alias("band"), c(name).alias("merchants")) for name, _, _ in SUCCESS_BANDS]
     return counts.select(F.inline(F.array(*rows)))
-
-
-def merchant_positions(msa: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Merchants (non-null) numbered by first seen, restarting in every scope."""
-    return with_positions(first_seen(msa, by), ["first_seq"], within=by)

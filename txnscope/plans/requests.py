@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnscope.functions import run_caption, run_id
-from txnscope.operators.aggregate import merchant_figures, merchant_state_aggregate, merchant_totals, overall_figures
+from txnscope.operators.aggregate import merchant_aggregate, merchant_figures, merchant_rollup, overall_figures
 from txnscope.operators.ordering import with_positions
 from txnscope.plans.reports import DETAIL_COLUMNS
 from txnscope.vocab import AMOUNT_SUM_TYPE, CARD_PAGE_SIZE
@@ -22,12 +22,12 @@ BATCH = ("batch_id",)
 
 def batch_overview(tx: DataFrame) -> DataFrame:
     """Overview figures of each batch present in the cleaned table."""
-    return overall_figures(merchant_state_aggregate(tx, BATCH), BATCH)
+    return overall_figures(merchant_aggregate(tx, BATCH), BATCH)
 
 
 def batch_merchant_stats(tx: DataFrame) -> DataFrame:
     """Per (batch, merchant) statistics over that batch's rows of the merchant."""
-    return merchant_totals(merchant_state_aggregate(tx, BATCH), BATCH).select(
+    return merchant_rollup(tx, BATCH).select(
         "batch_id", "merchant_id", "total_txns", "success_txns", "success_rate", "total_amount", "success_amount"
     )
 
@@ -60,7 +60,7 @@ def request_drilldowns(requests: DataFrame, tx: DataFrame) -> DataFrame:
     wanted = requests.where(c("view") == "detail").select("request_id", "batch_id", "merchant_id")
     pairs = wanted.where(c("merchant_id").isNotNull()).select("batch_id", "merchant_id").distinct()
     scoped = tx.join(pairs, ["batch_id", "merchant_id"], "left_semi")
-    figures = merchant_figures(merchant_state_aggregate(scoped, BATCH), BATCH).select("batch_id", *DETAIL_COLUMNS)
+    figures = merchant_figures(merchant_rollup(scoped, BATCH)).select("batch_id", *DETAIL_COLUMNS)
     zero = F.lit(0).cast("bigint")
     zero_amount = F.lit(0).cast(AMOUNT_SUM_TYPE)
     f = figures.alias("f")
@@ -94,7 +94,7 @@ def card_page_requests(requests: DataFrame, tx: DataFrame, page_size: int = CARD
         "request_id", "batch_id", c("page_no").cast("bigint").alias("page_no")
     )
     scoped = tx.join(wanted.select("batch_id").distinct(), "batch_id", "left_semi")
-    figures = merchant_figures(merchant_state_aggregate(scoped, BATCH), BATCH).select(
+    figures = merchant_figures(merchant_rollup(scoped, BATCH)).select(
         "batch_id", "merchant_id", "first_seq", "total_txns", "success_txns", "success_rate", "band", "total_amount"
     )
     numbered = with_positions(figures, ["first_seq"], within=BATCH).select(

@@ -19,6 +19,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one stored table; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one stored table; Catalyst prunes columns and pushes filters into the scan.
+
+    With ``spread``, a table whose scan yields fewer splits than the session's
+    parallelism (a small table stored as one Parquet row group) is spread
+    round-robin over that many partitions, so the row-level cleaning that follows
+    uses every core. Large tables have far more splits than cores and are read
+    as they are.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    if not spread:
+        return df
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -121,6 +121,13 @@ WHITESPACE_CLASS = (
 # (month first): 'M/d/yyyy H:mm:ss', 'M/d/yyyy H:mm' and 'M/d/yyyy'.
 US_TIMESTAMP_LAYOUTS = ("M/d/yyyy H:mm:ss", "M/d/yyyy H:mm", "M/d/yyyy")
 
+# The same white space as a plain set of characters, for trimming.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 # Decimal type of a cleaned amount and of amount sums.
 AMOUNT_TYPE = "decimal(28,6)"
 AMOUNT_SUM_TYPE = "decimal(38,6)"

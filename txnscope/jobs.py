@@ -23,7 +23,7 @@ DEFAULT_MERCHANT = "99000001"
 
 def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The already-split transaction records as exported (text fields)."""
-    return read_table(spark, data_dir, "txn_records")
+    return read_table(spark, data_dir, "txn_records", spread=True)
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,8 +336,8 @@ def scan(spark: SparkSession, data_dir: str):
 
     return scan_uploads(
         read_table(spark, data_dir, "upload_files"),
-        read_table(spark, data_dir, "upload_lines"),
-        read_table(spark, data_dir, "upload_cells"),
+        read_table(spark, data_dir, "upload_lines", spread=True),
+        read_table(spark, data_dir, "upload_cells", spread=True),
     )
 
 

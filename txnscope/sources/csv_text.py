@@ -149,9 +149,16 @@ def split_fields(text: Column) -> Column:
     return F.transform(raw, unquote)
 
 
-def pad_fields(fields: Column, width: Column) -> Column:
-    """Exactly ``width`` fields: short records padded with nulls, missing-value tokens made null."""
-    return F.transform(F.sequence(F.lit(1), width), lambda i: na_to_null(F.try_element_at(fields, i)))
+def pad_fields(fields: Column, width: Column, tokens_to_null: Column | bool = True) -> Column:
+    """Exactly ``width`` fields: short records padded with nulls, extra fields dropped.
+
+    With ``tokens_to_null`` (a flag or boolean column) missing-value tokens become null.
+    """
+    flag = F.lit(tokens_to_null) if isinstance(tokens_to_null, bool) else tokens_to_null
+    return F.transform(
+        F.sequence(F.lit(1), width),
+        lambda i: F.when(flag, na_to_null(F.try_element_at(fields, i))).otherwise(F.try_element_at(fields, i)),
+    )
 
 
 def has_surplus(fields: Column, width: Column) -> Column:

@@ -37,12 +37,22 @@ REJECTED = "rejected"
 
 
 class Scan(NamedTuple):
-    """Lazy results of scanning a set of uploaded files."""
+    """Results of scanning a set of uploaded files.
+
+    ``records`` and ``headers`` derive from the materialised scans; ``per_file``
+    (one small row per file: status, width, kept headers, batch outcome) is
+    materialised once, so every output is the records plus one join with it.
+    """
 
     files: DataFrame  # file_id, batch_id, file_name, is_csv
-    headers: DataFrame  # file_id, position, raw_header (every scanned file with a header)
-    records: DataFrame  # file_id, record_no, fields (padded to the header width), surplus
-    audit: DataFrame  # file_id, batch_id, file_name, status, rows, reason
+    headers: DataFrame  # file_id, position, raw_header, canonical, kept
+    records: DataFrame  # file_id, record_no, fields (raw, unpadded), is_csv
+    per_file: DataFrame  # see _per_file
+
+    @property
+    def audit(self) -> DataFrame:
+        """Load status and record count of every file."""
+        return self.per_file.select("file_id", "batch_id", "file_name", "status", "rows", "reason")
 
 
 def is_csv_name(file_name: Column) -> Column:
@@ -50,167 +60,187 @@ def is_csv_name(file_name: Column) -> Column:
     return F.lower(file_name).endswith(".csv")
 
 
-def _csv_scan(csv_files: DataFrame, lines: DataFrame, chunk_lines: int):
-    texts = lines.join(csv_files.select("file_id"), "file_id", "left_semi")
-    recs = text_records(texts, chunk_lines)
-    header = recs.where(c("record_index") == 1).select("file_id", c("fields").alias("header"))
-    headers = header.select("file_id", F.posexplode("header").alias("pos", "raw_header")).select(
-        "file_id", (c("pos") + 1).cast("int").alias("position"), "raw_header"
-    )
-    widths = header.select("file_id", F.size("header").alias("width"))
-    records = (
-        recs.where(c("record_index") > 1)
-        .join(widths, "file_id")
-        .select(
-            "file_id",
-            (c("record_index") - 1).cast("int").alias("record_no"),
-            pad_fields(c("fields"), c("width")).alias("fields"),
-            has_surplus(c("fields"), c("width")).alias("surplus"),
-        )
-    )
-    broken = recs.where(c("open_quote")).select("file_id").distinct().withColumn("_unterminated", F.lit(True))
-    return headers, widths, records, broken
-
-
-def _workbook_scan(book_files: DataFrame, files: DataFrame, cells: DataFrame):
-    book_cells = cells.join(book_files.select("file_id"), "file_id", "left_semi")
-    rows = first_sheet_rows(book_cells, files)
-    header = rows.where(c("row_no") == 1)
-    headers = header.select("file_id", F.explode("cells").alias("position", "raw_header")).select(
-        "file_id", c("position").cast("int").alias("position"), "raw_header"
-    )
-    widths = header.select("file_id", F.array_max(F.map_keys("cells")).alias("width"))
-    records = (
-        rows.where(c("row_no") > 1)
-        .join(widths, "file_id")
-        .select(
-            "file_id",
-            (c("row_no") - 1).cast("int").alias("record_no"),
-            F.transform(F.sequence(F.lit(1), c("width")), lambda i: F.try_element_at(c("cells"), i)).alias("fields"),
-            F.lit(False).alias("surplus"),
-        )
+def _canonical(raw_header: Column) -> Column:
+    lookup = F.create_map(*[F.lit(x) for name in CANONICAL_COLUMNS for x in (name.lower(), name)])
+    return F.try_element_at(lookup, F.lower(strip_outer(raw_header)))
+
+
+def _headers(csv_recs: DataFrame, book_rows: DataFrame) -> DataFrame:
+    """Every header field of every scanned file, mapped to its canonical column."""
+    csv_head = csv_recs.where(c("record_index") == 1).select(
+        "file_id", F.posexplode("fields").alias("pos", "raw_header")
+    ).select("file_id", (c("pos") + 1).cast("int").alias("position"), "raw_header")
+    book_head = book_rows.where(c("row_no") == 1).select(
+        "file_id", F.explode("cells").alias("position", "raw_header")
+    ).select("file_id", c("position").cast("int").alias("position"), "raw_header")
+    first = Window.partitionBy("file_id", "canonical").orderBy("position")
+    return (
+        csv_head.unionByName(book_head)
+        .withColumn("canonical", _canonical(c("raw_header")))
+        .withColumn("kept", c("canonical").isNotNull() & (F.row_number().over(first) == 1))
     )
-    has_cells = book_cells.select("file_id").distinct().withColumn("_has_cells", F.lit(True))
-    return headers, records, has_cells
 
 
-def scan_uploads(
-    files: DataFrame, lines: DataFrame, cells: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES
-) -> Scan:
-    """Scan every uploaded file and decide which ones load."""
-    files = files.select("file_id", "batch_id", "file_name", "workbook_epoch").withColumn(
-        "is_csv", is_csv_name(c("file_name"))
+def _records(csv_recs: DataFrame, book_rows: DataFrame) -> DataFrame:
+    """Data records of every scanned file: (file_id, record_no, fields, is_csv); workbook fields by column."""
+    csv_data = csv_recs.where(c("record_index") > 1).select(
+        "file_id", (c("record_index") - 1).cast("int").alias("record_no"), "fields", F.lit(True).alias("is_csv")
     )
-    csv_files = files.where(c("is_csv"))
-    book_files = files.where(~c("is_csv"))
+    width = F.array_max(F.map_keys("cells"))
+    book_data = book_rows.where(c("row_no") > 1).select(
+        "file_id",
+        (c("row_no") - 1).cast("int").alias("record_no"),
+        F.transform(F.sequence(F.lit(1), F.coalesce(width, F.lit(0))), lambda i: F.try_element_at(c("cells"), i)).alias(
+            "fields"
+        ),
+        F.lit(False).alias("is_csv"),
+    )
+    return csv_data.unionByName(book_data)
 
-    csv_headers, csv_widths, csv_records, broken = _csv_scan(csv_files, lines, chunk_lines)
-    book_headers, book_records, has_cells = _workbook_scan(book_files, files, cells)
-    records = csv_records.unionByName(book_records)
 
-    per_file = records.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.min(F.when(c("surplus"), c("record_no"))).alias("_first_surplus"),
+def _per_file(files: DataFrame, headers: DataFrame, records: DataFrame, csv_recs: DataFrame, has_cells: DataFrame) -> DataFrame:
+    """One row per uploaded file: width, kept-header map, status, rows, reason, present columns, batch outcome."""
+    head = headers.groupBy("file_id").agg(
+        F.max("position").alias("width"),
+        F.map_from_entries(F.collect_list(F.when(c("kept"), F.struct("canonical", "position")))).alias("columns"),
+    )
+    widths = head.select("file_id", "width")
+    stats = (
+        records.join(F.broadcast(widths), "file_id")
+        .groupBy("file_id")
+        .agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.min(F.when(c("is_csv") & has_surplus(c("fields"), c("width")), c("record_no"))).alias("_first_surplus"),
+        )
     )
-    has_header = csv_widths.select("file_id").withColumn("_has_header", F.lit(True))
-    status = (
-        files.join(per_file, "file_id", "left")
-        .join(has_header, "file_id", "left")
+    open_quote = csv_recs.groupBy("file_id").agg(F.max(c("open_quote")).alias("_open_quote"))
+    joined = (
+        files.join(head, "file_id", "left")
+        .join(stats, "file_id", "left")
+        .join(open_quote, "file_id", "left")
         .join(has_cells, "file_id", "left")
-        .join(broken, "file_id", "left")
     )
     reason = (
-        F.when(c("is_csv") & c("_has_header").isNull(), F.lit("no readable text"))
-        .when(c("is_csv") & c("_unterminated").isNotNull(), F.lit("text ends inside a quoted value"))
+        F.when(c("is_csv") & c("width").isNull(), F.lit("no readable text"))
+        .when(c("is_csv") & F.coalesce(c("_open_quote"), F.lit(False)), F.lit("text ends inside a quoted value"))
         .when(
             c("is_csv") & c("_first_surplus").isNotNull(),
             F.concat(F.lit("record "), c("_first_surplus").cast("string"), F.lit(" has more fields than the header")),
         )
         .when(~c("is_csv") & c("_has_cells").isNull(), F.lit("not a readable workbook"))
     )
-    audit = status.select(
+    order = F.array(*[F.lit(x) for x in CANONICAL_COLUMNS])
+    present = F.filter(order, lambda name: F.coalesce(F.map_contains_key(c("columns"), name), F.lit(False)))
+    status = joined.select(
         "file_id",
         "batch_id",
         "file_name",
+        "is_csv",
+        F.coalesce(c("width"), F.lit(0)).alias("width"),
+        "columns",
         F.when(reason.isNull(), F.lit(LOADED)).otherwise(F.lit(REJECTED)).alias("status"),
         F.when(reason.isNull(), F.coalesce(c("_rows"), F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("rows"),
         reason.alias("reason"),
+        F.when(reason.isNull(), present).alias("present"),
+    )
+    per_batch = (
+        status.where(c("status") == LOADED)
+        .groupBy("batch_id")
+        .agg(F.array_distinct(F.flatten(F.collect_list("present"))).alias("batch_present"))
+    )
+    required = F.array(*[F.lit(x) for x in REQUIRED_COLUMNS])
+    missing = F.filter(required, lambda name: ~F.array_contains(c("batch_present"), name))
+    return status.join(per_batch, "batch_id", "left").select(
+        "file_id",
+        "batch_id",
+        "file_name",
+        "is_csv",
+        "width",
+        "columns",
+        "status",
+        "rows",
+        "reason",
+        "present",
+        F.when(c("batch_present").isNotNull(), missing).alias("batch_missing"),
+        F.when(c("batch_present").isNotNull(), F.array_contains(c("batch_present"), F.lit("Issue Timestamp"))).alias(
+            "batch_has_issue_ts"
+        ),
     )
-    return Scan(files, csv_headers.unionByName(book_headers), records, audit)
 
 
-def loaded_files(scan: Scan) -> DataFrame:
-    """Files that load: (file_id, batch_id)."""
-    return scan.audit.where(c("status") == LOADED).select("file_id", "batch_id")
+def scan_uploads(
+    files: DataFrame, lines: DataFrame, cells: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES
+) -> Scan:
+    """Scan every uploaded file and decide which ones load (and which batches fail)."""
+    files = files.select("file_id", "batch_id", "file_name", "workbook_epoch").withColumn(
+        "is_csv", is_csv_name(c("file_name"))
+    )
+    csv_ids = files.where(c("is_csv")).select("file_id")
+    book_ids = files.where(~c("is_csv")).select("file_id")
+    csv_recs = text_records(lines.join(csv_ids, "file_id", "left_semi"), chunk_lines)
+    book_cells = cells.join(book_ids, "file_id", "left_semi")
+    book_rows = first_sheet_rows(book_cells, files)
+    has_cells = book_cells.select("file_id").distinct().withColumn("_has_cells", F.lit(True))
+    headers = _headers(csv_recs, book_rows)
+    records = _records(csv_recs, book_rows)
+    per_file = _per_file(files.drop("workbook_epoch"), headers, records, csv_recs, has_cells).checkpoint(eager=True)
+    return Scan(files.drop("workbook_epoch"), headers, records, per_file)
 
 
-def normalize_headers(scan: Scan) -> DataFrame:
-    """Every header field of every loaded file with its canonical column (or null) and whether it is kept."""
-    lookup = F.create_map(*[F.lit(x) for name in CANONICAL_COLUMNS for x in (name.lower(), name)])
-    mapped = scan.headers.join(loaded_files(scan).select("file_id"), "file_id", "left_semi").withColumn(
-        "canonical", F.try_element_at(lookup, F.lower(strip_outer(c("raw_header"))))
-    )
-    first = Window.partitionBy("file_id", "canonical").orderBy("position")
-    return mapped.select(
-        "file_id",
-        "position",
-        "raw_header",
-        "canonical",
-        (c("canonical").isNotNull() & (F.row_number().over(first) == 1)).alias("kept"),
-    )
+def _loaded(scan: Scan) -> DataFrame:
+    return scan.per_file.where(c("status") == LOADED)
 
 
-def _kept_positions(scan: Scan) -> DataFrame:
-    """Per loaded file: map canonical column -> position of its kept header."""
-    kept = normalize_headers(scan).where(c("kept"))
-    return kept.groupBy("file_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("canonical", "position"))).alias("columns")
+def normalize_headers(scan: Scan) -> DataFrame:
+    """Every header field of every loaded file with its canonical column (or null) and whether it is kept."""
+    return scan.headers.join(F.broadcast(_loaded(scan).select("file_id")), "file_id", "left_semi").select(
+        "file_id", "position", "raw_header", "canonical", "kept"
     )
 
 
 def project_required(scan: Scan) -> DataFrame:
     """Per loaded file, the canonical columns it supplies, in canonical order."""
-    order = F.array(*[F.lit(x) for x in CANONICAL_COLUMNS])
-    supplied = loaded_files(scan).select("file_id").join(_kept_positions(scan), "file_id", "left")
-    return supplied.select(
-        "file_id",
-        F.filter(order, lambda name: F.coalesce(F.map_contains_key(c("columns"), name), F.lit(False))).alias(
-            "present"
-        ),
+    return _loaded(scan).select("file_id", "present")
+
+
+def scanned_records(scan: Scan, csv: bool) -> DataFrame:
+    """Data records (file_id, record_no, fields padded to the header width) of the loaded files of one kind."""
+    info = F.broadcast(_loaded(scan).where(c("is_csv") == csv).select("file_id", "width"))
+    return scan.records.join(info, "file_id").select(
+        "file_id", "record_no", pad_fields(c("fields"), c("width"), c("is_csv")).alias("fields")
     )
 
 
-def union_by_name(scan: Scan) -> DataFrame:
-    """Records of all loaded files as six raw text columns aligned by canonical name."""
-    records = scan.records.join(loaded_files(scan).select("file_id"), "file_id", "left_semi")
-    positioned = records.join(_kept_positions(scan), "file_id", "left")
-    fields = [
-        F.try_element_at(c("fields"), F.try_element_at(c("columns"), F.lit(name))).alias(RAW_COLUMN[name])
+def _aligned(scan: Scan, files: DataFrame) -> DataFrame:
+    info = F.broadcast(files.select("file_id", "batch_id", "width", "columns"))
+    fields = pad_fields(c("fields"), c("width"), c("is_csv"))
+    cols = [
+        F.try_element_at(fields, F.try_element_at(c("columns"), F.lit(name))).alias(RAW_COLUMN[name])
         for name in CANONICAL_COLUMNS
     ]
-    return positioned.select("file_id", "record_no", *fields)
+    return scan.records.join(info, "file_id").select("batch_id", "file_id", "record_no", *cols)
+
+
+def union_by_name(scan: Scan) -> DataFrame:
+    """Records of all loaded files as six raw text columns aligned by canonical name."""
+    return _aligned(scan, _loaded(scan)).drop("batch_id")
 
 
 def batch_columns(scan: Scan) -> DataFrame:
     """Per batch with a loaded file: which required columns its loaded files lack."""
-    present = project_required(scan).join(loaded_files(scan), "file_id")
-    per_batch = present.groupBy("batch_id").agg(F.array_distinct(F.flatten(F.collect_list("present"))).alias("_all"))
-    required = F.array(*[F.lit(x) for x in REQUIRED_COLUMNS])
-    missing = F.filter(required, lambda name: ~F.array_contains(c("_all"), name))
-    return per_batch.select(
-        "batch_id",
-        missing.alias("missing"),
-        (F.size(missing) > 0).alias("failed"),
-        F.array_contains(c("_all"), F.lit("Issue Timestamp")).alias("has_issue_ts"),
+    return (
+        _loaded(scan)
+        .select("batch_id", c("batch_missing").alias("missing"), "batch_has_issue_ts")
+        .dropDuplicates(["batch_id"])
+        .select("batch_id", "missing", (F.size("missing") > 0).alias("failed"), c("batch_has_issue_ts").alias("has_issue_ts"))
     )
 
 
 def ingest(scan: Scan) -> DataFrame:
     """The cleaned transaction rows of every loaded file of every batch that does not fail."""
-    raw = union_by_name(scan).join(loaded_files(scan), "file_id")
-    ok_batches = batch_columns(scan).where(~c("failed")).select("batch_id")
-    rows = raw.join(ok_batches, "batch_id", "left_semi")
-    return rows.select(
+    ok = _loaded(scan).where(F.size("batch_missing") == 0)
+    raw = _aligned(scan, ok)
+    return raw.select(
         "batch_id",
         "file_id",
         "record_no",
@@ -218,20 +248,9 @@ def ingest(scan: Scan) -> DataFrame:
     )
 
 
-def scanned_records(scan: Scan, csv: bool) -> DataFrame:
-    """Data records (file_id, record_no, fields) of the files of one kind that yield rows."""
-    kind = scan.files.where(c("is_csv") == csv).select("file_id")
-    ok = scan.audit.where(c("status") == LOADED).select("file_id")
-    return (
-        scan.records.join(kind, "file_id", "left_semi")
-        .join(ok, "file_id", "left_semi")
-        .select("file_id", "record_no", "fields")
-    )
-
-
 def batch_ingest_summary(scan: Scan) -> DataFrame:
     """Per batch of uploaded files: files processed, loaded and rejected, and rows loaded."""
-    return scan.audit.groupBy("batch_id").agg(
+    return scan.per_file.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("files_processed"),
         F.count_if(c("status") == LOADED).alias("files_loaded"),
         F.count_if(c("status") == REJECTED).alias("files_rejected"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLES = (
     "txn_records",
@@ -19,19 +20,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read one stored table; Catalyst prunes columns and pushes filters into the scan.
 
-    With ``spread``, a table whose scan yields fewer splits than the session's
-    parallelism (a small table stored as one Parquet row group) is spread
-    round-robin over that many partitions, so the row-level cleaning that follows
-    uses every core. Large tables have far more splits than cores and are read
-    as they are.
+    With ``spread`` (meant for the row-level tables: transaction records, lines,
+    cells), a table whose scan yields fewer splits than the session's
+    parallelism (a small table stored as one Parquet row group) is spread over
+    that many partitions, so the row-level cleaning that follows uses every core.
+    Rows are placed by the hash of their scan position: even however many rows
+    are identical, reproducible when a scan task is re-run, and without the sort a
+    round-robin repartition performs. Large tables have far more splits than
+    cores and are read as they are.
     """
     df = spark.read.parquet(table_path(data_dir, name))
     if not spread:
         return df
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, F.monotonically_increasing_id())
     return df

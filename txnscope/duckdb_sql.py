@@ -511,6 +511,22 @@ FROM bt JOIN requested r USING (batch_id)
 
 RELOAD_BATCH_MERGE_SQL = CLEAN_TXN_RECORDS_SQL
 
+REPEATED_EXPORT_ROWS_SQL = """
+SELECT account, merchant_id, amount, remit_ts, issue_ts, state, count(*) AS copies,
+  count(DISTINCT batch_id) AS batches, min(seq) AS first_seq, max(seq) AS last_seq
+FROM txn_records GROUP BY account, merchant_id, amount, remit_ts, issue_ts, state HAVING count(*) >= 2
+"""
+
+LATE_TRANSACTIONS_SQL = CLEANED_TXN_CTE + """
+SELECT c.batch_id, count(*) AS rows, count(c.issue_ts) AS dated_rows,
+  count(*) FILTER (WHERE epoch(b.uploaded_at) - epoch(c.issue_ts) > 20 * 86400) AS late_rows,
+  CASE WHEN count(c.issue_ts) > 0
+       THEN CAST(count(*) FILTER (WHERE epoch(b.uploaded_at) - epoch(c.issue_ts) > 20 * 86400) AS DOUBLE)
+            / count(c.issue_ts) * 100 ELSE 0.0 END AS late_share,
+  min(c.issue_ts) AS oldest_issue_ts
+FROM cleaned c LEFT JOIN upload_batches b USING (batch_id) GROUP BY c.batch_id
+"""
+
 # Query name -> reference SQL, for every job above.
 REFERENCE_SQL = {
     "clean_txn_records": CLEAN_TXN_RECORDS_SQL,
@@ -562,4 +578,6 @@ REFERENCE_SQL = {
     "write_report": WRITE_REPORT_SQL,
     "publish_merchant_report": PUBLISH_MERCHANT_REPORT_SQL,
     "reload_batch_merge": RELOAD_BATCH_MERGE_SQL,
+    "repeated_export_rows": REPEATED_EXPORT_ROWS_SQL,
+    "late_transactions": LATE_TRANSACTIONS_SQL,
 }

@@ -453,3 +453,16 @@ def reload_batch_merge(spark: SparkSession, data_dir: str, table_dir: str | None
     publish.load_batches(rows, table_dir)
     publish.load_batches(rows, table_dir)
     return publish.read_cleaned_table(spark, table_dir)
+
+
+# Data-quality views of uploads
+
+
+def repeated_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exported rows whose content repeats (double uploads)."""
+    return quality.repeated_export_rows(raw_records(spark, data_dir))
+
+
+def late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch, rows issued more than 20 days before the upload."""
+    return quality.late_transactions(cleaned(spark, data_dir), read_table(spark, data_dir, "upload_batches"))

@@ -66,3 +66,60 @@ def approx_distinct_merchants(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
         .agg(F.approx_count_distinct("merchant_id", rsd).cast("double").alias("estimate"))
         .select("batch_id", "estimate")
     )
+
+
+EXPORT_FIELDS = ("account", "merchant_id", "amount", "remit_ts", "issue_ts", "state")
+
+
+def repeated_export_rows(records: DataFrame) -> DataFrame:
+    """Exported rows whose whole content repeats: one row per repeated content.
+
+    Content is the six exported fields as text (nulls equal). copies: rows with
+    that content; batches: distinct upload batches among them; first_seq /
+    last_seq: first and last occurrence. A file exported twice shows up here.
+    Both aggregation levels combine map-side, so a content repeated in a large
+    share of all rows costs no more than any other.
+    """
+    per_batch = records.groupBy(*EXPORT_FIELDS, "batch_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("seq").alias("_first"), F.max("seq").alias("_last")
+    )
+    return (
+        per_batch.groupBy(*EXPORT_FIELDS)
+        .agg(
+            F.sum("_n").alias("copies"),
+            F.count(F.lit(1)).alias("batches"),
+            F.min("_first").alias("first_seq"),
+            F.max("_last").alias("last_seq"),
+        )
+        .where(c("copies") >= 2)
+    )
+
+
+def late_transactions(tx: DataFrame, batches: DataFrame, late_days: int = 20) -> DataFrame:
+    """Per upload batch: rows issued more than ``late_days`` days (24-hour periods) before the upload.
+
+    rows: the batch's rows; dated_rows: rows with a valid issue time; late_rows
+    and late_share (percent of dated rows); oldest_issue_ts. The batch upload time
+    is joined to each row from the batch table (one row per batch).
+    """
+    uploads = batches.select("batch_id", "uploaded_at")
+    age = F.timestamp_diff("SECOND", c("issue_ts"), c("uploaded_at"))
+    late = age > F.lit(late_days * 86400)
+    return (
+        tx.join(uploads, "batch_id", "left")
+        .groupBy("batch_id")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count("issue_ts").alias("dated_rows"),
+            F.count_if(late).alias("late_rows"),
+            F.min("issue_ts").alias("oldest_issue_ts"),
+        )
+        .select(
+            "batch_id",
+            "rows",
+            "dated_rows",
+            "late_rows",
+            F.when(c("dated_rows") > 0, c("late_rows") / c("dated_rows") * 100).otherwise(F.lit(0.0)).alias("late_share"),
+            "oldest_issue_ts",
+        )
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnscope.functions import is_missing, parse_issue_ts
+from txnscope.operators.restrict import small_side
 from txnscope.vocab import KNOWN_STATES, REPORT_ID_WIDTH
 
 c = F.col
@@ -106,7 +107,7 @@ def late_transactions(tx: DataFrame, batches: DataFrame, late_days: int = 20) ->
     age = F.timestamp_diff("SECOND", c("issue_ts"), c("uploaded_at"))
     late = age > F.lit(late_days * 86400)
     return (
-        tx.join(uploads, "batch_id", "left")
+        tx.join(small_side(uploads), "batch_id", "left")
         .groupBy("batch_id")
         .agg(
             F.count(F.lit(1)).alias("rows"),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from txnscope.functions import run_caption, run_id
 from txnscope.operators.clean import CLEANED_COLUMNS, CLEANED_SCHEMA
+from txnscope.operators.restrict import restrict_to
 from txnscope.plans.reports import REPORT_COLUMNS, merchant_report, summary_table
 
 c = F.col
@@ -89,7 +90,7 @@ def publish_batch_reports(tx: DataFrame, batches: DataFrame, out_dir: str) -> Da
             run_caption(c("report_requested_at")).alias("caption"),
         )
     )
-    scoped = tx.join(requested.select("batch_id"), "batch_id", "left_semi")
+    scoped = restrict_to(tx, requested, ["batch_id"])
     summary = summary_table(scoped, ["batch_id"]).join(requested, "batch_id")
     merchants = merchant_report(scoped, ["batch_id"]).join(requested.select("batch_id", "run_id"), "batch_id")
     replace_partitions(summary, f"{out_dir.rstrip('/')}/{SUMMARY_TABLE}", ["run_id"])

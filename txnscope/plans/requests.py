@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from txnscope.functions import run_caption, run_id
 from txnscope.operators.aggregate import merchant_aggregate, merchant_figures, merchant_rollup, overall_figures
 from txnscope.operators.ordering import with_positions
+from txnscope.operators.restrict import restrict_to
 from txnscope.plans.reports import DETAIL_COLUMNS
 from txnscope.vocab import AMOUNT_SUM_TYPE, CARD_PAGE_SIZE
 
@@ -35,8 +36,7 @@ def batch_merchant_stats(tx: DataFrame) -> DataFrame:
 def request_overviews(requests: DataFrame, tx: DataFrame) -> DataFrame:
     """Each 'overview' request with the headline figures of its batch (zeros for an empty batch)."""
     wanted = requests.where(c("view") == "overview").select("request_id", "batch_id")
-    scoped = tx.join(wanted.select("batch_id").distinct(), "batch_id", "left_semi")
-    figures = batch_overview(scoped)
+    figures = batch_overview(restrict_to(tx, wanted, ["batch_id"]))
     zero = F.lit(0).cast("bigint")
     zero_amount = F.lit(0).cast(AMOUNT_SUM_TYPE)
     return wanted.join(figures, "batch_id", "left").select(
@@ -58,8 +58,7 @@ def request_drilldowns(requests: DataFrame, tx: DataFrame) -> DataFrame:
     counts and amounts, null dates and 'N/A'.
     """
     wanted = requests.where(c("view") == "detail").select("request_id", "batch_id", "merchant_id")
-    pairs = wanted.where(c("merchant_id").isNotNull()).select("batch_id", "merchant_id").distinct()
-    scoped = tx.join(pairs, ["batch_id", "merchant_id"], "left_semi")
+    scoped = restrict_to(tx, wanted, ["batch_id", "merchant_id"])
     figures = merchant_figures(merchant_rollup(scoped, BATCH)).select("batch_id", *DETAIL_COLUMNS)
     zero = F.lit(0).cast("bigint")
     zero_amount = F.lit(0).cast(AMOUNT_SUM_TYPE)
@@ -93,7 +92,7 @@ def card_page_requests(requests: DataFrame, tx: DataFrame, page_size: int = CARD
     wanted = requests.where((c("view") == "cards") & c("page_no").isNotNull()).select(
         "request_id", "batch_id", c("page_no").cast("bigint").alias("page_no")
     )
-    scoped = tx.join(wanted.select("batch_id").distinct(), "batch_id", "left_semi")
+    scoped = restrict_to(tx, wanted, ["batch_id"])
     figures = merchant_figures(merchant_rollup(scoped, BATCH)).select(
         "batch_id", "merchant_id", "first_seq", "total_txns", "success_txns", "success_rate", "band", "total_amount"
     )

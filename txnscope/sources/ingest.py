@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from txnscope.functions.text import strip_outer
 from txnscope.operators.clean import cleaned_fields
+from txnscope.operators.restrict import restrict_to, small_side
 from txnscope.sources.csv_text import DEFAULT_CHUNK_LINES, has_surplus, pad_fields, text_records
 from txnscope.sources.workbook import first_sheet_rows
 from txnscope.vocab import CANONICAL_COLUMNS, RAW_COLUMN, REQUIRED_COLUMNS
@@ -69,11 +70,11 @@ def _headers(csv_recs: DataFrame, book_rows: DataFrame) -> DataFrame:
     """Every header field of every scanned file, mapped to its canonical column."""
     csv_head = csv_recs.where(c("record_index") == 1).select(
         "file_id", F.posexplode("fields").alias("pos", "raw_header")
-    ).select("file_id", (c("pos") + 1).cast("int").alias("position"), "raw_header")
+    ).select("file_id", (c("pos") + 1).cast("int").alias("position"), "raw_header", F.lit(True).alias("from_csv"))
     book_head = book_rows.where(c("row_no") == 1).select(
         "file_id", F.explode("cells").alias("position", "raw_header")
-    ).select("file_id", c("position").cast("int").alias("position"), "raw_header")
-    first = Window.partitionBy("file_id", "canonical").orderBy("position")
+    ).select("file_id", c("position").cast("int").alias("position"), "raw_header", F.lit(False).alias("from_csv"))
+    first = Window.partitionBy("file_id", "from_csv", "canonical").orderBy("position")
     return (
         csv_head.unionByName(book_head)
         .withColumn("canonical", _canonical(c("raw_header")))
@@ -100,13 +101,16 @@ def _records(csv_recs: DataFrame, book_rows: DataFrame) -> DataFrame:
 
 def _per_file(files: DataFrame, headers: DataFrame, records: DataFrame, csv_recs: DataFrame, has_cells: DataFrame) -> DataFrame:
     """One row per uploaded file: width, kept-header map, status, rows, reason, present columns, batch outcome."""
+    kinds = files.select("file_id", c("is_csv").alias("_kind"))
+    records = records.join(kinds, "file_id").where(c("is_csv") == c("_kind")).drop("_kind")
+    headers = headers.join(kinds, "file_id").where(c("from_csv") == c("_kind")).drop("_kind")
     head = headers.groupBy("file_id").agg(
         F.max("position").alias("width"),
         F.map_from_entries(F.collect_list(F.when(c("kept"), F.struct("canonical", "position")))).alias("columns"),
     )
     widths = head.select("file_id", "width")
     stats = (
-        records.join(F.broadcast(widths), "file_id")
+        records.join(small_side(widths), "file_id")
         .groupBy("file_id")
         .agg(
             F.count(F.lit(1)).alias("_rows"),
@@ -177,8 +181,8 @@ def scan_uploads(
     )
     csv_ids = files.where(c("is_csv")).select("file_id")
     book_ids = files.where(~c("is_csv")).select("file_id")
-    csv_recs = text_records(lines.join(csv_ids, "file_id", "left_semi"), chunk_lines)
-    book_cells = cells.join(book_ids, "file_id", "left_semi")
+    csv_recs = text_records(restrict_to(lines, csv_ids, ["file_id"]), chunk_lines)
+    book_cells = restrict_to(cells, book_ids, ["file_id"])
     book_rows = first_sheet_rows(book_cells, files)
     has_cells = book_cells.select("file_id").distinct().withColumn("_has_cells", F.lit(True))
     headers = _headers(csv_recs, book_rows)
@@ -193,8 +197,11 @@ def _loaded(scan: Scan) -> DataFrame:
 
 def normalize_headers(scan: Scan) -> DataFrame:
     """Every header field of every loaded file with its canonical column (or null) and whether it is kept."""
-    return scan.headers.join(F.broadcast(_loaded(scan).select("file_id")), "file_id", "left_semi").select(
-        "file_id", "position", "raw_header", "canonical", "kept"
+    loaded = small_side(_loaded(scan).select("file_id", c("is_csv").alias("_kind")))
+    return (
+        scan.headers.join(loaded, "file_id")
+        .where(c("from_csv") == c("_kind"))
+        .select("file_id", "position", "raw_header", "canonical", "kept")
     )
 
 
@@ -205,20 +212,24 @@ def project_required(scan: Scan) -> DataFrame:
 
 def scanned_records(scan: Scan, csv: bool) -> DataFrame:
     """Data records (file_id, record_no, fields padded to the header width) of the loaded files of one kind."""
-    info = F.broadcast(_loaded(scan).where(c("is_csv") == csv).select("file_id", "width"))
-    return scan.records.join(info, "file_id").select(
+    info = small_side(_loaded(scan).where(c("is_csv") == csv).select("file_id", "width"))
+    return scan.records.where(c("is_csv") == csv).join(info, "file_id").select(
         "file_id", "record_no", pad_fields(c("fields"), c("width"), c("is_csv")).alias("fields")
     )
 
 
 def _aligned(scan: Scan, files: DataFrame) -> DataFrame:
-    info = F.broadcast(files.select("file_id", "batch_id", "width", "columns"))
+    info = small_side(files.select("file_id", "batch_id", "width", "columns", c("is_csv").alias("_kind")))
     fields = pad_fields(c("fields"), c("width"), c("is_csv"))
     cols = [
         F.try_element_at(fields, F.try_element_at(c("columns"), F.lit(name))).alias(RAW_COLUMN[name])
         for name in CANONICAL_COLUMNS
     ]
-    return scan.records.join(info, "file_id").select("batch_id", "file_id", "record_no", *cols)
+    return (
+        scan.records.join(info, "file_id")
+        .where(c("is_csv") == c("_kind"))
+        .select("batch_id", "file_id", "record_no", *cols)
+    )
 
 
 def union_by_name(scan: Scan) -> DataFrame:

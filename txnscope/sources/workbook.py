@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnscope.functions.text import na_to_null
+from txnscope.operators.restrict import small_side
 
 c = F.col
 
@@ -53,7 +54,7 @@ def first_sheet_rows(cells: DataFrame, files: DataFrame) -> DataFrame:
     text = cell_text(c("cell_type"), c("date_styled"), c("value"), c("workbook_epoch"))
     return (
         cells.where(c("sheet_no") == 1)
-        .join(epochs, "file_id", "left")
+        .join(small_side(epochs), "file_id", "left")
         .groupBy("file_id", "row_no")
         .agg(F.map_from_entries(F.collect_list(F.struct(c("col_no"), text.alias("text")))).alias("cells"))
         .checkpoint(eager=True)

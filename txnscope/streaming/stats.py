@@ -3,27 +3,32 @@
 The streaming aggregation keeps one state row per merchant (the null merchant as
 its own row): rows, successes, amount and remitted amount. There is no watermark,
 so records arriving late still count. State lives in the query checkpoint, so a
-restarted query resumes without double counting. After every micro-batch the
-complete, current aggregate is published by overwriting the output table, which
-makes a replayed micro-batch harmless.
+restarted query resumes without double counting.
+
+The query runs in update mode: each micro-batch emits only the merchants whose
+totals changed, with their full current totals. Those rows are upserted into a
+totals table partitioned by a hash bucket of the merchant: only the touched
+buckets are read, merged and replaced (dynamic partition overwrite), so the cost
+of a trigger follows the merchants it changed, not all merchants. Because the
+emitted rows carry full totals, replaying a micro-batch after a stop writes the
+same result again. Published figures are derived from the totals table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from txnscope.functions import is_success, ratio_percent, round_half_even
 from txnscope.operators.clean import clean_records
+from txnscope.plans.publish import replace_partitions
+from txnscope.session import checkpoint_dir
 from txnscope.vocab import AMOUNT_SUM_TYPE
 
 c = F.col
 
-MERCHANT_STATS_SCHEMA = (
-    "merchant_id string, total_txns bigint, success_txns bigint, success_rate double, "
-    "total_amount decimal(38,6), success_amount decimal(38,6)"
-)
 OVERALL_STATS_SCHEMA = (
     "merchants bigint, total_txns bigint, success_txns bigint, success_rate double, "
     "total_amount decimal(38,6), remitted_amount decimal(38,6)"
@@ -75,12 +80,52 @@ def overall_row(state: DataFrame) -> DataFrame:
     )
 
 
-def _start(state: DataFrame, shape, out_dir: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+TOTALS_SCHEMA = (
+    "merchant_id string, n bigint, s bigint, a decimal(38,6), ra decimal(38,6), bucket int"
+)
+TOTALS_TABLE = "totals"
+OVERALL_TABLE = "overall"
+DEFAULT_BUCKETS = 64
+
+
+def _read_totals(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(TOTALS_SCHEMA).parquet(f"{out_dir}/{TOTALS_TABLE}")
+    except AnalysisException:
+        return None
+
+
+def upsert_totals(spark: SparkSession, changed: DataFrame, out_dir: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Replace the running totals of the changed merchants, rewriting only their buckets."""
+    changed = changed.select(
+        "merchant_id", "n", "s", "a", "ra", F.pmod(F.xxhash64("merchant_id"), F.lit(buckets)).cast("int").alias("bucket")
+    )
+    checkpoint_dir(spark)
+    existing = _read_totals(spark, out_dir)
+    if existing is None:
+        merged = changed
+    else:
+        touched = changed.select("bucket").distinct()  # at most ``buckets`` rows
+        old = existing.join(F.broadcast(touched), "bucket", "left_semi").alias("old")
+        new_ids = changed.select("merchant_id").alias("new")
+        kept = old.join(new_ids, c("old.merchant_id").eqNullSafe(c("new.merchant_id")), "left_anti")
+        # Materialised before the write, which replaces files this plan would otherwise read.
+        merged = kept.select(*changed.columns).unionByName(changed).checkpoint(eager=True)
+    replace_partitions(merged, f"{out_dir}/{TOTALS_TABLE}", ["bucket"])
+
+
+def _start(records: DataFrame, out_dir: str, checkpoint: str, available_now: bool, overall: bool) -> StreamingQuery:
+    spark = records.sparkSession
+
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        shape(batch).write.mode("overwrite").parquet(out_dir)
+        upsert_totals(spark, batch, out_dir)
+        if overall:
+            totals = _read_totals(spark, out_dir)
+            overall_row(totals).write.mode("overwrite").parquet(f"{out_dir}/{OVERALL_TABLE}")
 
     writer = (
-        state.writeStream.outputMode("complete")
+        merchant_state(records)
+        .writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
     )
@@ -89,20 +134,23 @@ def _start(state: DataFrame, shape, out_dir: str, checkpoint: str, available_now
 
 
 def start_merchant_stats(records: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Maintain per-merchant statistics from streaming records in ``out_dir``."""
-    return _start(merchant_state(records), merchant_rows, out_dir, checkpoint, available_now)
+    """Maintain per-merchant running totals from streaming records under ``out_dir``."""
+    return _start(records, out_dir, checkpoint, available_now, overall=False)
 
 
 def start_overall_stats(records: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Maintain the overall headline figures from streaming records in ``out_dir``."""
-    return _start(merchant_state(records), overall_row, out_dir, checkpoint, available_now)
+    """Maintain the running totals and the overall headline figures under ``out_dir``."""
+    return _start(records, out_dir, checkpoint, available_now, overall=True)
 
 
 def read_merchant_stats(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The currently published merchant statistics."""
-    return spark.read.schema(MERCHANT_STATS_SCHEMA).parquet(out_dir)
+    """The current merchant statistics."""
+    totals = _read_totals(spark, out_dir)
+    if totals is None:
+        totals = spark.createDataFrame([], TOTALS_SCHEMA)
+    return merchant_rows(totals)
 
 
 def read_overall_stats(spark: SparkSession, out_dir: str) -> DataFrame:
     """The currently published overall figures."""
-    return spark.read.schema(OVERALL_STATS_SCHEMA).parquet(out_dir)
+    return spark.read.schema(OVERALL_STATS_SCHEMA).parquet(f"{out_dir}/{OVERALL_TABLE}")

@@ -21,9 +21,9 @@ c = F.col
 DEFAULT_MERCHANT = "99000001"
 
 
-def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The already-split transaction records as exported (text fields)."""
-    return read_table(spark, data_dir, "txn_records", spread=True)
+def raw_records(spark: SparkSession, data_dir: str, where=None) -> DataFrame:
+    """The already-split transaction records as exported (text fields), optionally filtered at the scan."""
+    return read_table(spark, data_dir, "txn_records", spread=True, where=where)
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +78,16 @@ def parse_issue_ts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_merchant(spark: SparkSession, data_dir: str, merchant: str = DEFAULT_MERCHANT) -> DataFrame:
-    """One merchant's cleaned rows (the raw-data view of the merchant)."""
-    return clean.filter_merchant(cleaned(spark, data_dir), merchant)
+    """One merchant's cleaned rows (the raw-data view of the merchant).
+
+    A cleaned merchant ID equals the exported text unless that text is a
+    missing-value token, so the equality is also applied to the raw column,
+    where Parquet can use it to skip data.
+    """
+    from txnscope.vocab import NA_TOKENS
+
+    raw_match = F.lit(False) if merchant in NA_TOKENS else c("merchant_id") == F.lit(merchant)
+    return clean.filter_merchant(clean.clean_records(raw_records(spark, data_dir, where=raw_match)), merchant)
 
 
 def filter_success(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +96,11 @@ def filter_success(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unassigned_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions with no merchant."""
-    return clean.unassigned_transactions(cleaned(spark, data_dir))
+    """Transactions with no merchant (null or a missing-value token, tested at the scan)."""
+    from txnscope.functions import is_missing
+
+    raw = raw_records(spark, data_dir, where=is_missing(c("merchant_id")))
+    return clean.unassigned_transactions(clean.clean_records(raw))
 
 
 def amount_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,3 +96,17 @@ def test_approximate_distinct_merchants_within_five_percent(spark, data_root):
     approx = {r.batch_id: r.estimate for r in jobs.approx_distinct_merchants(spark, d).collect()}
     assert approx.keys() == exact.keys()
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_sql_views_agree_with_jobs(spark, data_root):
+    d = str(data_root / "odd")
+    names = jobs.register_views(spark, d, prefix="t_")
+    assert "t_cleaned_transactions" in names
+    n = spark.sql("SELECT count(*) FROM t_cleaned_transactions WHERE state = 'Remitted'").first()[0]
+    assert n == jobs.overall_stats(spark, d).first().success_txns
+    top = spark.sql("SELECT merchant_id, success_rate FROM t_merchant_figures").collect()
+    assert rows_of(top) == rows_of(jobs.success_rate(spark, d).select("merchant_id", "success_rate").collect())
+
+
+def rows_of(collected):
+    return Counter(tuple(normalize(v) for v in r) for r in collected)

@@ -477,3 +477,26 @@ def repeated_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch, rows issued more than 20 days before the upload."""
     return quality.late_transactions(cleaned(spark, data_dir), read_table(spark, data_dir, "upload_batches"))
+
+
+# SQL access
+
+
+def register_views(spark: SparkSession, data_dir: str, prefix: str = "") -> list[str]:
+    """Register the cleaned table and the main figure tables as temporary views.
+
+    The views are lazy DataFrames, so SQL over them is planned together with
+    the cleaning (filters and column choices still reach the Parquet scan).
+    Returns the view names.
+    """
+    tx = cleaned(spark, data_dir)
+    views = {
+        "cleaned_transactions": tx,
+        "merchant_state_aggregate": aggregate.merchant_state_aggregate(tx),
+        "merchant_figures": aggregate.merchant_figures(aggregate.merchant_rollup(tx)),
+        "batch_overview": requests.batch_overview(tx),
+        "batch_merchant_stats": requests.batch_merchant_stats(tx),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(prefix + name)
+    return [prefix + name for name in views]

@@ -46,9 +46,17 @@ def _figures(spark: SparkSession, data_dir: str) -> DataFrame:
 # Cleaning and filters
 
 
-def clean_txn_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned transaction table, one row per exported row."""
-    return cleaned(spark, data_dir)
+def clean_txn_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the cleaned transaction table (partitioned by batch) and return it as read back.
+
+    One row per exported row. Each batch written replaces that batch's rows.
+    """
+    from txnscope.plans import publish
+    from txnscope.session import scratch_path
+
+    out_dir = out_dir or scratch_path(spark, "cleaned")
+    publish.load_batches(cleaned(spark, data_dir), out_dir)
+    return publish.read_cleaned_table(spark, out_dir)
 
 
 def normalize_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,9 +288,21 @@ def summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.summary_table(cleaned(spark, data_dir))
 
 
-def merchant_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report's merchant table in report order."""
-    return reports.merchant_report(cleaned(spark, data_dir))
+def merchant_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime | None = None
+) -> DataFrame:
+    """Publish the report's summary and merchant tables and return the merchant table as read back.
+
+    Rows carry sort_pos, the report order; the tables are written under the run
+    id of ``as_of`` (see ``write_report``).
+    """
+    from txnscope.plans import publish
+    from txnscope.plans.reports import REPORT_COLUMNS
+    from txnscope.session import scratch_path
+
+    out_dir = out_dir or scratch_path(spark, "report")
+    rid = publish.write_report(cleaned(spark, data_dir), out_dir, as_of or as_of_default())
+    return publish.read_report(spark, out_dir, rid)[1].select(*REPORT_COLUMNS)
 
 
 def merchant_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -394,11 +414,39 @@ def missing_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.batch_columns(scan(spark, data_dir))
 
 
-def ingest_upload_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned transaction rows of every file-based upload batch."""
+def ingest_upload_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest every file-based upload batch: write its cleaned rows and file audit, return the rows read back.
+
+    Both tables are partitioned by batch; re-ingesting a batch replaces it.
+    """
+    from txnscope.plans import publish
+    from txnscope.session import scratch_path
     from txnscope.sources import ingest
 
-    return ingest.ingest(scan(spark, data_dir))
+    out_dir = out_dir or scratch_path(spark, "ingest")
+    result = scan(spark, data_dir)
+    rows = publish.clustered(ingest.ingest(result), ["batch_id", "file_id", "record_no"])
+    publish.replace_partitions(rows, f"{out_dir}/rows", ["batch_id"])
+    publish.replace_partitions(result.audit, f"{out_dir}/audit", ["batch_id"])
+    return spark.read.schema(INGESTED_SCHEMA).parquet(f"{out_dir}/rows").select(*INGESTED_COLUMNS)
+
+
+INGESTED_COLUMNS = (
+    "batch_id",
+    "file_id",
+    "record_no",
+    "account",
+    "merchant_id",
+    "amount",
+    "remit_ts_raw",
+    "issue_ts_raw",
+    "issue_ts",
+    "state",
+)
+INGESTED_SCHEMA = (
+    "batch_id bigint, file_id bigint, record_no int, account string, merchant_id string, amount decimal(28,6), "
+    "remit_ts_raw string, issue_ts_raw string, issue_ts timestamp_ntz, state string"
+)
 
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:

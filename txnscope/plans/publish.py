@@ -105,13 +105,22 @@ def read_batch_reports(spark: SparkSession, out_dir: str) -> tuple[DataFrame, Da
     return summary, merchants.select("batch_id", "run_id", *REPORT_COLUMNS)
 
 
+def clustered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Range-partition rows by ``keys`` (batch first) before a batch-partitioned write.
+
+    Each task then holds a contiguous run of few batches and writes few files,
+    while a very large batch is still cut across several tasks by the finer keys.
+    """
+    return df.repartitionByRange(*keys)
+
+
 def load_batches(cleaned: DataFrame, table_dir: str) -> None:
     """Load cleaned rows into the batch-partitioned cleaned table, replacing each loaded batch.
 
     Batches not present in ``cleaned`` are left untouched; rows repeated inside a
     batch's source stay repeated.
     """
-    replace_partitions(cleaned.select(*CLEANED_COLUMNS), table_dir, ["batch_id"])
+    replace_partitions(clustered(cleaned.select(*CLEANED_COLUMNS), ["batch_id", "seq"]), table_dir, ["batch_id"])
 
 
 def read_cleaned_table(spark: SparkSession, table_dir: str) -> DataFrame:

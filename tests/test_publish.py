@@ -110,3 +110,19 @@ def test_sql_views_agree_with_jobs(spark, data_root):
 
 def rows_of(collected):
     return Counter(tuple(normalize(v) for v in r) for r in collected)
+
+
+def test_reload_across_many_batch_groups(spark, data_root):
+    from txnscope.operators.clean import CLEANED_COLUMNS, CLEANED_SCHEMA
+
+    tx = jobs.cleaned(spark, str(data_root / "odd")).select(*CLEANED_COLUMNS)
+    table = tempfile.mkdtemp(prefix="groups-") + "/t"
+    order = ["batch_id", "seq"]
+    publish.replace_batches(tx, table, CLEANED_SCHEMA, order, batches_per_group=2)
+    some = tx.where(F.col("batch_id").isin(3, 4, 7))
+    publish.replace_batches(some, table, CLEANED_SCHEMA, order, batches_per_group=2)
+    assert rows(publish.read_cleaned_table(spark, table)) == rows(tx)
+    half = tx.where((F.col("batch_id") == 3) & (F.col("seq") % 2 == 0))
+    publish.replace_batches(half, table, CLEANED_SCHEMA, order, batches_per_group=2)
+    expected = tx.where(F.col("batch_id") != 3).unionByName(half)
+    assert rows(publish.read_cleaned_table(spark, table)) == rows(expected)

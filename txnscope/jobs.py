@@ -425,10 +425,9 @@ def ingest_upload_batch(spark: SparkSession, data_dir: str, out_dir: str | None
 
     out_dir = out_dir or scratch_path(spark, "ingest")
     result = scan(spark, data_dir)
-    rows = publish.clustered(ingest.ingest(result), ["batch_id", "file_id", "record_no"])
-    publish.replace_partitions(rows, f"{out_dir}/rows", ["batch_id"])
-    publish.replace_partitions(result.audit, f"{out_dir}/audit", ["batch_id"])
-    return spark.read.schema(INGESTED_SCHEMA).parquet(f"{out_dir}/rows").select(*INGESTED_COLUMNS)
+    publish.replace_batches(ingest.ingest(result), f"{out_dir}/rows", INGESTED_SCHEMA, ["batch_id", "file_id", "record_no"])
+    publish.replace_batches(result.audit, f"{out_dir}/audit", AUDIT_SCHEMA, ["batch_id", "file_id"])
+    return publish.read_batches(spark, f"{out_dir}/rows", INGESTED_SCHEMA, INGESTED_COLUMNS)
 
 
 INGESTED_COLUMNS = (
@@ -447,6 +446,7 @@ INGESTED_SCHEMA = (
     "batch_id bigint, file_id bigint, record_no int, account string, merchant_id string, amount decimal(28,6), "
     "remit_ts_raw string, issue_ts_raw string, issue_ts timestamp_ntz, state string"
 )
+AUDIT_SCHEMA = "file_id bigint, batch_id bigint, file_name string, status string, rows bigint, reason string"
 
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:

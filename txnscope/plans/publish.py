@@ -1,6 +1,6 @@
 """Publishing report tables and keeping the cleaned table current per batch.
 
-Outputs are Parquet datasets partitioned by their run or batch key and written
+Outputs are Parquet datasets partitioned by their run id or batch group and written
 with dynamic partition overwrite: a write replaces exactly the partitions it
 produces and leaves the others alone. Spark stages the new files and moves each
 partition into place at job commit, so a stopped write leaves the previous
@@ -13,12 +13,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscope.functions import run_caption, run_id
 from txnscope.operators.clean import CLEANED_COLUMNS, CLEANED_SCHEMA
-from txnscope.operators.restrict import restrict_to
+from txnscope.operators.restrict import restrict_to, small_side
+from txnscope.session import checkpoint_dir
 from txnscope.plans.reports import REPORT_COLUMNS, merchant_report, summary_table
 
 c = F.col
@@ -106,23 +108,80 @@ def read_batch_reports(spark: SparkSession, out_dir: str) -> tuple[DataFrame, Da
 
 
 def clustered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Range-partition rows by ``keys`` (batch first) before a batch-partitioned write.
+    """Range-partition rows by ``keys`` (group first) before a partitioned write.
 
-    Each task then holds a contiguous run of few batches and writes few files,
-    while a very large batch is still cut across several tasks by the finer keys.
+    Each task then holds a contiguous run of few groups and writes few files,
+    while a very large group is still cut across several tasks by the finer keys.
     """
     return df.repartitionByRange(*keys)
 
 
+# Batches stored together in one folder of a batch-keyed table. Batches are many
+# and small (their count grows with the data, their size does not), so a folder
+# per batch would multiply tiny files; a group of consecutive batch ids keeps
+# folders large while a reload rewrites only the groups it touches.
+BATCHES_PER_GROUP = 1024
+
+
+def _batch_group(batches_per_group: int):
+    return F.floor(c("batch_id") / F.lit(batches_per_group)).cast("bigint")
+
+
+def replace_batches(
+    rows: DataFrame,
+    table_dir: str,
+    schema: str,
+    order: Sequence[str],
+    batches_per_group: int = BATCHES_PER_GROUP,
+) -> None:
+    """Write ``rows`` into a batch-keyed table so that every batch present replaces its earlier rows.
+
+    Other batches keep their rows. Only the folders (batch groups) holding a
+    loaded batch are rewritten: their remaining rows are merged with the new
+    rows, materialised in the checkpoint folder, then swapped in with dynamic
+    partition overwrite, so a stopped load leaves a group's old or new rows,
+    never a mix.
+    """
+    spark = rows.sparkSession
+    columns = rows.columns
+    grouped = rows.withColumn("batch_group", _batch_group(batches_per_group))
+    existing = _try_read(spark, table_dir, schema + ", batch_group bigint")
+    if existing is None:
+        merged = grouped
+    else:
+        checkpoint_dir(spark)
+        groups = grouped.select("batch_group").distinct()
+        loaded = grouped.select("batch_id").distinct()
+        kept = (
+            existing.join(small_side(groups), "batch_group", "left_semi")
+            .join(small_side(loaded), "batch_id", "left_anti")
+            .select(*columns, "batch_group")
+        )
+        merged = kept.unionByName(grouped).checkpoint(eager=True)
+    replace_partitions(clustered(merged, ["batch_group", *order]), table_dir, ["batch_group"])
+
+
+def read_batches(spark: SparkSession, table_dir: str, schema: str, columns: Sequence[str]) -> DataFrame:
+    """A batch-keyed table as read back, in the given column order."""
+    return spark.read.schema(schema + ", batch_group bigint").parquet(table_dir).select(*columns)
+
+
+def _try_read(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return None
+
+
 def load_batches(cleaned: DataFrame, table_dir: str) -> None:
-    """Load cleaned rows into the batch-partitioned cleaned table, replacing each loaded batch.
+    """Load cleaned rows into the cleaned table, replacing each loaded batch's rows.
 
     Batches not present in ``cleaned`` are left untouched; rows repeated inside a
     batch's source stay repeated.
     """
-    replace_partitions(clustered(cleaned.select(*CLEANED_COLUMNS), ["batch_id", "seq"]), table_dir, ["batch_id"])
+    replace_batches(cleaned.select(*CLEANED_COLUMNS), table_dir, CLEANED_SCHEMA, ["batch_id", "seq"])
 
 
 def read_cleaned_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The batch-partitioned cleaned table, columns in their usual order."""
-    return spark.read.schema(CLEANED_SCHEMA).parquet(table_dir).select(*CLEANED_COLUMNS)
+    """The cleaned table, columns in their usual order."""
+    return read_batches(spark, table_dir, CLEANED_SCHEMA, CLEANED_COLUMNS)

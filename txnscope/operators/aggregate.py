@@ -91,12 +91,12 @@ def merchant_rollup(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def merchant_totals(msa: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def merchant_totals(msa: DataFrame, by: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:
     """Per merchant (non-null) within the scope: counts, amounts, dates, first seen and top state.
 
     success_rate is success_txns / total_txns * 100 rounded to two places from the
     exact binary value, halves to even. top_state is the state with most rows, ties
-    going to the state seen first.
+    going to the state seen first. ``extra`` aggregates are computed in the same pass.
     """
     ok = _ok()
     return (
@@ -111,6 +111,7 @@ def merchant_totals(msa: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             F.max("last_ts").alias("last_ts"),
             F.min("first_seq").alias("first_seq"),
             F.min_by("state", F.struct(-c("n"), c("first_seq"))).alias("top_state"),
+            *extra,
         )
         .withColumn("success_rate", round_half_even(ratio_percent(c("success_txns"), c("total_txns")), 2))
     )

@@ -78,18 +78,17 @@ def merchant_report(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def merchant_cards(tx: DataFrame) -> DataFrame:
     """One card per merchant in first-seen order: rate, band, counts, amount and state counts.
 
-    The per-state counts are ranked inside each merchant's (small) group of states
-    and gathered by the same aggregation that computes the card totals.
+    States are ranked inside each merchant's (small) group of states; the same
+    aggregation then computes the card totals and gathers the ranked states, on
+    rows already partitioned by merchant, so no join is needed.
     """
     msa = merchant_state_aggregate(tx)
     ranked = msa.where(c("merchant_id").isNotNull()).withColumn(
         "rank",
         F.row_number().over(Window.partitionBy("merchant_id").orderBy(c("n").desc(), c("first_seq").asc())),
     )
-    states = ranked.groupBy("merchant_id").agg(
-        F.array_sort(F.collect_list(F.struct("rank", "state", "n"))).alias("_states")
-    )
-    figs = merchant_figures(merchant_totals(msa)).join(states, "merchant_id")
+    gathered = F.array_sort(F.collect_list(F.struct("rank", "state", "n"))).alias("_states")
+    figs = merchant_figures(merchant_totals(ranked, extra=[gathered]))
     listed = F.concat(
         F.transform(c("_states"), lambda s: F.struct(s["state"].alias("state"), s["n"].alias("n"))),
         F.array(F.struct(F.lit(TOTAL_LABEL).alias("state"), c("total_txns").alias("n"))),

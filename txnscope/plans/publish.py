@@ -55,7 +55,8 @@ def write_report(tx: DataFrame, out_dir: str, as_of: datetime) -> str:
 
     Returns the run id. Writing the same run id again replaces that run.
     """
-    stamp = F.lit(as_of).cast("timestamp_ntz")
+    # Built from text so that no time zone (Python's or the session's) shifts the wall-clock time.
+    stamp = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
     rid = as_of.strftime("%Y%m%d_%H%M%S")
     summary = summary_table(tx).select(
         "line", "metric", "value", run_caption(stamp).alias("caption"), F.lit(rid).alias("run_id")

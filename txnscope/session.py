@@ -38,11 +38,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     on the context). Only when none is configured, as in a local test session, a
     fresh temporary folder is created and registered.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) use the server's setting.
+        if configured:
+            return configured
+        raise RuntimeError("spark.checkpoint.dir must be set for this session") from None
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     folder = configured or tempfile.mkdtemp(prefix="txnscope-checkpoints-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder

@@ -40,7 +40,11 @@ def read_table(
         df = df.where(where)  # applied at the scan, before any spreading, so Parquet can skip data
     if not spread:
         return df
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # no local context (Spark Connect): read as is
+    if splits < cores:
         return df.repartition(cores, F.monotonically_increasing_id())
     return df

@@ -281,7 +281,9 @@ def state_breakdown(msa: DataFrame) -> DataFrame:
     by_merchant = Window.partitionBy("merchant_id")
     by_count = by_merchant.orderBy(c("n").desc(), c("first_seq").asc())
     by_name = by_merchant.orderBy(c("state").asc())
-    share = ratio_percent(c("n"), F.sum("n").over(by_merchant))
+    # The merchant total over the count order's whole partition shares that order's sort.
+    whole = by_count.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    share = ratio_percent(c("n"), F.sum("n").over(whole))
     return _merchant_states(msa).select(
         "merchant_id",
         "state",

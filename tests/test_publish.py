@@ -126,3 +126,12 @@ def test_reload_across_many_batch_groups(spark, data_root):
     publish.replace_batches(half, table, CLEANED_SCHEMA, order, batches_per_group=2)
     expected = tx.where(F.col("batch_id") != 3).unionByName(half)
     assert rows(publish.read_cleaned_table(spark, table)) == rows(expected)
+
+
+def test_report_as_csv_reads_back_equal(spark, data_root):
+    tx = jobs.cleaned(spark, str(data_root / "odd"))
+    out = tempfile.mkdtemp(prefix="csv-reports-")
+    rid = publish.write_report(tx, out, datetime(2025, 1, 31, 12, 0, 0), fmt="csv")
+    summary, merchants = publish.read_report(spark, out, rid, fmt="csv")
+    assert rows(merchants.drop("run_id")) == rows(merchant_report(tx))
+    assert [r.value for r in summary.orderBy("line").collect()][0].isdigit()

@@ -36,23 +36,34 @@ MERCHANT_SCHEMA = (
 )
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Write ``df`` under ``path``, replacing only the partitions it contains."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:
+    """Write ``df`` under ``path`` (Parquet, or CSV with a header row), replacing only the partitions it contains."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+    if fmt == "csv":
+        writer = writer.options(**_CSV_OPTIONS, quoteAll=True)
+    writer.format(fmt).save(path)
+
+
+# CSV report files keep every value exactly: quoted, white space kept, line breaks allowed.
+_CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
-def _table(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}")
+def _table(spark: SparkSession, root: str, name: str, schema: str, fmt: str = "parquet") -> DataFrame:
+    reader = spark.read.schema(schema).format(fmt)
+    if fmt == "csv":
+        reader = reader.options(**_CSV_OPTIONS, multiLine=True)
+    return reader.load(f"{root.rstrip('/')}/{name}")
 
 
-def write_report(tx: DataFrame, out_dir: str, as_of: datetime) -> str:
+def write_report(tx: DataFrame, out_dir: str, as_of: datetime, fmt: str = "parquet") -> str:
     """Publish the whole data set's summary and merchant tables under the run id of ``as_of``.
 
+    ``fmt`` is "parquet" or "csv" (with a header row, for spreadsheet users).
     Returns the run id. Writing the same run id again replaces that run.
     """
     # Built from text so that no time zone (Python's or the session's) shifts the wall-clock time.
@@ -62,15 +73,15 @@ def write_report(tx: DataFrame, out_dir: str, as_of: datetime) -> str:
         "line", "metric", "value", run_caption(stamp).alias("caption"), F.lit(rid).alias("run_id")
     )
     merchants = merchant_report(tx).withColumn("run_id", F.lit(rid))
-    replace_partitions(summary, f"{out_dir.rstrip('/')}/{SUMMARY_TABLE}", ["run_id"])
-    replace_partitions(merchants, f"{out_dir.rstrip('/')}/{MERCHANT_TABLE}", ["run_id"])
+    replace_partitions(summary, f"{out_dir.rstrip('/')}/{SUMMARY_TABLE}", ["run_id"], fmt)
+    replace_partitions(merchants, f"{out_dir.rstrip('/')}/{MERCHANT_TABLE}", ["run_id"], fmt)
     return rid
 
 
-def read_report(spark: SparkSession, out_dir: str, rid: str) -> tuple[DataFrame, DataFrame]:
+def read_report(spark: SparkSession, out_dir: str, rid: str, fmt: str = "parquet") -> tuple[DataFrame, DataFrame]:
     """The published (summary, merchant) tables of one run, as read back."""
-    summary = _table(spark, out_dir, SUMMARY_TABLE, SUMMARY_SCHEMA).where(c("run_id") == rid)
-    merchants = _table(spark, out_dir, MERCHANT_TABLE, MERCHANT_SCHEMA).where(c("run_id") == rid)
+    summary = _table(spark, out_dir, SUMMARY_TABLE, SUMMARY_SCHEMA, fmt).where(c("run_id") == rid)
+    merchants = _table(spark, out_dir, MERCHANT_TABLE, MERCHANT_SCHEMA, fmt).where(c("run_id") == rid)
     return summary, merchants.select("run_id", *REPORT_COLUMNS)
 
 

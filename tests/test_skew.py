@@ -41,7 +41,7 @@ def test_hot_merchant_figures_are_exact(spark, data_root):
         want_s[r.merchant_id] += r.state == "Remitted"
         want_a[r.merchant_id] += r.amount
     assert got == {m: (want_n[m], want_s[m], Decimal(want_a[m])) for m in want_n}
-    assert got["HOT"][0] * 3 >= n // 2 * 3 - 3 and got["HOT"][0] == n // 2
+    assert got["HOT"][0] == n // 2 and abs(3 * got["HOT"][0] - (n + n // 2)) <= 3  # a third of all rows
     positions = sorted(r.position for r in distinct_merchants(aggregate.merchant_aggregate(skewed)).collect())
     assert positions == list(range(1, len(positions) + 1))
 

@@ -239,3 +239,25 @@ def test_workbook_1904_dates(spark):
     data = _xlsx([sheet], ["Issue Timestamp"], date1904=True)
     scan = scan_folder(spark, [(1, 1, "b.xlsx", data)])
     assert [tuple(r.fields) for r in ingest.scanned_records(scan, csv=False).collect()] == [("1904-01-01 00:00:00",)]
+
+
+def test_truncated_workbook_is_rejected_whole(spark):
+    sheet = [("A1", 't="s"', "<v>0</v>")] + [(f"A{r}", "", f"<v>{r}</v>") for r in range(2, 60)]
+    data = _xlsx([sheet], ["Amount"])
+    with zipfile.ZipFile(io.BytesIO(data)) as z:
+        parts = {n: z.read(n) for n in z.namelist()}
+    # Made-up damage for the test: the sheet XML is cut off in the middle.
+    parts["xl/worksheets/sheet1.xml"] = parts["xl/worksheets/sheet1.xml"][:400]
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        for n, b in parts.items():
+            z.writestr(n, b)
+    from txnscope.sources import xlsx
+
+    saved = xlsx._ROWS_PER_BATCH
+    xlsx._ROWS_PER_BATCH = 5  # emit cells before the damage is reached
+    try:
+        scan = scan_folder(spark, [(1, 1, "cut.xlsx", buf.getvalue())])
+        assert [(r.status, r.rows) for r in scan.audit.collect()] == [("rejected", 0)]
+    finally:
+        xlsx._ROWS_PER_BATCH = saved

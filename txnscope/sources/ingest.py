@@ -29,6 +29,7 @@ from txnscope.operators.clean import cleaned_fields
 from txnscope.operators.restrict import restrict_to, small_side
 from txnscope.sources.csv_text import DEFAULT_CHUNK_LINES, has_surplus, pad_fields, text_records
 from txnscope.sources.workbook import first_sheet_rows
+from txnscope.sources.xlsx import ERROR_CELL
 from txnscope.vocab import CANONICAL_COLUMNS, RAW_COLUMN, REQUIRED_COLUMNS
 
 c = F.col
@@ -183,8 +184,14 @@ def scan_uploads(
     book_ids = files.where(~c("is_csv")).select("file_id")
     csv_recs = text_records(restrict_to(lines, csv_ids, ["file_id"]), chunk_lines)
     book_cells = restrict_to(cells, book_ids, ["file_id"])
-    book_rows = first_sheet_rows(book_cells, files)
-    has_cells = book_cells.select("file_id").distinct().withColumn("_has_cells", F.lit(True))
+    marker = c("cell_type") == F.lit(ERROR_CELL)
+    book_rows = first_sheet_rows(book_cells.where(~marker), files)
+    has_cells = (
+        book_cells.groupBy("file_id")
+        .agg(F.count_if(~marker).alias("_cells"), F.count_if(marker).alias("_errors"))
+        .where((c("_cells") > 0) & (c("_errors") == 0))
+        .select("file_id", F.lit(True).alias("_has_cells"))
+    )
     headers = _headers(csv_recs, book_rows)
     records = _records(csv_recs, book_rows)
     per_file = _per_file(files.drop("workbook_epoch"), headers, records, csv_recs, has_cells).checkpoint(eager=True)

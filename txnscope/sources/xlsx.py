@@ -30,6 +30,9 @@ _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _BUILTIN_DATE_FORMATS = set(range(14, 23)) | {45, 46, 47}
 _ROWS_PER_BATCH = 50_000
 
+# cell_type of the marker row emitted for a file that is not a readable workbook.
+ERROR_CELL = "error"
+
 
 def _is_date_format(code: str) -> bool:
     """True when a custom number format shows a date or time (quoted text and [..] parts ignored)."""
@@ -86,15 +89,20 @@ def _column_number(ref: str) -> int:
     return n
 
 
-def workbook_cells(content: bytes) -> tuple[list[tuple], int]:
-    """Cells of the first sheet as (row_no, col_no, cell_type, date_styled, value), and the date system."""
-    with zipfile.ZipFile(io.BytesIO(content)) as book:
-        sheet_path, epoch = _first_sheet(book)
-        strings = _shared_strings(book)
-        dates = _date_styles(book)
-        cells = []
+def iter_workbook_cells(content: bytes) -> tuple[Iterator[tuple], int]:
+    """Cells of the first sheet, streamed, as (row_no, col_no, cell_type, date_styled, value); and the date system.
+
+    The sheet XML is parsed incrementally; only the shared-string table and the
+    style list are held whole.
+    """
+    book = zipfile.ZipFile(io.BytesIO(content))
+    sheet_path, epoch = _first_sheet(book)
+    strings = _shared_strings(book)
+    dates = _date_styles(book)
+
+    def cells() -> Iterator[tuple]:
         row_no = 0
-        with book.open(sheet_path) as stream:
+        with book, book.open(sheet_path) as stream:
             for _, el in ET.iterparse(stream, events=("end",)):
                 if el.tag == f"{_MAIN}row":
                     el.clear()
@@ -116,23 +124,43 @@ def workbook_cells(content: bytes) -> tuple[list[tuple], int]:
                     value = v.text or ""
                 style = int(el.get("s", "0"))
                 date_styled = kind == "n" and style < len(dates) and dates[style]
-                cells.append((row_no, col_no, kind, bool(date_styled), value))
-    return cells, epoch
+                yield (row_no, col_no, kind, bool(date_styled), value)
+
+    return cells(), epoch
+
+
+def workbook_cells(content: bytes) -> tuple[list[tuple], int]:
+    """All cells of the first sheet (see ``iter_workbook_cells``) and the date system."""
+    cells, epoch = iter_workbook_cells(content)
+    return list(cells), epoch
 
 
 def decode_workbooks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """mapInPandas body: (file_id, content) rows -> first-sheet cells of each readable workbook."""
+    """mapInPandas body: (file_id, content) rows -> first-sheet cells of each readable workbook.
+
+    Cells are emitted in batches of bounded size while a workbook is being read.
+    A file that cannot be read (or breaks off part-way) also yields one marker row
+    with cell_type ``ERROR_CELL``, so the scan rejects it whole even if some of
+    its cells were already emitted.
+    """
     columns = ["file_id", "sheet_no", "row_no", "col_no", "cell_type", "date_styled", "value", "workbook_epoch"]
     out: list[tuple] = []
     for pdf in batches:
         for file_id, content in zip(pdf["file_id"], pdf["content"]):
             try:
-                cells, epoch = workbook_cells(bytes(content))
-            except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, StopIteration, AttributeError):
+                cells, epoch = iter_workbook_cells(bytes(content))
+                decoded = []
+                for r, col, t, d, v in cells:
+                    decoded.append((file_id, 1, r, col, t, d, v, epoch))
+                    if len(decoded) >= _ROWS_PER_BATCH:
+                        yield pd.DataFrame(out + decoded, columns=columns)
+                        out, decoded = [], []
+            except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, StopIteration, AttributeError, IndexError):
+                out.append((file_id, 1, 0, 0, ERROR_CELL, False, None, None))
                 continue
-            out.extend((file_id, 1, r, col, t, d, v, epoch) for r, col, t, d, v in cells)
-            while len(out) >= _ROWS_PER_BATCH:
-                yield pd.DataFrame(out[:_ROWS_PER_BATCH], columns=columns)
-                out = out[_ROWS_PER_BATCH:]
+            out.extend(decoded)
+            if len(out) >= _ROWS_PER_BATCH:
+                yield pd.DataFrame(out, columns=columns)
+                out = []
     if out:
         yield pd.DataFrame(out, columns=columns)

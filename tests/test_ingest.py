@@ -146,3 +146,23 @@ def test_clean_txn_records_matches_python_rules(spark, data_root):
     )
     got = Counter(normalize(tuple(r)) for r in jobs.clean_txn_records(spark, str(data_dir)).collect())
     assert got == want
+
+
+def test_batch_summaries_match_python(spark, case):
+    data_dir, (files, records, headers, status) = case
+    batch_of = {f["file_id"]: f["batch_id"] for f in files}
+    summary = {}
+    for fid, (st, n) in status.items():
+        b = summary.setdefault(batch_of[fid], [0, 0, 0, 0])
+        b[0] += 1
+        b[1] += st == "loaded"
+        b[2] += st == "rejected"
+        b[3] += n if st == "loaded" else 0
+    got = {r.batch_id: [r.files_processed, r.files_loaded, r.files_rejected, r.rows] for r in jobs.batch_ingest_summary(spark, str(data_dir)).collect()}
+    assert got == summary
+    split = Counter(r["batch_id"] for r in pq.read_table(data_dir / "txn_records.parquet").to_pylist())
+    ingested = Counter(r.batch_id for r in jobs.ingest_upload_batch(spark, str(data_dir)).collect())
+    batches = [r["batch_id"] for r in pq.read_table(data_dir / "upload_batches.parquet").to_pylist()]
+    want = {b: (split[b] + ingested[b], split[b] + ingested[b] == 0) for b in batches}
+    got = {r.batch_id: (r.loaded_rows, r.empty) for r in jobs.empty_input(spark, str(data_dir)).collect()}
+    assert got == want

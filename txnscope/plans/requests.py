@@ -2,7 +2,10 @@
 
 A request names a batch (and a merchant or a page); the answers join the
 requests to figures computed per batch, so all requests of a kind are answered by
-one distributed job instead of one filter over the table per request.
+one distributed job instead of one filter over the table per request. The rows
+are first narrowed to the requested keys when the key set is small enough to
+broadcast (its size is checked); otherwise all figures are aggregated and then
+joined, never shuffling raw rows by a possibly hot key.
 """
 
 from __future__ import annotations

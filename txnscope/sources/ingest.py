@@ -2,8 +2,9 @@
 
 Every uploaded file is scanned by its kind: names ending in '.csv' (any case) as
 comma-separated text, all others as workbooks. A file is rejected when its scan
-yields nothing usable: no content, text ending inside a quoted value, or a record
-with a non-empty field beyond the header's width. Rejected files are reported and
+yields nothing usable: no content, text ending inside a quoted value, a record
+with a non-empty field beyond the header's width, or a workbook that cannot be
+decoded (also one that breaks off part-way). Rejected files are reported and
 skipped; the others load.
 
 Headers are matched to the six canonical columns ignoring case and outer white

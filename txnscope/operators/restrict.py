@@ -14,16 +14,16 @@ MAX_BROADCAST_KEYS = 1_000_000
 def restrict_to(df: DataFrame, keys: DataFrame, on: Sequence[str], max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Rows of ``df`` whose ``on`` columns appear in ``keys``, when that is cheap to decide.
 
-    The distinct keys are counted first; within ``max_keys`` they are broadcast
+    The key rows are counted first; within ``max_keys`` the distinct keys are broadcast
     and the filter runs inside each scan task with no shuffle of ``df``. Beyond
     that, ``df`` is returned unfiltered: callers aggregate it (partial
     aggregation absorbs hot keys) and join the aggregate with the keys, rather
     than shuffling raw rows by a possibly skewed key.
     """
-    distinct = keys.select(*on).distinct()
-    if distinct.limit(max_keys + 1).count() > max_keys:
+    # The key rows (before removing repeats) bound the distinct keys; counting them needs no shuffle.
+    if keys.select(*on).limit(max_keys + 1).count() > max_keys:
         return df
-    return df.join(F.broadcast(distinct), list(on), "left_semi")
+    return df.join(F.broadcast(keys.select(*on).distinct()), list(on), "left_semi")
 
 
 def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:

@@ -166,3 +166,17 @@ def test_batch_summaries_match_python(spark, case):
     want = {b: (split[b] + ingested[b], split[b] + ingested[b] == 0) for b in batches}
     got = {r.batch_id: (r.loaded_rows, r.empty) for r in jobs.empty_input(spark, str(data_dir)).collect()}
     assert got == want
+
+
+def test_unnarrowed_scan_gives_the_same_results(spark, data_root, monkeypatch):
+    from txnscope.operators.restrict import restrict_to
+    from txnscope.sources import ingest as ingest_module
+
+    d = str(data_root / "odd")
+    normal = Counter(tuple(normalize(v) for v in r) for r in ingest_module.ingest(jobs.scan(spark, d)).collect())
+    audit = {r.file_id: (r.status, r.rows) for r in jobs.ingest_audit(spark, d).collect()}
+    # Force the fallback taken when there are too many files to broadcast their ids.
+    monkeypatch.setattr(ingest_module, "restrict_to", lambda df, keys, on: restrict_to(df, keys, on, max_keys=0))
+    scan = jobs.scan(spark, d)
+    assert Counter(tuple(normalize(v) for v in r) for r in ingest_module.ingest(scan).collect()) == normal
+    assert {r.file_id: (r.status, r.rows) for r in scan.audit.collect()} == audit

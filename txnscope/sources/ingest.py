@@ -101,11 +101,23 @@ def _records(csv_recs: DataFrame, book_rows: DataFrame) -> DataFrame:
     return csv_data.unionByName(book_data)
 
 
-def _per_file(files: DataFrame, headers: DataFrame, records: DataFrame, csv_recs: DataFrame, has_cells: DataFrame) -> DataFrame:
-    """One row per uploaded file: width, kept-header map, status, rows, reason, present columns, batch outcome."""
-    kinds = files.select("file_id", c("is_csv").alias("_kind"))
-    records = records.join(kinds, "file_id").where(c("is_csv") == c("_kind")).drop("_kind")
-    headers = headers.join(kinds, "file_id").where(c("from_csv") == c("_kind")).drop("_kind")
+def _per_file(
+    files: DataFrame,
+    headers: DataFrame,
+    records: DataFrame,
+    csv_recs: DataFrame,
+    has_cells: DataFrame,
+    check_kinds: bool,
+) -> DataFrame:
+    """One row per uploaded file: width, kept-header map, status, rows, reason, present columns, batch outcome.
+
+    With ``check_kinds``, records and headers scanned as the wrong kind for their
+    file (possible when lines and cells were not narrowed to their files) are dropped.
+    """
+    if check_kinds:
+        kinds = files.select("file_id", c("is_csv").alias("_kind"))
+        records = records.join(kinds, "file_id").where(c("is_csv") == c("_kind")).drop("_kind")
+        headers = headers.join(kinds, "file_id").where(c("from_csv") == c("_kind")).drop("_kind")
     head = headers.groupBy("file_id").agg(
         F.max("position").alias("width"),
         F.map_from_entries(F.collect_list(F.when(c("kept"), F.struct("canonical", "position")))).alias("columns"),
@@ -183,8 +195,10 @@ def scan_uploads(
     )
     csv_ids = files.where(c("is_csv")).select("file_id")
     book_ids = files.where(~c("is_csv")).select("file_id")
-    csv_recs = text_records(restrict_to(lines, csv_ids, ["file_id"]), chunk_lines)
+    csv_lines = restrict_to(lines, csv_ids, ["file_id"])
     book_cells = restrict_to(cells, book_ids, ["file_id"])
+    narrowed = csv_lines is not lines and book_cells is not cells
+    csv_recs = text_records(csv_lines, chunk_lines)
     marker = c("cell_type") == F.lit(ERROR_CELL)
     book_rows = first_sheet_rows(book_cells.where(~marker), files)
     has_cells = (
@@ -195,7 +209,9 @@ def scan_uploads(
     )
     headers = _headers(csv_recs, book_rows)
     records = _records(csv_recs, book_rows)
-    per_file = _per_file(files.drop("workbook_epoch"), headers, records, csv_recs, has_cells).checkpoint(eager=True)
+    per_file = _per_file(
+        files.drop("workbook_epoch"), headers, records, csv_recs, has_cells, check_kinds=not narrowed
+    ).checkpoint(eager=True)
     return Scan(files.drop("workbook_epoch"), headers, records, per_file)
 
 

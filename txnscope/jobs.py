@@ -47,7 +47,7 @@ def _figures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_txn_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the cleaned transaction table (partitioned by batch) and return it as read back.
+    """Write the cleaned transaction table (stored by batch group) and return it as read back.
 
     One row per exported row. Each batch written replaces that batch's rows.
     """
@@ -417,7 +417,7 @@ def missing_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_upload_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest every file-based upload batch: write its cleaned rows and file audit, return the rows read back.
 
-    Both tables are partitioned by batch; re-ingesting a batch replaces it.
+    Both tables are stored by batch group; re-ingesting a batch replaces its rows.
     """
     from txnscope.plans import publish
     from txnscope.session import scratch_path

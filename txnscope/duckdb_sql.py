@@ -527,6 +527,15 @@ SELECT c.batch_id, count(*) AS rows, count(c.issue_ts) AS dated_rows,
 FROM cleaned c LEFT JOIN upload_batches b USING (batch_id) GROUP BY c.batch_id
 """
 
+MERCHANT_MONTHLY_STATS_SQL = CLEANED_TXN_CTE + """
+SELECT merchant_id, strftime(issue_ts, '%Y-%m') AS month, count(*) AS total_txns,
+  count(*) FILTER (WHERE state = 'Remitted') AS success_txns,
+  CAST(printf('%.2f', CAST(count(*) FILTER (WHERE state = 'Remitted') AS DOUBLE) / CAST(count(*) AS DOUBLE) * 100)
+    AS DOUBLE) AS success_rate,
+  CAST(sum(amount) AS DECIMAL(38,6)) AS total_amount
+FROM cleaned WHERE merchant_id IS NOT NULL GROUP BY merchant_id, strftime(issue_ts, '%Y-%m')
+"""
+
 # Query name -> reference SQL, for every job above.
 REFERENCE_SQL = {
     "clean_txn_records": CLEAN_TXN_RECORDS_SQL,
@@ -580,4 +589,5 @@ REFERENCE_SQL = {
     "reload_batch_merge": RELOAD_BATCH_MERGE_SQL,
     "repeated_export_rows": REPEATED_EXPORT_ROWS_SQL,
     "late_transactions": LATE_TRANSACTIONS_SQL,
+    "merchant_monthly_stats": MERCHANT_MONTHLY_STATS_SQL,
 }

@@ -548,3 +548,8 @@ def register_views(spark: SparkSession, data_dir: str, prefix: str = "") -> list
     for name, df in views.items():
         df.createOrReplaceTempView(prefix + name)
     return [prefix + name for name in views]
+
+
+def merchant_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant and issue month: transactions, successes, success rate and amount."""
+    return aggregate.merchant_monthly_stats(cleaned(spark, data_dir))

@@ -296,3 +296,30 @@ def state_breakdown(msa: DataFrame) -> DataFrame:
         F.row_number().over(by_count).alias("count_rank"),
         F.row_number().over(by_name).alias("name_rank"),
     )
+
+
+def merchant_monthly_stats(tx: DataFrame) -> DataFrame:
+    """Per merchant and issue month ('yyyy-MM'; null for rows without a valid issue time).
+
+    total_txns, success_txns, success_rate (two places, as for merchants overall)
+    and total_amount: a merchant's trend across months in one partially
+    aggregated pass.
+    """
+    month = F.date_format(c("issue_ts"), "yyyy-MM")
+    return (
+        tx.where(c("merchant_id").isNotNull())
+        .groupBy("merchant_id", month.alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("total_txns"),
+            F.count_if(_ok()).alias("success_txns"),
+            F.sum("amount").cast(AMOUNT_SUM_TYPE).alias("total_amount"),
+        )
+        .select(
+            "merchant_id",
+            "month",
+            "total_txns",
+            "success_txns",
+            round_half_even(ratio_percent(c("success_txns"), c("total_txns")), 2).alias("success_rate"),
+            "total_amount",
+        )
+    )

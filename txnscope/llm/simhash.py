@@ -181,3 +181,14 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint every document and name its group of near-duplicates."""
     found = near_duplicates(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def without_near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The rows of ``documents``, with all their columns, of one document from each group of near-duplicates.
+
+    The document with the smallest ``doc_id`` stays. Rows that share a ``doc_id`` are one
+    document; rows without one can't be told apart and stay.
+    """
+    grouped = near_duplicates(documents, width, max_bits)
+    copies = grouped.where("doc_id != component_id").select("doc_id").distinct()
+    return documents.join(copies, "doc_id", "left_anti").select(documents.columns)

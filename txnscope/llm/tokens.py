@@ -20,7 +20,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # Texts in which white space runs on, or the marker of a cut or a special token occurs, are encoded whole.
 WHOLE = r"\s\s\s|  |\x00|<\|endoftext\|>"
 # Characters of text that are encoded at a time.
-SLICE_CHARS = 16_000_000
+SLICE_CHARS = 8_000_000
 
 
 def read_ranks(folder: str | None = None, name: str = VOCABULARY) -> bytes:

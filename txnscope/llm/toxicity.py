@@ -165,7 +165,7 @@ def fit(documents: DataFrame, labels: DataFrame, most: int = SAMPLE_DOCUMENTS) -
     labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     labels = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    sample = texts.join(F.broadcast(labels), "doc_id").select("text", "toxic").repartition(F.xxhash64("text")).checkpoint()
+    sample = texts.join(F.broadcast(labels), "doc_id").repartition("doc_id").select("text", "toxic").checkpoint()
     per_label = {bool(r["toxic"]): r["n"] for r in sample.groupBy("toxic").agg(F.countDistinct("text").alias("n")).collect()}
     toxic, other = per_label.get(True, 0), per_label.get(False, 0)
     if not toxic or not other:

@@ -55,12 +55,12 @@ def revised(before: DataFrame, after: DataFrame) -> DataFrame:
 def commit_changes(changes: DataFrame, folder: str, batch: str) -> None:
     """Add a batch of changes to the totals in ``folder``. A batch that was sent before is replaced."""
     totals = changes.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
-    write_load(totals.withColumn("batch", F.lit(batch)), folder, "batch", [batch])
+    write_load({"totals": totals.withColumn("batch", F.lit(batch))}, folder, [batch])
 
 
 def read_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Documents and tokens by source, language and tokenizer version; nulls are groups of their own."""
-    totals = read_loads(spark, folder, TOTALS, "batch").groupBy(*KEYS)
+    totals = read_loads(spark, folder, "totals", TOTALS, "batch").groupBy(*KEYS)
     return totals.agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).where("documents != 0 or tokens != 0")
 
 

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from tests.compare import normalize
 from txnscope import jobs
 from txnscope.operators.aggregate import merchant_aggregate, merchant_state_aggregate, overall_stats
+from txnscope.operators.clean import CLEANED_COLUMNS
 from txnscope.plans import publish
 from txnscope.plans.reports import merchant_report
+from txnscope.sources import loads
 
 
 def rows(df):
@@ -112,20 +114,35 @@ def rows_of(collected):
     return Counter(tuple(normalize(v) for v in r) for r in collected)
 
 
-def test_reload_across_many_batch_groups(spark, data_root):
-    from txnscope.operators.clean import CLEANED_COLUMNS, CLEANED_SCHEMA
-
+def test_a_stopped_load_changes_nothing(spark, data_root):
     tx = jobs.cleaned(spark, str(data_root / "odd")).select(*CLEANED_COLUMNS)
-    table = tempfile.mkdtemp(prefix="groups-") + "/t"
-    order = ["batch_id", "seq"]
-    publish.replace_batches(tx, table, CLEANED_SCHEMA, order, batches_per_group=2)
-    some = tx.where(F.col("batch_id").isin(3, 4, 7))
-    publish.replace_batches(some, table, CLEANED_SCHEMA, order, batches_per_group=2)
+    table = tempfile.mkdtemp(prefix="stopped-")
+    publish.load_batches(tx, table)
+    some = tx.where(F.col("batch_id") == 3)
+    load = loads.write_rows({publish.CLEANED_TABLE: some.limit(1)}, table)  # stops before its commit
     assert rows(publish.read_cleaned_table(spark, table)) == rows(tx)
-    half = tx.where((F.col("batch_id") == 3) & (F.col("seq") % 2 == 0))
-    publish.replace_batches(half, table, CLEANED_SCHEMA, order, batches_per_group=2)
-    expected = tx.where(F.col("batch_id") != 3).unionByName(half)
-    assert rows(publish.read_cleaned_table(spark, table)) == rows(expected)
+    loads.publish_load(some.select("batch_id"), table, load)
+    assert publish.read_cleaned_table(spark, table).where(F.col("batch_id") == 3).count() == 1
+
+
+def test_a_batch_that_comes_back_empty_loses_its_rows(spark):
+    folder = tempfile.mkdtemp(prefix="loads-")
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "batch int, x string")
+    loads.write_load({"t": df}, folder, [1, 2])
+    loads.write_load({"t": df.where("batch = 2")}, folder, [1])
+    assert [tuple(r) for r in loads.read_loads(spark, folder, "t", "batch int, x string", "batch").collect()] == [(2, "b")]
+    assert loads.read_loads(spark, folder + "/none", "t", "batch int, x string", "batch").count() == 0
+
+
+def test_reports_requested_in_the_same_second_both_stay(spark, data_root):
+    tx = jobs.cleaned(spark, str(data_root / "odd")).where("merchant_id is not null")
+    out = tempfile.mkdtemp(prefix="same-second-")
+    ids = [r.batch_id for r in tx.select("batch_id").distinct().orderBy("batch_id").limit(2).collect()]
+    for batch in ids:
+        request = spark.createDataFrame([(batch, datetime(2024, 3, 10, 2, 30))], "batch_id long, report_requested_at timestamp_ntz")
+        publish.publish_batch_reports(tx, request, out)
+    found = publish.read_batch_reports(spark, out)[1].select("batch_id", "run_id").distinct().collect()
+    assert sorted(tuple(r) for r in found) == [(batch, "20240310_023000") for batch in ids]
 
 
 def test_report_as_csv_reads_back_equal(spark, data_root):

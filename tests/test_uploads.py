@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import re
 import os
 import tempfile
 import zipfile
@@ -261,3 +262,40 @@ def test_truncated_workbook_is_rejected_whole(spark):
         assert [(r.status, r.rows) for r in scan.audit.collect()] == [("rejected", 0)]
     finally:
         xlsx._ROWS_PER_BATCH = saved
+
+
+def test_a_bad_file_costs_only_itself(spark):
+    """Each odd or damaged file, made up for this test, sits beside a good one."""
+    text = lambda ref, value: (ref, 't="inlineStr"', f"<is><t>{value}</t></is>")
+    header = [text("A1", "Merchant ID"), text("B1", "State"), text("C1", "Amount")]
+    row = [text("A2", "M1"), text("B2", "Remitted"), text("C2", "5")]
+    good = b"Merchant ID,State,Amount\nM0,Remitted,1\n"
+    whole = _xlsx([header + row], [])
+    plain = _xlsx([header + row], [])
+    without_refs = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(plain)) as old, zipfile.ZipFile(without_refs, "w") as new:
+        for name in old.namelist():
+            new.writestr(name, re.sub(r' r="[A-Z]*[0-9]+"', "", old.read(name).decode()) if "sheet1" in name else old.read(name))
+    damaged = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(whole)) as old, zipfile.ZipFile(damaged, "w", zipfile.ZIP_DEFLATED) as new:
+        for name in old.namelist():
+            new.writestr(name, old.read(name))
+    damaged = bytearray(damaged.getvalue())
+    at = damaged.index(b"sheet1.xml") + len("sheet1.xml")
+    damaged[at : at + 20] = b"\xff" * 20
+    files = [
+        (1, 1, "good.csv", good),
+        (2, 1, "empty first row.xlsx", _xlsx([row], [])),
+        (3, 1, "latin.csv", "Merchant ID,State,Amount\nM\xe9,Remitted,2\n".encode("latin-1")),
+        (4, 1, "damaged.xlsx", bytes(damaged)),
+        (5, 1, "empty cell.xlsx", _xlsx([header + row + [("A3", 't="s"', "<v/>"), text("B3", "Stuck")]], [])),
+        (6, 1, "no positions.xlsx", without_refs.getvalue()),
+        (7, 1, "quotes.csv", b'Merchant ID,State,Amount\n"' + b'""' * 20_000 + b'",Remitted,3\n'),
+    ]
+    scan = scan_folder(spark, files)
+    audit = {r.file_id: (r.status, r.rows) for r in scan.audit.collect()}
+    assert audit.keys() == {1, 2, 3, 4, 5, 6, 7}
+    assert audit[1] == ("loaded", 1) and audit[6] == ("loaded", 1) and audit[7] == ("loaded", 1)
+    assert audit[3][0] == audit[4][0] == "rejected" and audit[5] == ("loaded", 2)
+    merchants = {(r.file_id, r.merchant_id) for r in ingest.ingest(scan).collect()}
+    assert {(1, "M0"), (5, "M1"), (6, "M1"), (7, '"' * 20_000)} <= merchants

@@ -48,7 +48,11 @@ def parse_amount(raw: Column) -> Column:
     rounded half-up to six places, and magnitudes of 1e22 or more do not fit.
     """
     text = strip_outer(raw)
-    return F.when(~is_missing(raw) & text.rlike(_PLAIN_NUMBER), text.try_cast(AMOUNT_TYPE))
+    # Exponents of five digits and more put any number out of range or below the last place.
+    tiny, huge = text.rlike("[eE]-0*[1-9][0-9]{4,}$"), text.rlike("[eE][+]?0*[1-9][0-9]{4,}$")
+    zero = F.when(tiny | ~text.rlike("^[^eE]*[1-9]"), F.lit(0).cast(AMOUNT_TYPE))
+    value = F.when(tiny | huge, zero).otherwise(text.try_cast(AMOUNT_TYPE))
+    return F.when(~is_missing(raw) & text.rlike(_PLAIN_NUMBER), value)
 
 
 def coerce_amount(raw: Column) -> Column:

@@ -57,7 +57,7 @@ def band_color(band: Column) -> Column:
 
 def day_label(ts: Column) -> Column:
     """A time as 'dd-MMM-yyyy' with English month abbreviations, e.g. '05-Jan-2024'."""
-    return F.date_format(ts, "dd-MMM-yyyy")
+    return F.date_format(ts.cast("date"), "dd-MMM-yyyy")
 
 
 def date_range_label(first_ts: Column, last_ts: Column) -> Column:
@@ -77,9 +77,9 @@ def days_span(first_ts: Column, last_ts: Column) -> Column:
 
 def run_caption(ts: Column) -> Column:
     """Report caption time, e.g. 'January 05, 2024 at 14:03'."""
-    return F.date_format(ts, "MMMM dd, yyyy 'at' HH:mm")
+    return F.concat(F.date_format(ts.cast("date"), "MMMM dd, yyyy"), F.lit(" at "), F.substring(ts.cast("string"), 12, 5))
 
 
 def run_id(ts: Column) -> Column:
     """Run identifier of a report, e.g. '20240105_140312'."""
-    return F.date_format(ts, "yyyyMMdd_HHmmss")
+    return F.translate(F.substring(ts.cast("string"), 1, 19), " -:", "_")

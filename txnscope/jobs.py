@@ -23,7 +23,7 @@ DEFAULT_MERCHANT = "99000001"
 
 def raw_records(spark: SparkSession, data_dir: str, where=None) -> DataFrame:
     """The already-split transaction records as exported (text fields), optionally filtered at the scan."""
-    return read_table(spark, data_dir, "txn_records", spread=True, where=where)
+    return read_table(spark, data_dir, "txn_records", where=where)
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -367,8 +367,8 @@ def scan(spark: SparkSession, data_dir: str):
 
     return scan_uploads(
         read_table(spark, data_dir, "upload_files"),
-        read_table(spark, data_dir, "upload_lines", spread=True),
-        read_table(spark, data_dir, "upload_cells", spread=True),
+        read_table(spark, data_dir, "upload_lines"),
+        read_table(spark, data_dir, "upload_cells"),
     )
 
 
@@ -417,17 +417,16 @@ def missing_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_upload_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest every file-based upload batch: write its cleaned rows and file audit, return the rows read back.
 
-    Both tables are stored by batch group; re-ingesting a batch replaces its rows.
+    Both tables are published together; re-ingesting a batch replaces its rows, also by none.
     """
-    from txnscope.plans import publish
+    from txnscope.sources.loads import read_loads, write_load
     from txnscope.session import scratch_path
     from txnscope.sources import ingest
 
     out_dir = out_dir or scratch_path(spark, "ingest")
     result = scan(spark, data_dir)
-    publish.replace_batches(ingest.ingest(result), f"{out_dir}/rows", INGESTED_SCHEMA, ["batch_id", "file_id", "record_no"])
-    publish.replace_batches(result.audit, f"{out_dir}/audit", AUDIT_SCHEMA, ["batch_id", "file_id"])
-    return publish.read_batches(spark, f"{out_dir}/rows", INGESTED_SCHEMA, INGESTED_COLUMNS)
+    write_load({"rows": ingest.ingest(result), "audit": result.audit}, out_dir, result.files.select("batch_id"))
+    return read_loads(spark, out_dir, "rows", INGESTED_SCHEMA, "batch_id").select(*INGESTED_COLUMNS)
 
 
 INGESTED_COLUMNS = (

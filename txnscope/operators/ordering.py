@@ -77,7 +77,7 @@ def distinct_merchants(merchants: DataFrame) -> DataFrame:
 
 def merchant_sort_keys(merchant_id: Column) -> list[Column]:
     """Report order of merchant IDs: all-digit IDs by numeric value (then text), then the rest by text."""
-    numeric = merchant_id.rlike("^[0-9]+$")
+    numeric = merchant_id.rlike(r"^[0-9]+\z")
     digits = F.regexp_replace(merchant_id, "^0+", "")
     return [
         F.when(numeric, 0).otherwise(1),

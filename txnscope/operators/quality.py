@@ -55,18 +55,15 @@ def merchant_label_collisions(merchants: DataFrame) -> DataFrame:
 
 
 def approx_distinct_merchants(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct non-null merchants per batch, plus a whole-table row (batch_id null).
+    """Distinct non-null merchants per batch, plus a row for the whole table (batch_id null).
 
-    HyperLogLog++ sketches; a relative standard deviation of 1% keeps every row well
-    inside 5% of the exact count. The whole-table estimate is its own sketch over
-    the table, grouped with the batches by one GROUPING SETS aggregation.
+    Batches are small and counted exactly; the whole table, also an empty one, gets one
+    HyperLogLog++ estimate with a relative standard deviation of 1%.
     """
-    return (
-        tx.select("batch_id", "merchant_id")
-        .rollup("batch_id")
-        .agg(F.approx_count_distinct("merchant_id", rsd).cast("double").alias("estimate"))
-        .select("batch_id", "estimate")
-    )
+    pairs = tx.select("batch_id", "merchant_id").distinct()
+    per_batch = pairs.groupBy("batch_id").agg(F.count("merchant_id").cast("double").alias("estimate"))
+    overall = pairs.agg(F.approx_count_distinct("merchant_id", rsd).cast("double").alias("estimate"))
+    return per_batch.unionByName(overall.select(F.lit(None).cast("bigint").alias("batch_id"), "estimate"))
 
 
 EXPORT_FIELDS = ("account", "merchant_id", "amount", "remit_ts", "issue_ts", "state")

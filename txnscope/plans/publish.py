@@ -1,27 +1,22 @@
 """Publishing report tables and keeping the cleaned table current per batch.
 
-Outputs are Parquet datasets partitioned by their run id or batch group and written
-with dynamic partition overwrite: a write replaces exactly the partitions it
-produces and leaves the others alone. Spark stages the new files and moves each
-partition into place at job commit, so a stopped write leaves the previous
-content of a partition, never a mix, and re-running a run id or reloading a batch
-replaces it instead of appending.
+Everything is written as loads (see ``txnscope.sources.loads``): new rows count once their
+commit record is there, so a stopped write leaves what was published before, and publishing a
+run or loading a batch again replaces it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscope.functions import run_caption, run_id
 from txnscope.operators.clean import CLEANED_COLUMNS, CLEANED_SCHEMA
-from txnscope.operators.restrict import restrict_to, small_side
-from txnscope.session import checkpoint_dir
+from txnscope.operators.restrict import restrict_to
 from txnscope.plans.reports import REPORT_COLUMNS, merchant_report, summary_table
+from txnscope.sources.loads import read_loads, write_load
 
 c = F.col
 
@@ -36,30 +31,6 @@ MERCHANT_SCHEMA = (
 )
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:
-    """Write ``df`` under ``path`` (Parquet, or CSV with a header row), replacing only the partitions it contains."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    if fmt == "csv":
-        writer = writer.options(**_CSV_OPTIONS, quoteAll=True)
-    writer.format(fmt).save(path)
-
-
-# CSV report files keep every value exactly: quoted, white space kept, line breaks allowed.
-_CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
-
-def _table(spark: SparkSession, root: str, name: str, schema: str, fmt: str = "parquet") -> DataFrame:
-    reader = spark.read.schema(schema).format(fmt)
-    if fmt == "csv":
-        reader = reader.options(**_CSV_OPTIONS, multiLine=True)
-    return reader.load(f"{root.rstrip('/')}/{name}")
-
-
 def write_report(tx: DataFrame, out_dir: str, as_of: datetime, fmt: str = "parquet") -> str:
     """Publish the whole data set's summary and merchant tables under the run id of ``as_of``.
 
@@ -73,26 +44,28 @@ def write_report(tx: DataFrame, out_dir: str, as_of: datetime, fmt: str = "parqu
         "line", "metric", "value", run_caption(stamp).alias("caption"), F.lit(rid).alias("run_id")
     )
     merchants = merchant_report(tx).withColumn("run_id", F.lit(rid))
-    replace_partitions(summary, f"{out_dir.rstrip('/')}/{SUMMARY_TABLE}", ["run_id"], fmt)
-    replace_partitions(merchants, f"{out_dir.rstrip('/')}/{MERCHANT_TABLE}", ["run_id"], fmt)
+    write_load({SUMMARY_TABLE: summary, MERCHANT_TABLE: merchants}, out_dir.rstrip("/"), [rid], fmt)
     return rid
 
 
 def read_report(spark: SparkSession, out_dir: str, rid: str, fmt: str = "parquet") -> tuple[DataFrame, DataFrame]:
     """The published (summary, merchant) tables of one run, as read back."""
-    summary = _table(spark, out_dir, SUMMARY_TABLE, SUMMARY_SCHEMA, fmt).where(c("run_id") == rid)
-    merchants = _table(spark, out_dir, MERCHANT_TABLE, MERCHANT_SCHEMA, fmt).where(c("run_id") == rid)
+    out_dir = out_dir.rstrip("/")
+    summary = read_loads(spark, out_dir, SUMMARY_TABLE, SUMMARY_SCHEMA, "run_id", fmt).where(c("run_id") == rid)
+    merchants = read_loads(spark, out_dir, MERCHANT_TABLE, MERCHANT_SCHEMA, "run_id", fmt).where(c("run_id") == rid)
     return summary, merchants.select("run_id", *REPORT_COLUMNS)
 
 
-BATCH_SUMMARY_SCHEMA = "batch_id bigint, line int, metric string, value string, caption string, run_id string"
-BATCH_MERCHANT_SCHEMA = "batch_id bigint, " + MERCHANT_SCHEMA
+# A report of one batch is known by its run id and its batch.
+REPORT = "report string"
+BATCH_SUMMARY_SCHEMA = f"batch_id bigint, line int, metric string, value string, caption string, run_id string, {REPORT}"
+BATCH_MERCHANT_SCHEMA = f"batch_id bigint, {MERCHANT_SCHEMA}, {REPORT}"
 
 
 def publish_batch_reports(tx: DataFrame, batches: DataFrame, out_dir: str) -> DataFrame:
     """Publish a summary and merchant table for every batch with a report request.
 
-    Each batch's report covers that batch's cleaned rows only and is written under
+    Each batch's report covers that batch's cleaned rows only and is known by its batch and
     the run id of its request time (yyyyMMdd_HHmmss), captioned with that time.
     Batches without rows publish nothing. Returns the requested batches and run ids.
     """
@@ -104,96 +77,51 @@ def publish_batch_reports(tx: DataFrame, batches: DataFrame, out_dir: str) -> Da
             run_caption(c("report_requested_at")).alias("caption"),
         )
     )
-    scoped = restrict_to(tx, requested, ["batch_id"])
-    summary = summary_table(scoped, ["batch_id"]).join(requested, "batch_id")
-    merchants = merchant_report(scoped, ["batch_id"]).join(requested.select("batch_id", "run_id"), "batch_id")
-    replace_partitions(summary, f"{out_dir.rstrip('/')}/{SUMMARY_TABLE}", ["run_id"])
-    replace_partitions(merchants, f"{out_dir.rstrip('/')}/{MERCHANT_TABLE}", ["run_id"])
+    _publish_reports(restrict_to(tx, requested, ["batch_id"]), requested, out_dir)
     return requested
 
 
-def read_batch_reports(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """All published per-batch (summary, merchant) tables, as read back."""
-    summary = _table(spark, out_dir, SUMMARY_TABLE, BATCH_SUMMARY_SCHEMA)
-    merchants = _table(spark, out_dir, MERCHANT_TABLE, BATCH_MERCHANT_SCHEMA)
-    return summary, merchants.select("batch_id", "run_id", *REPORT_COLUMNS)
-
-
-def clustered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Range-partition rows by ``keys`` (group first) before a partitioned write.
+def publish_upload_reports(tx: DataFrame, uploads: DataFrame, out_dir: str, as_of: datetime) -> str:
+    """Publish a summary and merchant table for every upload in ``uploads`` (``batch_id``) as of one time.
 
-    Each task then holds a contiguous run of few groups and writes few files,
-    while a very large group is still cut across several tasks by the finer keys.
+    An upload without rows publishes nothing, and loses what it had published under the same
+    run id. Returns the run id.
     """
-    return df.repartitionByRange(*keys)
-
-
-# Batches stored together in one folder of a batch-keyed table. Batches are many
-# and small (their count grows with the data, their size does not), so a folder
-# per batch would multiply tiny files; a group of consecutive batch ids keeps
-# folders large while a reload rewrites only the groups it touches.
-BATCHES_PER_GROUP = 1024
-
+    stamp = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    requested = uploads.select("batch_id", run_id(stamp).alias("run_id"), run_caption(stamp).alias("caption")).distinct()
+    _publish_reports(tx, requested, out_dir)
+    return as_of.strftime("%Y%m%d_%H%M%S")
 
-def _batch_group(batches_per_group: int):
-    return F.floor(c("batch_id") / F.lit(batches_per_group)).cast("bigint")
 
+def _publish_reports(tx: DataFrame, requested: DataFrame, out_dir: str) -> None:
+    """Publish the reports of the requested batches (``batch_id, run_id, caption``) in one load."""
+    requested = requested.withColumn("report", F.concat_ws("/", "run_id", "batch_id"))
+    summary = summary_table(tx, ["batch_id"]).join(requested, "batch_id")
+    merchants = merchant_report(tx, ["batch_id"]).join(requested.drop("caption"), "batch_id")
+    write_load({SUMMARY_TABLE: summary, MERCHANT_TABLE: merchants}, out_dir.rstrip("/"), requested.select("report"))
 
-def replace_batches(
-    rows: DataFrame,
-    table_dir: str,
-    schema: str,
-    order: Sequence[str],
-    batches_per_group: int = BATCHES_PER_GROUP,
-) -> None:
-    """Write ``rows`` into a batch-keyed table so that every batch present replaces its earlier rows.
 
-    Other batches keep their rows. Only the folders (batch groups) holding a
-    loaded batch are rewritten: their remaining rows are merged with the new
-    rows, materialised in the checkpoint folder, then swapped in with dynamic
-    partition overwrite, so a stopped load leaves a group's old or new rows,
-    never a mix.
-    """
-    spark = rows.sparkSession
-    columns = rows.columns
-    grouped = rows.withColumn("batch_group", _batch_group(batches_per_group))
-    existing = _try_read(spark, table_dir, schema + ", batch_group bigint")
-    if existing is None:
-        merged = grouped
-    else:
-        checkpoint_dir(spark)
-        groups = grouped.select("batch_group").distinct()
-        loaded = grouped.select("batch_id").distinct()
-        kept = (
-            existing.join(small_side(groups), "batch_group", "left_semi")
-            .join(small_side(loaded), "batch_id", "left_anti")
-            .select(*columns, "batch_group")
-        )
-        merged = kept.unionByName(grouped).checkpoint(eager=True)
-    replace_partitions(clustered(merged, ["batch_group", *order]), table_dir, ["batch_group"])
-
-
-def read_batches(spark: SparkSession, table_dir: str, schema: str, columns: Sequence[str]) -> DataFrame:
-    """A batch-keyed table as read back, in the given column order."""
-    return spark.read.schema(schema + ", batch_group bigint").parquet(table_dir).select(*columns)
+def read_batch_reports(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """All published per-batch (summary, merchant) tables, as read back."""
+    out_dir = out_dir.rstrip("/")
+    summary = read_loads(spark, out_dir, SUMMARY_TABLE, BATCH_SUMMARY_SCHEMA, "report").drop("report")
+    merchants = read_loads(spark, out_dir, MERCHANT_TABLE, BATCH_MERCHANT_SCHEMA, "report")
+    return summary, merchants.select("batch_id", "run_id", *REPORT_COLUMNS)
 
 
-def _try_read(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
+CLEANED_TABLE = "cleaned"
 
 
 def load_batches(cleaned: DataFrame, table_dir: str) -> None:
     """Load cleaned rows into the cleaned table, replacing each loaded batch's rows.
 
     Batches not present in ``cleaned`` are left untouched; rows repeated inside a
-    batch's source stay repeated.
+    batch's source stay repeated. Rows are written by the tasks that clean them.
     """
-    replace_batches(cleaned.select(*CLEANED_COLUMNS), table_dir, CLEANED_SCHEMA, ["batch_id", "seq"])
+    rows = cleaned.select(*CLEANED_COLUMNS)
+    write_load({CLEANED_TABLE: rows}, table_dir, cleaned.select("batch_id"))
 
 
 def read_cleaned_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The cleaned table, columns in their usual order."""
-    return read_batches(spark, table_dir, CLEANED_SCHEMA, CLEANED_COLUMNS)
+    return read_loads(spark, table_dir, CLEANED_TABLE, CLEANED_SCHEMA, "batch_id").select(*CLEANED_COLUMNS)

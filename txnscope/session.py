@@ -35,8 +35,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     Uses the folder the cluster names in ``spark.checkpoint.dir`` (or one already set
-    on the context). Only when none is configured, as in a local test session, a
-    fresh temporary folder is created and registered.
+    on the context). Only a local session may leave it unset: a fresh temporary folder is
+    then created and registered.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     try:
@@ -49,6 +49,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if not configured and not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a folder that all machines share")
     folder = configured or tempfile.mkdtemp(prefix="txnscope-checkpoints-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder

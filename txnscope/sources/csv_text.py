@@ -28,7 +28,7 @@ DEFAULT_CHUNK_LINES = 100_000
 # One field after its separating comma: a double-quoted value (doubled quotes
 # inside) or unquoted text up to the next comma. Records are matched with a comma
 # put in front, so every field match is non-empty.
-_FIELD = r',("(?:[^"]++|"")*"|[^,]*)'
+_FIELD = r',("(?:[^"]++|"")*+"|[^,]*)'
 
 
 def _carry(chunk_totals: DataFrame, value: str, name: str) -> DataFrame:
@@ -155,8 +155,9 @@ def pad_fields(fields: Column, width: Column, tokens_to_null: Column | bool = Tr
     With ``tokens_to_null`` (a flag or boolean column) missing-value tokens become null.
     """
     flag = F.lit(tokens_to_null) if isinstance(tokens_to_null, bool) else tokens_to_null
+    positions = F.when(width > 0, F.sequence(F.lit(1), F.greatest(width, F.lit(1)))).otherwise(F.array().cast("array<int>"))
     return F.transform(
-        F.sequence(F.lit(1), width),
+        positions,
         lambda i: F.when(flag, na_to_null(F.try_element_at(fields, i))).otherwise(F.try_element_at(fields, i)),
     )
 

@@ -93,7 +93,7 @@ def _records(csv_recs: DataFrame, book_rows: DataFrame) -> DataFrame:
     book_data = book_rows.where(c("row_no") > 1).select(
         "file_id",
         (c("row_no") - 1).cast("int").alias("record_no"),
-        F.transform(F.sequence(F.lit(1), F.coalesce(width, F.lit(0))), lambda i: F.try_element_at(c("cells"), i)).alias(
+        F.transform(F.sequence(F.lit(1), F.greatest(width, F.lit(1))), lambda i: F.try_element_at(c("cells"), i)).alias(
             "fields"
         ),
         F.lit(False).alias("is_csv"),

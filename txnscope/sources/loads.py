@@ -1,9 +1,9 @@
 """Tables that are written load by load, each replacing earlier data of the same batches.
 
-A load is written to a new folder first. It counts from the moment its commit record, one small
-row, is complete: the record names the load and the batches that it holds. Readers take each
-batch from the latest load that names it. A load that stops before its commit leaves the table as
-it was, and a batch that comes back empty loses its old rows.
+The rows of a load, of one table or several, go to new folders. They count from the moment the
+load's commit record, one small file, is there: it names the batches that the load holds. Readers
+take each batch from the latest load that names it. So a load that stops before its commit leaves
+everything as it was, and a batch that comes back empty loses its old rows.
 """
 
 from __future__ import annotations
@@ -18,23 +18,37 @@ from pyspark.sql import functions as F
 
 from txnscope.operators.restrict import small_side
 
+# CSV tables keep every value exactly: quoted, white space kept, line breaks allowed.
+FORMATS = {
+    "parquet": {},
+    "csv": {
+        "header": True,
+        "escape": '"',
+        "quoteAll": True,
+        "multiLine": True,
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    },
+}
 
-def write_load(df: DataFrame, folder: str, batch_column: str, batches: Sequence | DataFrame) -> None:
-    """Write ``df`` as the new content of ``batches``, and publish it.
 
-    ``batches`` lists the batches of the load, or is a DataFrame with them as its only column;
-    ``batch_column`` names each row's batch in ``df``.
+def write_load(tables: dict[str, DataFrame], folder: str, batches: Sequence | DataFrame, fmt: str = "parquet") -> None:
+    """Write tables, by name, as the new content of ``batches``, and publish them together.
+
+    ``batches`` lists the batches of the load, or is a DataFrame with them as its only column.
     """
-    load = write_rows(df, folder)
+    load = write_rows(tables, folder, fmt)
+    spark = next(iter(tables.values())).sparkSession
     if not isinstance(batches, DataFrame):
-        batches = df.sparkSession.createDataFrame([(b,) for b in batches], df.select(batch_column).schema)
+        batches = spark.createDataFrame([(str(batch),) for batch in batches], "batch string")
     publish_load(batches, folder, load)
 
 
-def write_rows(df: DataFrame, folder: str) -> str:
+def write_rows(tables: dict[str, DataFrame], folder: str, fmt: str = "parquet") -> str:
     """Write the rows of a load, which readers don't see yet; returns the load's name."""
     load = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    df.write.parquet(f"{folder}/rows/load={load}")
+    for name, df in tables.items():
+        df.write.format(fmt).options(**FORMATS[fmt]).save(f"{folder}/{name}/load={load}")
     return load
 
 
@@ -44,23 +58,18 @@ def publish_load(batches: DataFrame, folder: str, load: str) -> None:
     named.select("batch", F.lit(load).alias("load")).coalesce(1).write.mode("append").parquet(f"{folder}/commits")
 
 
-def read_loads(spark: SparkSession, folder: str, schema: str, batch_column: str) -> DataFrame:
-    """The rows of every batch, from the latest load that was published for it."""
-    commits = read_if_exists(spark, f"{folder}/commits", "batch string, load string")
-    if commits is None:
-        return spark.createDataFrame([], schema)
-    latest = commits.groupBy("batch").agg(F.max("load").alias("load"))
-    rows = spark.read.schema(f"{schema}, load string").parquet(f"{folder}/rows")
-    latest = small_side(latest.select(F.col("batch").alias("latest_batch"), F.col("load").alias("latest_load")))
-    current = (F.col("load") == F.col("latest_load")) & (F.col(batch_column).cast("string") == F.col("latest_batch"))
-    return rows.join(latest, current, "left_semi").drop("load")
-
+def read_loads(spark: SparkSession, folder: str, name: str, schema: str, batch_column: str, fmt: str = "parquet") -> DataFrame:
+    """The rows of every batch of a table, from the latest load that was published for it.
 
-def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    """A Parquet table, or None where nothing has been written yet. Any other fault is an error."""
+    A folder without any load gives no rows.
+    """
     try:
-        return spark.read.schema(schema).parquet(path)
+        commits = spark.read.schema("batch string, load string").parquet(f"{folder}/commits")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
+        return spark.createDataFrame([], schema)
+    latest = commits.groupBy(F.col("batch").alias("latest_batch")).agg(F.max("load").alias("latest_load"))
+    rows = spark.read.schema(f"{schema}, load string").format(fmt).options(**FORMATS[fmt]).load(f"{folder}/{name}")
+    current = (F.col("load") == F.col("latest_load")) & F.col(batch_column).cast("string").eqNullSafe(F.col("latest_batch"))
+    return rows.join(small_side(latest), current, "left_semi").drop("load")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 TABLES = (
     "txn_records",
@@ -20,31 +19,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(
-    spark: SparkSession, data_dir: str, name: str, spread: bool = False, where: Column | None = None
-) -> DataFrame:
-    """Read one stored table; Catalyst prunes columns and pushes filters into the scan.
-
-    With ``spread`` (meant for the row-level tables: transaction records, lines,
-    cells), a table whose scan yields fewer splits than the session's
-    parallelism (a small table stored as one Parquet row group) is spread over
-    that many partitions, so the row-level cleaning that follows uses every core.
-    ``where`` filters at the scan (pushed into Parquet) before spreading.
-    Rows are placed by the hash of their scan position: even however many rows
-    are identical, reproducible when a scan task is re-run, and without the sort a
-    round-robin repartition performs. Large tables have far more splits than
-    cores and are read as they are.
+def read_table(spark: SparkSession, data_dir: str, name: str, where: Column | None = None) -> DataFrame:
+    """Read one stored table, of which ``where`` keeps some rows.
+
+    Catalyst prunes columns and pushes filters into the scan. How many tasks read a table
+    follows from the session's split size (``spark.sql.files.maxPartitionBytes``).
     """
     df = spark.read.parquet(table_path(data_dir, name))
-    if where is not None:
-        df = df.where(where)  # applied at the scan, before any spreading, so Parquet can skip data
-    if not spread:
-        return df
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df  # no local context (Spark Connect): read as is
-    if splits < cores:
-        return df.repartition(cores, F.monotonically_increasing_id())
-    return df
+    return df if where is None else df.where(where)

@@ -28,7 +28,7 @@ def serial_to_text(serial: Column, epoch: Column) -> Column:
     """A date serial (days, fraction = time of day) as 'yyyy-MM-dd HH:mm:ss', rounded to the second."""
     seconds = F.round(serial.try_cast("decimal(38,10)") * F.lit(86400), 0).cast("bigint")
     base = F.when(epoch == 1904, F.lit(EPOCH_1904)).otherwise(F.lit(EPOCH_1900)).cast("timestamp_ntz")
-    return F.date_format(F.timestamp_add("SECOND", seconds, base), "yyyy-MM-dd HH:mm:ss")
+    return F.substring(F.timestamp_add("SECOND", seconds, base).cast("string"), 1, 19)
 
 
 def cell_text(cell_type: Column, date_styled: Column, value: Column, epoch: Column) -> Column:

@@ -101,22 +101,27 @@ def iter_workbook_cells(content: bytes) -> tuple[Iterator[tuple], int]:
     dates = _date_styles(book)
 
     def cells() -> Iterator[tuple]:
-        row_no = 0
+        row_no, col_no = 1, 0  # cells and rows without a position follow the one before
         with book, book.open(sheet_path) as stream:
-            for _, el in ET.iterparse(stream, events=("end",)):
+            for event, el in ET.iterparse(stream, events=("start", "end")):
+                if event == "start":
+                    if el.tag == f"{_MAIN}row":
+                        row_no = int(el.get("r", row_no))
+                    continue
                 if el.tag == f"{_MAIN}row":
                     el.clear()
+                    row_no, col_no = row_no + 1, 0
                     continue
                 if el.tag != f"{_MAIN}c":
                     continue
                 ref = el.get("r", "")
                 row_no = int(re.sub(r"^[A-Za-z]+", "", ref)) if ref else row_no
-                col_no = _column_number(ref) if ref else 0
+                col_no = _column_number(ref) if ref else col_no + 1
                 kind = el.get("t", "n")
                 v = el.find(f"{_MAIN}v")
                 if kind == "inlineStr":
                     value = "".join(t.text or "" for t in el.iter(f"{_MAIN}t"))
-                elif v is None:
+                elif v is None or kind == "s" and not v.text:
                     continue
                 elif kind == "s":
                     value = strings[int(v.text)]
@@ -155,7 +160,7 @@ def decode_workbooks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     if len(decoded) >= _ROWS_PER_BATCH:
                         yield pd.DataFrame(out + decoded, columns=columns)
                         out, decoded = [], []
-            except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, StopIteration, AttributeError, IndexError):
+            except Exception:  # whatever is wrong with a file, the others still load
                 out.append((file_id, 1, 0, 0, ERROR_CELL, False, None, None))
                 continue
             out.extend(decoded)

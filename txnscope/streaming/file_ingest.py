@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from txnscope.plans.publish import replace_partitions
+from txnscope.sources.loads import read_loads, write_load
 from txnscope.sources.files import file_contents, text_lines, workbook_cells
 from txnscope.sources.ingest import ingest, scan_uploads
 
 c = F.col
 
+# Most manifests taken at a time, so that a backlog is worked off in bounded steps.
+MANIFESTS_PER_BATCH = 100
 ROWS_TABLE = "rows"
 AUDIT_TABLE = "audit"
 
@@ -69,13 +71,12 @@ def start_file_ingest(
 
     def process(manifest: DataFrame, epoch_id: int) -> None:
         rows, audit = ingest_manifest_batch(spark, manifest, files_root)
-        replace_partitions(rows.withColumn("epoch", F.lit(epoch_id).cast("bigint")), f"{out_dir}/{ROWS_TABLE}", ["epoch"])
-        replace_partitions(
-            audit.withColumn("epoch", F.lit(epoch_id).cast("bigint")), f"{out_dir}/{AUDIT_TABLE}", ["epoch"]
-        )
+        epoch = F.lit(epoch_id).cast("bigint")
+        write_load({ROWS_TABLE: rows.withColumn("epoch", epoch), AUDIT_TABLE: audit.withColumn("epoch", epoch)}, out_dir, [epoch_id])
 
     writer = (
         spark.readStream.schema(manifest_schema)
+        .option("maxFilesPerTrigger", MANIFESTS_PER_BATCH)
         .parquet(manifests_dir)
         .writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
@@ -86,9 +87,9 @@ def start_file_ingest(
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     """All cleaned rows ingested so far."""
-    return spark.read.schema(INGESTED_SCHEMA).parquet(f"{out_dir}/{ROWS_TABLE}").drop("epoch")
+    return read_loads(spark, out_dir, ROWS_TABLE, INGESTED_SCHEMA, "epoch").drop("epoch")
 
 
 def read_audit(spark: SparkSession, out_dir: str) -> DataFrame:
     """The status of every ingested file."""
-    return spark.read.schema(AUDIT_SCHEMA).parquet(f"{out_dir}/{AUDIT_TABLE}").drop("epoch")
+    return read_loads(spark, out_dir, AUDIT_TABLE, AUDIT_SCHEMA, "epoch").drop("epoch")

@@ -18,13 +18,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from txnscope.functions import is_success, ratio_percent, round_half_even
 from txnscope.operators.clean import clean_records
-from txnscope.plans.publish import replace_partitions
-from txnscope.session import checkpoint_dir
+from txnscope.sources.loads import read_loads, write_load
 from txnscope.vocab import AMOUNT_SUM_TYPE
 
 c = F.col
@@ -80,53 +78,33 @@ def overall_row(state: DataFrame) -> DataFrame:
     )
 
 
-TOTALS_SCHEMA = (
-    "merchant_id string, n bigint, s bigint, a decimal(38,6), ra decimal(38,6), bucket int"
-)
+TOTALS_SCHEMA = "merchant_id string, n bigint, s bigint, a decimal(38,6), ra decimal(38,6), epoch bigint"
 TOTALS_TABLE = "totals"
-OVERALL_TABLE = "overall"
-DEFAULT_BUCKETS = 64
+# Every so many micro-batches, the current totals take the place of all earlier ones.
+COMPACT_EVERY = 100
 
 
-def _read_totals(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(TOTALS_SCHEMA).parquet(f"{out_dir}/{TOTALS_TABLE}")
-    except AnalysisException:
-        return None
+def _read_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest totals of every merchant."""
+    totals = read_loads(spark, out_dir, TOTALS_TABLE, TOTALS_SCHEMA, "epoch")
+    latest = totals.groupBy("merchant_id").agg(F.max_by(F.struct("n", "s", "a", "ra"), "epoch").alias("latest"))
+    return latest.select("merchant_id", "latest.*")
 
 
-def upsert_totals(spark: SparkSession, changed: DataFrame, out_dir: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Replace the running totals of the changed merchants, rewriting only their buckets."""
-    changed = changed.select(
-        "merchant_id", "n", "s", "a", "ra", F.pmod(F.xxhash64("merchant_id"), F.lit(buckets)).cast("int").alias("bucket")
-    )
-    checkpoint_dir(spark)
-    existing = _read_totals(spark, out_dir)
-    if existing is None:
-        merged = changed
-    else:
-        touched = changed.select("bucket").distinct()  # at most ``buckets`` rows
-        old = existing.join(F.broadcast(touched), "bucket", "left_semi").alias("old")
-        new_ids = changed.select("merchant_id").alias("new")
-        kept = old.join(new_ids, c("old.merchant_id").eqNullSafe(c("new.merchant_id")), "left_anti")
-        # Materialised before the write, which replaces files this plan would otherwise read.
-        merged = kept.select(*changed.columns).unionByName(changed).checkpoint(eager=True)
-    replace_partitions(merged, f"{out_dir}/{TOTALS_TABLE}", ["bucket"])
-
-
-def _start(records: DataFrame, out_dir: str, checkpoint: str, available_now: bool, overall: bool) -> StreamingQuery:
-    spark = records.sparkSession
-
-    def publish(batch: DataFrame, epoch_id: int) -> None:
-        upsert_totals(spark, batch, out_dir)
-        if overall:
-            totals = _read_totals(spark, out_dir)
-            overall_row(totals).write.mode("overwrite").parquet(f"{out_dir}/{OVERALL_TABLE}")
+def append_totals(changed: DataFrame, out_dir: str, epoch: int) -> None:
+    """Publish the totals of the merchants that changed in a micro-batch; a replayed one replaces itself."""
+    columns = ["merchant_id", "n", "s", "a", "ra"]
+    write_load({TOTALS_TABLE: changed.select(*columns, F.lit(epoch).cast("bigint").alias("epoch"))}, out_dir, [epoch])
+    if epoch and epoch % COMPACT_EVERY == 0:
+        current = _read_totals(changed.sparkSession, out_dir).select(*columns, F.lit(epoch).cast("bigint").alias("epoch"))
+        write_load({TOTALS_TABLE: current}, out_dir, range(epoch + 1))
+
 
+def _start(records: DataFrame, out_dir: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = (
         merchant_state(records)
         .writeStream.outputMode("update")
-        .foreachBatch(publish)
+        .foreachBatch(lambda batch, epoch: append_totals(batch, out_dir, epoch))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -135,22 +113,19 @@ def _start(records: DataFrame, out_dir: str, checkpoint: str, available_now: boo
 
 def start_merchant_stats(records: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Maintain per-merchant running totals from streaming records under ``out_dir``."""
-    return _start(records, out_dir, checkpoint, available_now, overall=False)
+    return _start(records, out_dir, checkpoint, available_now)
 
 
 def start_overall_stats(records: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Maintain the running totals and the overall headline figures under ``out_dir``."""
-    return _start(records, out_dir, checkpoint, available_now, overall=True)
+    """Maintain the running totals under ``out_dir``; the headline figures are read from them."""
+    return _start(records, out_dir, checkpoint, available_now)
 
 
 def read_merchant_stats(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current merchant statistics."""
-    totals = _read_totals(spark, out_dir)
-    if totals is None:
-        totals = spark.createDataFrame([], TOTALS_SCHEMA)
-    return merchant_rows(totals)
+    return merchant_rows(_read_totals(spark, out_dir))
 
 
 def read_overall_stats(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The currently published overall figures."""
-    return spark.read.schema(OVERALL_STATS_SCHEMA).parquet(f"{out_dir}/{OVERALL_TABLE}")
+    """The current overall figures."""
+    return overall_row(_read_totals(spark, out_dir))

@@ -40,6 +40,8 @@ BOILERPLATE_MARKS = re.compile(
 )
 # Longest group of tags and texts that is recognised when it recurs.
 GROUP = 12
+# From so many different pages of a host on, a text that never changes is the template's own.
+MIN_PAGES = 3
 # Wrappers up to this many bytes together are sent to all tasks; more are joined by host.
 MAX_BROADCAST_BYTES = 32_000_000
 # Most hosts whose wrappers a task holds before it passes them on.
@@ -98,11 +100,20 @@ def fold(tokens: list[str]) -> tuple[list[str], list[int], list[tuple[int, int]]
     return folded, places, sorted(groups)
 
 
+def shortened(text: str) -> str:
+    """A text as wrappers compare it."""
+    return " ".join(text.split())[:200]
+
+
 class Wrapper:
-    """A template: tokens, which of them are optional, the words of each text that never changes, and groups."""
+    """A template: tokens, which of them are optional, the words of each text that never changes, and groups.
+
+    ``pages`` is the number of different pages that it comes from.
+    """
 
-    def __init__(self, tokens: list[str], optional: list[bool], words: list[str | None], groups: list):
+    def __init__(self, tokens: list[str], optional: list[bool], words: list[str | None], groups: list, pages: int = 1):
         self.tokens, self.optional, self.words, self.groups = tokens, optional, words, [tuple(g) for g in groups]
+        self.pages = pages
 
     @classmethod
     def of_page(cls, parts: list[tuple[str, str, str, int]]) -> Wrapper:
@@ -111,7 +122,7 @@ class Wrapper:
         seen = set()
         for place, part in zip(places, parts):
             if part[0] == "#":
-                text = " ".join(part[1].split())[:200]
+                text = shortened(part[1])
                 words[place] = text if place not in seen or words[place] == text else None
                 seen.add(place)
         return cls(tokens, [False] * len(tokens), words, groups)
@@ -132,14 +143,16 @@ class Wrapper:
                     optional.append(True)
                     words.append(wrapper.words[i])
         groups = {(m[at], m[at + size - 1] - m[at] + 1) for m, w in zip(moved, (self, other)) for at, size in w.groups}
-        return Wrapper(tokens, optional, words, sorted(groups))
-
-    def slots(self, tokens: list[str]) -> list[bool]:
-        """For each token of a folded page: whether it is a slot, not the template's own words."""
-        result = [True] * len(tokens)
-        for kind, a, b, c, _ in _aligned(tuple(self.tokens), tuple(tokens)):
-            for i in range(b - a) if kind == "equal" else ():
-                result[c + i] = self.words[a + i] is None
+        same = self.tokens == other.tokens and self.words == other.words
+        return Wrapper(tokens, optional, words, sorted(groups), max(self.pages, other.pages) if same else self.pages + other.pages)
+
+    def own_words(self, tokens: list[str]) -> list[str | None]:
+        """For each token of a folded page: the template's own words there, or None for a slot."""
+        result: list[str | None] = [None] * len(tokens)
+        if self.pages >= MIN_PAGES:
+            for kind, a, b, c, _ in _aligned(tuple(self.tokens), tuple(tokens)):
+                if kind == "equal":
+                    result[c : c + b - a] = self.words[a:b]
         return result
 
     def expression(self) -> str:
@@ -153,7 +166,7 @@ class Wrapper:
         )
 
     def dump(self) -> str:
-        return json.dumps([self.tokens, self.optional, self.words, self.groups])
+        return json.dumps([self.tokens, self.optional, self.words, self.groups, self.pages])
 
     @classmethod
     @lru_cache(1000)
@@ -177,8 +190,8 @@ def main_text(page: str, wrapper: Wrapper) -> str:
     if any(region == "content" for _, _, region, _ in parts):
         kept = [region == "content" for _, _, region, _ in parts]
     else:
-        slots = wrapper.slots(tokens)
-        kept = [region == "" and slots[place] for place, (_, _, region, _) in zip(places, parts)]
+        own = wrapper.own_words(tokens)
+        kept = [region == "" and own[place] != shortened(text) for place, (_, text, region, _) in zip(places, parts)]
     blocks: dict[int, list[str]] = {}
     for keep, (_, text, _, block) in zip(kept, parts):
         if keep:

@@ -65,7 +65,7 @@ def permuted_digits(digits: Column, key: str, kind: str) -> Column:
     """A string of 2 to 18 digits under a keyed permutation of all strings of its length."""
     left = F.floor(F.length(digits) / 2).cast("int")
     right = F.length(digits) - left
-    size = lambda n: F.rpad(F.lit("1"), n + 1, F.lit("0")).cast("long")
+    size = lambda n: F.rpad(F.lit("1"), n + 1, F.lit("0")).cast("long")
     a, b = F.substr(digits, F.lit(1), left), F.substr(digits, left + 1, right)
     pair = permuted(a, b, (size(left), size(right)), key, f"{kind}")
     return _let(pair, lambda p: F.concat(F.lpad(p["a"].cast("string"), left, F.lit("0")), F.lpad(p["b"].cast("string"), right, F.lit("0"))))
@@ -83,7 +83,7 @@ def check_sum(digits: Column) -> Column:
 
 def _in_format(text: Column, digits: Column) -> Column:
     """``text`` with its digits replaced in turn by ``digits``."""
-    before = lambda i: F.length(_digits(F.substr(text, F.lit(1), i + 1)))
+    before = lambda i: F.length(_digits(F.substr(text, F.lit(1), i + 1)))
     return F.array_join(
         F.transform(F.split(text, ""), lambda c, i: F.when(c.rlike("[0-9]"), F.substr(digits, before(i), F.lit(1))).otherwise(c)), ""
     )
@@ -106,10 +106,10 @@ def _phone(text: Column, key: str) -> Column:
 
 
 def _address(text: Column, key: str) -> Column:
-    part = lambda i: F.split(text, r"\.")[i].cast("long")
+    part = lambda i: F.split(text, r"\.")[i].cast("long")
     valid = F.greatest(*[part(i) for i in range(4)]) <= 255
     pair = permuted(part(0) * 256 + part(1), part(2) * 256 + part(3), (F.lit(65536), F.lit(65536)), key, "address")
-    byte = lambda n, shift: F.shiftright(n, shift).bitwiseAND(F.lit(255)).cast("string")
+    byte = lambda n, shift: F.shiftright(n, shift).bitwiseAND(F.lit(255)).cast("string")
     return F.when(
         valid, _let(pair, lambda p: F.concat_ws(".", byte(p["a"], 8), byte(p["a"], 0), byte(p["b"], 8), byte(p["b"], 0)))
     ).otherwise(text)

@@ -69,8 +69,8 @@ def window_bits(value: Column, width: int = WINDOW) -> Column:
     leaves and the one that enters change, so the sum of n*log2(n) over the characters is
     adjusted by those two.
     """
-    cost = lambda n: F.when(n > 0, n * F.log2(F.greatest(n, F.lit(1)).cast("double"))).otherwise(0.0)
-    count = lambda text, char: F.length(text) - F.length(F.replace(text, char, F.lit("")))
+    cost = lambda n: F.when(n > 0, n * F.log2(F.greatest(n, F.lit(1)).cast("double"))).otherwise(0.0)
+    count = lambda text, char: F.length(text) - F.length(F.replace(text, char, F.lit("")))
     first = F.substring(value, 1, width)
     total = F.aggregate(
         F.array_distinct(F.split(first, "")), F.lit(0.0), lambda s, c: s + F.when(c == "", 0.0).otherwise(cost(count(first, c)))
@@ -106,7 +106,7 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
     A null or empty text has no spans. Repeated rows give repeated results.
     """
     text = F.col("text")
-    long_enough = lambda match: F.length(F.regexp_extract(match, ASSIGN, 1)) >= MIN_ASSIGNED
+    long_enough = lambda match: F.length(F.regexp_extract(match, ASSIGN, 1)) >= MIN_ASSIGNED
     return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
         "doc_id",
         spans(text, "assign", ASSIGN, long_enough).alias("assign"),

@@ -172,7 +172,7 @@ def fit(documents: DataFrame, labels: DataFrame, most: int = SAMPLE_DOCUMENTS) -
         return Model(Lexicon([]), [-30.0, 0.0, 0.0])
     words = F.array_distinct(F.split(F.lower("text"), NOT_LETTERS))
     low, high = STEM_LETTERS
-    stems = lambda w: F.transform(F.sequence(F.lit(low), F.greatest(F.lit(low), F.least(F.length(w) + 1, F.lit(high)))), lambda n: F.left(F.concat(w, F.lit(END)), n))
+    stems = lambda w: F.transform(F.sequence(F.lit(low), F.greatest(F.lit(low), F.least(F.length(w) + 1, F.lit(high)))), lambda n: F.left(F.concat(w, F.lit(END)), n))
     per_stem = (
         sample.distinct()
         .select("toxic", F.explode(F.array_distinct(F.flatten(F.transform(words, stems)))).alias("stem"))

@@ -50,8 +50,8 @@ def record_headers(pages: DataFrame, min_revisit_bytes: int = 0, captured_at: st
     )
     first = hashed.groupBy("digest").agg(F.min("page_id").alias("response_id"))
     revisit = (F.col("size") >= min_revisit_bytes) & (F.col("page_id") != F.col("response_id"))
-    line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit(CRLF))
-    uri = lambda page: F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">"))
+    line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit(CRLF))
+    uri = lambda page: F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">"))
     header = F.concat(
         F.lit(f"WARC/1.1{CRLF}"),
         line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
@@ -104,7 +104,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
         "payload",
     )
     headers = spark.read.parquet(f"{folder}/headers")
-    field = lambda name: F.regexp_extract("header", rf"\r\n{name}: ([^\r]*)", 1)
+    field = lambda name: F.regexp_extract("header", rf"\r\n{name}: ([^\r]*)", 1)
     return headers.join(payloads, "digest").select(
         "page_id",
         field("WARC-Type").alias("record_type"),

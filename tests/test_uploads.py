@@ -266,7 +266,7 @@ def test_truncated_workbook_is_rejected_whole(spark):
 
 def test_a_bad_file_costs_only_itself(spark):
     """Each odd or damaged file, made up for this test, sits beside a good one."""
-    text = lambda ref, value: (ref, 't="inlineStr"', f"<is><t>{value}</t></is>")
+    text = lambda ref, value: (ref, 't="inlineStr"', f"<is><t>{value}</t></is>")
     header = [text("A1", "Merchant ID"), text("B1", "State"), text("C1", "Amount")]
     row = [text("A2", "M1"), text("B2", "Remitted"), text("C2", "5")]
     good = b"Merchant ID,State,Amount\nM0,Remitted,1\n"

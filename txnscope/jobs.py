@@ -47,7 +47,7 @@ def _figures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_txn_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the cleaned transaction table (stored by batch group) and return it as read back.
+    """Write the cleaned transaction table and return it as read back.
 
     One row per exported row. Each batch written replaces that batch's rows.
     """

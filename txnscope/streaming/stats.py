@@ -6,12 +6,10 @@ so records arriving late still count. State lives in the query checkpoint, so a
 restarted query resumes without double counting.
 
 The query runs in update mode: each micro-batch emits only the merchants whose
-totals changed, with their full current totals. Those rows are upserted into a
-totals table partitioned by a hash bucket of the merchant: only the touched
-buckets are read, merged and replaced (dynamic partition overwrite), so the cost
-of a trigger follows the merchants it changed, not all merchants. Because the
-emitted rows carry full totals, replaying a micro-batch after a stop writes the
-same result again. Published figures are derived from the totals table.
+totals changed, with their full current totals. Those rows are appended as one load,
+known by its micro-batch, so the cost of a trigger follows the merchants it changed
+and a replayed micro-batch replaces itself. Readers take the latest totals of each
+merchant; now and then the current totals are written anew in place of all earlier ones.
 """
 
 from __future__ import annotations

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from functools import reduce
 
 from txnscope.llm import main_text, web_archive
 
@@ -52,6 +53,19 @@ def test_main_text_with_and_without_an_article(spark):
     assert main_text.extract_main_text(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def texts_of(pages: list[str]) -> list[str]:
+    """Main texts of the pages of one host."""
+    parsed = [main_text.Wrapper.of_page(main_text.parse(page)) for page in pages]
+    wrapper = main_text.Wrapper.load(reduce(main_text.Wrapper.merge, parsed).dump())
+    return [main_text.main_text(page, wrapper) for page in pages]
+
+
+def test_long_paragraphs_that_begin_alike_are_content():
+    start = "This notice begins in the same way on every page. " * 5
+    pages = [f"<div><h2>Notice {n}</h2><p>{start}Only here: {n}</p></div>" for n in range(5)]
+    assert texts_of(pages) == [f"Notice {n}\n\n{start}Only here: {n}" for n in range(5)]
+
+
 def test_wrappers_show_optional_and_repeated_parts():
     pages = ["<ul><li>a</li><li>b</li></ul><p>x</p>", "<ul><li>c</li></ul><b>!</b><p>y</p>"]
     first, second = (main_text.Wrapper.of_page(main_text.parse(page)) for page in pages)

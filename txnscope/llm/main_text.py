@@ -9,6 +9,7 @@ only these are brought together. A wrapper tells a template's own words from a p
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -101,8 +102,9 @@ def fold(tokens: list[str]) -> tuple[list[str], list[int], list[tuple[int, int]]
 
 
 def shortened(text: str) -> str:
-    """A text as wrappers compare it."""
-    return " ".join(text.split())[:200]
+    """A text as wrappers compare it: a long one by its beginning and a hash of the whole."""
+    text = " ".join(text.split())
+    return text if len(text) <= 80 else f"{text[:40]}... {hashlib.blake2b(text.encode(), digest_size=12).hexdigest()}"
 
 
 class Wrapper:

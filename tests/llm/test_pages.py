@@ -66,6 +66,12 @@ def test_long_paragraphs_that_begin_alike_are_content():
     assert texts_of(pages) == [f"Notice {n}\n\n{start}Only here: {n}" for n in range(5)]
 
 
+def test_content_that_only_one_page_has_is_kept():
+    pages = [f"<div><b>Welcome</b></div><div><p>Text {n}</p></div>" for n in range(5)]
+    pages.append("<div><b>Welcome</b></div><div><h2>Part</h2><p>Text</p><blockquote>Said</blockquote><table><td>Cell</table></div>")
+    assert texts_of(pages) == [f"Text {n}" for n in range(5)] + ["Part\n\nText\n\nSaid\n\nCell"]
+
+
 def test_wrappers_show_optional_and_repeated_parts():
     pages = ["<ul><li>a</li><li>b</li></ul><p>x</p>", "<ul><li>c</li></ul><b>!</b><p>y</p>"]
     first, second = (main_text.Wrapper.of_page(main_text.parse(page)) for page in pages)

@@ -13,6 +13,7 @@ import hashlib
 import html
 import json
 import re
+import zlib
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -41,7 +42,7 @@ BOILERPLATE_MARKS = re.compile(
 )
 # Longest group of tags and texts that is recognised when it recurs.
 GROUP = 12
-# From so many different pages of a host on, a text that never changes is the template's own.
+# A text that never changes is the template's own once so many different pages of a host showed it.
 MIN_PAGES = 3
 # Wrappers up to this many bytes together are sent to all tasks; more are joined by host.
 MAX_BROADCAST_BYTES = 32_000_000
@@ -107,54 +108,64 @@ def shortened(text: str) -> str:
     return text if len(text) <= 80 else f"{text[:40]}... {hashlib.blake2b(text.encode(), digest_size=12).hexdigest()}"
 
 
+def different(pages: list[int], others: list[int]) -> list[int]:
+    """The different pages of two lists; more than ``MIN_PAGES`` are not needed."""
+    return (pages + [page for page in others if page not in pages])[:MIN_PAGES]
+
+
 class Wrapper:
     """A template: tokens, which of them are optional, the words of each text that never changes, and groups.
 
-    ``pages`` is the number of different pages that it comes from.
+    ``shown`` has, for each of these texts, different pages that showed it, up to ``MIN_PAGES``.
     """
 
-    def __init__(self, tokens: list[str], optional: list[bool], words: list[str | None], groups: list, pages: int = 1):
+    def __init__(self, tokens: list[str], optional: list[bool], words: list[str | None], groups: list, shown: list[list[int]]):
         self.tokens, self.optional, self.words, self.groups = tokens, optional, words, [tuple(g) for g in groups]
-        self.pages = pages
+        self.shown = shown
 
     @classmethod
     def of_page(cls, parts: list[tuple[str, str, str, int]]) -> Wrapper:
         tokens, places, groups = fold([part[0] for part in parts])
         words: list[str | None] = [""] * len(tokens)
         seen = set()
+        # Copies of a page with other menus or adverts are the same page.
+        page = zlib.crc32("\n".join(shortened(text) for _, text, region, _ in parts if region != "boilerplate").encode())
         for place, part in zip(places, parts):
             if part[0] == "#":
                 text = shortened(part[1])
                 words[place] = text if place not in seen or words[place] == text else None
                 seen.add(place)
-        return cls(tokens, [False] * len(tokens), words, groups)
+        return cls(tokens, [False] * len(tokens), words, groups, [[page] if word else [] for word in words])
 
     def merge(self, other: Wrapper) -> Wrapper:
         """The wrapper that both wrappers' pages match."""
-        tokens, optional, words, moved = [], [], [], ({}, {})
+        tokens, optional, words, shown, moved = [], [], [], [], ({}, {})
         for kind, a, b, c, d in _aligned(tuple(self.tokens), tuple(other.tokens)):
             for i in range(b - a) if kind == "equal" else ():
                 moved[0][a + i] = moved[1][c + i] = len(tokens)
                 tokens.append(self.tokens[a + i])
                 optional.append(self.optional[a + i] or other.optional[c + i])
-                words.append(self.words[a + i] if self.words[a + i] == other.words[c + i] else None)
+                same = self.words[a + i] == other.words[c + i]
+                words.append(self.words[a + i] if same else None)
+                shown.append(different(self.shown[a + i], other.shown[c + i]) if same else [])
             for side, wrapper, span in ((0, self, range(a, b)), (1, other, range(c, d))) if kind != "equal" else ():
                 for i in span:
                     moved[side][i] = len(tokens)
                     tokens.append(wrapper.tokens[i])
                     optional.append(True)
                     words.append(wrapper.words[i])
+                    shown.append(wrapper.shown[i])
         groups = {(m[at], m[at + size - 1] - m[at] + 1) for m, w in zip(moved, (self, other)) for at, size in w.groups}
-        same = self.tokens == other.tokens and self.words == other.words
-        return Wrapper(tokens, optional, words, sorted(groups), max(self.pages, other.pages) if same else self.pages + other.pages)
+        return Wrapper(tokens, optional, words, sorted(groups), shown)
 
     def own_words(self, tokens: list[str]) -> list[str | None]:
         """For each token of a folded page: the template's own words there, or None for a slot."""
+        own = [words if len(pages) >= MIN_PAGES else None for words, pages in zip(self.words, self.shown)]
         result: list[str | None] = [None] * len(tokens)
-        if self.pages >= MIN_PAGES:
+        if any(own):
             for kind, a, b, c, _ in _aligned(tuple(self.tokens), tuple(tokens)):
                 if kind == "equal":
-                    result[c : c + b - a] = self.words[a:b]
+                    result[c : c + b - a] = own[a:b]
         return result
 
     def expression(self) -> str:
@@ -168,7 +179,7 @@ class Wrapper:
         )
 
     def dump(self) -> str:
-        return json.dumps([self.tokens, self.optional, self.words, self.groups, self.pages])
+        return json.dumps([self.tokens, self.optional, self.words, self.groups, self.shown])
 
     @classmethod
     @lru_cache(1000)

@@ -16,7 +16,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from difflib import SequenceMatcher
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +34,8 @@ MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data dfn em font i kbd mark q s samp small span strong sub sup time tt u var wbr img".split())
 CONTENT = frozenset(("article", "main"))
+# Marks of these elements tell of the page's layout ("no-sidebar"), not of what they hold.
+WHOLE = frozenset(("html", "body"))
 BOILERPLATE = frozenset("head nav footer aside form button select dialog menu".split())
 BOILERPLATE_MARKS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|header|menu|nav\w*|newsletter|notice|"
@@ -44,6 +46,8 @@ BOILERPLATE_MARKS = re.compile(
 GROUP = 12
 # A text that never changes is the template's own once so many different pages of a host showed it.
 MIN_PAGES = 3
+# So many of its longest texts tell one story from another.
+STORY_TEXTS = 5
 # Wrappers up to this many bytes together are sent to all tasks; more are joined by host.
 MAX_BROADCAST_BYTES = 32_000_000
 # Most hosts whose wrappers a task holds before it passes them on.
@@ -75,7 +79,7 @@ def parse(page: str) -> list[tuple[str, str, str, int]]:
             else:
                 marks = " ".join(a or b or c for a, b, c in MARKS.findall(part["rest"]))
                 region = stack[-1][1]
-                if name in BOILERPLATE or name == "header" and region != "content" or BOILERPLATE_MARKS.search(marks):
+                if name in BOILERPLATE or name == "header" and region != "content" or name not in WHOLE and BOILERPLATE_MARKS.search(marks):
                     region = "boilerplate"
                 elif region != "boilerplate" and (name in CONTENT or marks == "main"):
                     region = "content"
@@ -108,18 +112,27 @@ def shortened(text: str) -> str:
     return text if len(text) <= 80 else f"{text[:40]}... {hashlib.blake2b(text.encode(), digest_size=12).hexdigest()}"
 
 
-def different(pages: list[int], others: list[int]) -> list[int]:
-    """The different pages of two lists; more than ``MIN_PAGES`` are not needed."""
-    return (pages + [page for page in others if page not in pages])[:MIN_PAGES]
+def different(pages: list[list[int]], others: list[list[int]]) -> list[list[int]]:
+    """The different pages of two lists; more than ``MIN_PAGES`` are not needed.
+
+    Pages that share more than half of their marks are the same.
+    """
+    found = list(pages)
+    for page in others:
+        if len(found) >= MIN_PAGES:
+            break
+        if all(2 * len(set(page).intersection(known)) <= max(len(page), len(known)) for known in found):
+            found.append(page)
+    return found
 
 
 class Wrapper:
     """A template: tokens, which of them are optional, the words of each text that never changes, and groups.
 
-    ``shown`` has, for each of these texts, different pages that showed it, up to ``MIN_PAGES``.
+    ``shown`` has, for each of these texts, the marks of different pages that showed it, up to ``MIN_PAGES``.
     """
 
-    def __init__(self, tokens: list[str], optional: list[bool], words: list[str | None], groups: list, shown: list[list[int]]):
+    def __init__(self, tokens: list[str], optional: list[bool], words: list[str | None], groups: list, shown: list[list[list[int]]]):
         self.tokens, self.optional, self.words, self.groups = tokens, optional, words, [tuple(g) for g in groups]
         self.shown = shown
 
@@ -128,14 +141,19 @@ class Wrapper:
         tokens, places, groups = fold([part[0] for part in parts])
         words: list[str | None] = [""] * len(tokens)
         seen = set()
-        # Copies of a page with other menus or adverts are the same page.
-        page = zlib.crc32("\n".join(shortened(text) for _, text, region, _ in parts if region != "boilerplate").encode())
+        shown: list[list[list[int]]] = [[] for _ in tokens]
+        # Copies of a page with other menus or adverts are the same page. For texts in an article or main element,
+        # which are likely content, edited versions of a story are, too: they share most of its longest texts.
+        page = [zlib.crc32("\n".join(shortened(text) for _, text, region, _ in parts if region != "boilerplate").encode())]
+        longest = sorted({text.strip() for _, text, region, _ in parts if region == "content"}, key=lambda t: (-len(t), t))
+        story = [zlib.crc32(shortened(text).encode()) for text in longest[:STORY_TEXTS]]
         for place, part in zip(places, parts):
             if part[0] == "#":
                 text = shortened(part[1])
                 words[place] = text if place not in seen or words[place] == text else None
+                shown[place] = [story if part[2] == "content" else page] if words[place] else []
                 seen.add(place)
-        return cls(tokens, [False] * len(tokens), words, groups, [[page] if word else [] for word in words])
+        return cls(tokens, [False] * len(tokens), words, groups, shown)
 
     def merge(self, other: Wrapper) -> Wrapper:
         """The wrapper that both wrappers' pages match."""
@@ -158,15 +176,21 @@ class Wrapper:
         groups = {(m[at], m[at + size - 1] - m[at] + 1) for m, w in zip(moved, (self, other)) for at, size in w.groups}
         return Wrapper(tokens, optional, words, sorted(groups), shown)
 
-    def own_words(self, tokens: list[str]) -> list[str | None]:
-        """For each token of a folded page: the template's own words there, or None for a slot."""
-        own = [words if len(pages) >= MIN_PAGES else None for words, pages in zip(self.words, self.shown)]
+    @cached_property
+    def own(self) -> list[str | None]:
+        """For each token: the template's own words there, or None for a slot."""
+        return [words if len(pages) >= MIN_PAGES else None for words, pages in zip(self.words, self.shown)]
+
+    def own_words(self, parts: list[tuple[str, str, str, int]]) -> list[str | None]:
+        """For each part of a page: the template's own words there, or None for a slot."""
+        if not set(self.own).intersection(shortened(text) for token, text, _, _ in parts if token == "#"):
+            return [None] * len(parts)
+        tokens, places, _ = fold([part[0] for part in parts])
         result: list[str | None] = [None] * len(tokens)
-        if any(own):
-            for kind, a, b, c, _ in _aligned(tuple(self.tokens), tuple(tokens)):
-                if kind == "equal":
-                    result[c : c + b - a] = own[a:b]
-        return result
+        for kind, a, b, c, _ in _aligned(tuple(self.tokens), tuple(tokens)):
+            if kind == "equal":
+                result[c : c + b - a] = self.own[a:b]
+        return [result[place] for place in places]
 
     def expression(self) -> str:
         """The wrapper as a regular expression; ``#`` is a text slot."""
@@ -195,16 +219,12 @@ def _aligned(a: tuple[str, ...], b: tuple[str, ...]) -> list[tuple[str, int, int
 def main_text(page: str, wrapper: Wrapper) -> str:
     """Paragraphs of a page's content, joined by an empty line.
 
-    That is what stands in an article or main element, if the page has one, or else in the slots of its
-    host's wrapper; menus, notices, adverts, forms, comments and the like are left out.
+    That is what stands in the slots of its host's wrapper, but for menus, notices, adverts, forms, comments
+    and the like.
     """
     parts = parse(page)
-    tokens, places, _ = fold([part[0] for part in parts])
-    if any(region == "content" for _, _, region, _ in parts):
-        kept = [region == "content" for _, _, region, _ in parts]
-    else:
-        own = wrapper.own_words(tokens)
-        kept = [region == "" and own[place] != shortened(text) for place, (_, text, region, _) in zip(places, parts)]
+    own = wrapper.own_words(parts)
+    kept = [region != "boilerplate" and words != shortened(text) for words, (_, text, region, _) in zip(own, parts)]
     blocks: dict[int, list[str]] = {}
     for keep, (_, text, _, block) in zip(kept, parts):
         if keep:

@@ -9,7 +9,7 @@ The query runs in update mode: each micro-batch emits only the merchants whose
 totals changed, with their full current totals. Those rows are appended as one load,
 known by its micro-batch, so the cost of a trigger follows the merchants it changed
 and a replayed micro-batch replaces itself. Readers take the latest totals of each
-merchant; now and then the current totals are written anew in place of all earlier ones.
+merchant; now and then the totals before a micro-batch are written anew in place of all earlier ones.
 """
 
 from __future__ import annotations
@@ -82,20 +82,25 @@ TOTALS_TABLE = "totals"
 COMPACT_EVERY = 100
 
 
-def _read_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest totals of every merchant."""
+def _read_totals(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
+    """The latest totals of every merchant, or the latest before a micro-batch."""
     totals = read_loads(spark, out_dir, TOTALS_TABLE, TOTALS_SCHEMA, "epoch")
+    if before is not None:
+        totals = totals.where(c("epoch") < before)
     latest = totals.groupBy("merchant_id").agg(F.max_by(F.struct("n", "s", "a", "ra"), "epoch").alias("latest"))
     return latest.select("merchant_id", "latest.*")
 
 
 def append_totals(changed: DataFrame, out_dir: str, epoch: int) -> None:
-    """Publish the totals of the merchants that changed in a micro-batch; a replayed one replaces itself."""
+    """Publish the totals of the merchants that changed in a micro-batch; a replayed one replaces itself.
+
+    Only totals of earlier micro-batches, which are never replayed, are written anew.
+    """
     columns = ["merchant_id", "n", "s", "a", "ra"]
-    write_load({TOTALS_TABLE: changed.select(*columns, F.lit(epoch).cast("bigint").alias("epoch"))}, out_dir, [epoch])
     if epoch and epoch % COMPACT_EVERY == 0:
-        current = _read_totals(changed.sparkSession, out_dir).select(*columns, F.lit(epoch).cast("bigint").alias("epoch"))
-        write_load({TOTALS_TABLE: current}, out_dir, range(epoch + 1))
+        earlier = _read_totals(changed.sparkSession, out_dir, epoch).select(*columns, F.lit(epoch - 1).cast("bigint").alias("epoch"))
+        write_load({TOTALS_TABLE: earlier}, out_dir, range(epoch))
+    write_load({TOTALS_TABLE: changed.select(*columns, F.lit(epoch).cast("bigint").alias("epoch"))}, out_dir, [epoch])
 
 
 def _start(records: DataFrame, out_dir: str, checkpoint: str, available_now: bool) -> StreamingQuery:

@@ -16,10 +16,17 @@ from txnscope.sources.tables import read_table
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"(?<![0-9A-Za-z.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9A-Za-z]|\.[0-9])"
+# North American numbers, + and 8 to 15 digits in any groups, and national numbers as they are written in
+# French (pairs), German and British (an area code with 0) and Spanish (nine digits).
 PHONE = (
-    r"(?<![0-9A-Za-z+])(?:(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}|\+[0-9]{8,15})"
+    r"(?<![0-9A-Za-z+])(?:(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
+    r"|\+[0-9](?:[ .()/-]{0,3}[0-9]){7,14}"
+    r"|0[1-9](?:(?: [0-9]{2}){4}|(?:\.[0-9]{2}){4}|(?:-[0-9]{2}){4}|[0-9]{8})"
+    r"|(?:\(0[1-9][0-9]{1,4}\) ?|0[1-9][0-9]{1,4}(?: ?/ ?|[ -]))(?:[0-9]{5,8}|[0-9]{3,4}[ -][0-9]{3,4}|[0-9]{2,3}(?: [0-9]{2}){2,3})"
+    r"|[6-9][0-9]{2}(?:(?: [0-9]{3}){2}|(?: [0-9]{2}){3})|9[0-9] [0-9]{3} [0-9]{2} [0-9]{2})"
     r"(?![0-9A-Za-z])"
 )
+COUNTRY = "^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 CARD = (
     r"(?<![0-9A-Za-z])(?:[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})"
     r"(?![0-9A-Za-z])"
@@ -98,9 +105,9 @@ def _card(text: Column, key: str) -> Column:
 
 
 def _phone(text: Column, key: str) -> Column:
-    """The last ten digits at most are permuted; what stands before them is the country's code."""
+    """All digits are permuted but for the country's code, which follows a +."""
     digits = _digits(text)
-    local = F.least(F.length(digits), F.lit(10))
+    local = F.length(digits) - F.when(text.startswith("+"), F.length(F.regexp_extract(digits, COUNTRY, 0))).otherwise(0)
     code = F.substr(digits, F.lit(1), F.length(digits) - local)
     return _in_format(text, F.concat(code, permuted_digits(F.right(digits, local), key, "phone")))
 

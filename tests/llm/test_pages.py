@@ -73,10 +73,14 @@ def test_content_that_only_one_page_has_is_kept():
 
 
 def test_the_wrapper_decides_on_pages_with_an_article():
-    card = "<body class=no-sidebar><div><p>Story {n}</p><p>goes on</p></div><article><b>Read on</b><p>Card {n}</p></article>"
+    card = "<body><div><p>Story {n}</p><p>goes on</p></div><article><b>Read on</b><p>Card {n}</p></article>"
     assert texts_of([card.format(n=n) for n in range(5)]) == [f"Story {n}\n\ngoes on\n\nCard {n}" for n in range(5)]
 
 
+def test_marks_of_the_whole_page_hide_nothing():
+    assert texts_of([f"<body class=no-sidebar><article><p>Story {n}</p></article>" for n in range(5)]) == [f"Story {n}" for n in range(5)]
+
+
 def test_edited_versions_of_a_story_keep_its_paragraphs():
     pages = ["<article>" + "".join(f"<h{i}>Part {i} of it</h{i}>" for i in range(1, 6)) + f"<p>{n}</p></article>" for n in range(5)]
     assert texts_of(pages) == ["\n\n".join([*(f"Part {i} of it" for i in range(1, 6)), str(n)]) for n in range(5)]

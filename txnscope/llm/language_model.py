@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscope.llm.words import coded_words, mixed
+from txnscope.llm.words import coded_words, hash_ranges, mixed, packed, unpacked
 from txnscope.session import scratch_path
 from txnscope.sources.tables import read_table
 
@@ -41,19 +41,6 @@ BITS = 65  # a count has 0 to 64 bits
 BLOCKS = "block long, part int, doc_ids array<long>, words long, codes binary, hashes binary"
 
 
-def packed(numbers: np.ndarray) -> bytes:
-    """Unsigned 64-bit numbers in as few bytes each as the largest one needs."""
-    width = max(1, -(-int(numbers.max(initial=0)).bit_length() // 8))
-    return bytes([width]) + numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
-
-
-def unpacked(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
-    result = np.zeros((planes.shape[1], 8), np.uint8)
-    result[:, : data[0]] = planes.T
-    return result.view("<u8")[:, 0]
-
-
 def code_blocks(texts: DataFrame) -> DataFrame:
     """Blocks of texts (``doc_id``, ``text`` as bytes, ``part``), each of one part, with words as codes."""
 
@@ -127,11 +114,9 @@ def count_ngrams(blocks: DataFrame, order: int, range_bits: int) -> DataFrame:
             for block, part, codes, hashes in zip(*(batch[name].to_pylist() for name in ("block", "part", "codes", "hashes"))):
                 for n, ngrams in enumerate(Block(codes, hashes, order).ngrams, 1):
                     keys, counts = np.unique(ngrams, return_counts=True)
-                    ranges = (keys >> np.uint64(63 - range_bits) >> np.uint64(1)).astype(np.int64)
-                    cuts = [*np.flatnonzero(np.diff(ranges, prepend=-1)).tolist(), len(keys)]
                     rows = [
-                        (n, int(ranges[a]), block, part, packed(np.diff(keys[a:b], prepend=np.uint64(0))), packed(counts[a:b]) if part != HELD_OUT else None)
-                        for a, b in zip(cuts, cuts[1:])
+                        (n, at, block, part, packed(np.diff(keys[a:b], prepend=np.uint64(0))), packed(counts[a:b]) if part != HELD_OUT else None)
+                        for at, a, b in hash_ranges(keys, range_bits)
                     ]
                     types = [pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
                     yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["n", "range", "block", "part", "keys", "own"])

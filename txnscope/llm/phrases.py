@@ -6,8 +6,9 @@ texts. How often a shorter phrase occurs is the flow through its node: the edges
 it, and the runs that a piece's end cuts short. A node whose whole flow goes on through a single
 edge is no phrase of its own, but part of the longer one.
 
-A phrase is never more frequent than the pairs of words in it, so runs are also cut where a pair is
-too rare. That changes no count of a frequent phrase.
+A phrase is never more frequent than the shorter ones in it, so runs are also cut where these are too
+rare. That changes no count of a frequent phrase. To tell, words, pairs and so on are first counted by
+their hashes, which go packed to the range of hashes that they belong to.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from txnscope.llm.words import PIECES, among, coded_words, mixed
+from txnscope.llm.words import PIECES, among, coded_words, hash_ranges, mixed, packed, unpacked
 from txnscope.session import checkpoint_dir
 from txnscope.sources.tables import read_table
 
@@ -32,8 +33,10 @@ TOP = 2000
 NO_LANGUAGE = "und"
 # Bytes of text whose words are counted at a time.
 SLICE_BYTES = 8_000_000
-# Most frequent words, or pairs, that are sent to all tasks (8 bytes each). Beyond it, runs aren't cut at rare ones.
+# Most frequent runs of one length that are sent to all tasks (8 bytes each). If there are more, runs aren't cut at rare ones.
 MAX_KNOWN = 4_000_000
+# Hashes of runs that are counted in one range, if all of them differ.
+RANGE_RUNS = 1_000_000
 # Parts in which a language's phrases are ranked before the first ones of each part are ranked together.
 RANKED_PARTS = 64
 SEED = 42
@@ -80,51 +83,65 @@ def _known(keys: DataFrame, most: int) -> np.ndarray | None:
     return np.sort(keys.toArrow().column(0).to_numpy().view(np.uint64))
 
 
-def _links(lang: str, texts: list[bytes], known: np.ndarray | None) -> tuple[np.ndarray, list[bytes], np.ndarray, np.ndarray, np.ndarray]:
-    """Codes, words, hashes by code, and for each word but the last: whether it and the next are frequent, and both's hash."""
-    codes, words, end = coded_words(texts, PIECES)
-    hashes = _hashes(lang, words)
-    frequent = np.ones(len(words), bool) if known is None else among(hashes, known)
-    frequent[end] = False
-    return codes, words, hashes, frequent[codes[:-1]] & frequent[codes[1:]], mixed(hashes[codes[:-1]], hashes[codes[1:]])
+def _runs(codes: np.ndarray, hashes: np.ndarray, end: int, known: list[np.ndarray | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For runs of 1, 2 and more words: where the frequent ones start, and their hashes.
 
+    ``known`` has the frequent hashes for each length but the last, for which all runs count whose two
+    shorter runs are frequent.
+    """
+    own = hashes[codes]
+    starts, keys = np.flatnonzero(codes != end), own[codes != end]
+    for size, frequent in enumerate([*known, None], 1):
+        if frequent is not None:
+            there = among(keys, frequent)
+            starts, keys = starts[there], keys[there]
+        yield starts, keys
+        goes_on = np.diff(starts, append=-1) == 1
+        starts = starts[goes_on]
+        keys = mixed(keys[goes_on], own[np.minimum(starts + size, len(own) - 1)])
+
+
+def frequent_runs(texts: DataFrame, known: list[np.ndarray | None], least: int, range_bits: int) -> DataFrame:
+    """``key``: the hash of each run of one word more than ``known`` has lengths that occurs ``least`` times."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, own in _slices(batches):
+            codes, words, end = coded_words(own, PIECES)
+            *_, (_, keys) = _runs(codes, _hashes(lang, words), end, known)
+            keys, counts = np.unique(keys, return_counts=True)
+            rows = [(at, packed(np.diff(keys[a:b], prepend=np.uint64(0))), packed(counts[a:b])) for at, a, b in hash_ranges(keys, range_bits)]
+            columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary()))]
+            if columns:
+                yield pa.record_batch(columns, ["range", "keys", "counts"])
 
-def _frequent_pairs(texts: DataFrame, known: np.ndarray | None, least: int) -> DataFrame:
-    """``key``: the hash of each pair of neighbouring words that occurs ``least`` times."""
+    def add(rows: pa.Table) -> pa.Table:
+        keys = np.concatenate([np.cumsum(unpacked(data), dtype=np.uint64) for data in rows["keys"].to_pylist()])
+        order = np.argsort(keys)
+        keys, counts = keys[order], np.concatenate([unpacked(data) for data in rows["counts"].to_pylist()])[order]
+        first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+        return pa.table({"key": keys[first][np.add.reduceat(counts, first) >= least].view(np.int64)})
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, own in _slices(batches):
-            *_, linked, pairs = _links(lang, own, known)
-            keys, counts = np.unique(pairs[linked], return_counts=True)
-            yield pa.record_batch([keys.view(np.int64), counts], ["key", "n"])
+    return texts.mapInArrow(count, "range long, keys binary, counts binary").groupBy("range").applyInArrow(add, "key long")
 
-    counted = texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    return counted.where(F.col("n") >= least).select("key")
 
+def count_edges(texts: DataFrame, known: list[np.ndarray | None]) -> DataFrame:
+    """``lang, phrase, size, n``: from each word on, the run of one word more than ``known`` has lengths.
 
-def count_edges(texts: DataFrame, known: np.ndarray | None, known_pairs: np.ndarray | None, longest: int) -> DataFrame:
-    """``lang, phrase, size, n``: from each word on, the run of ``longest`` words, or of fewer where a piece ends."""
+    It is shorter where a piece ends or the run would be rare.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, own in _slices(batches):
-            codes, words, hashes, linked, pairs = _links(lang, own, known)
-            if known_pairs is not None:
-                linked[linked] = among(pairs[linked], known_pairs)
-            linked = np.append(linked, np.zeros(longest, bool))
-            goes_on, size = np.ones(len(codes), bool), np.ones(len(codes), np.int32)
-            for k in range(longest - 1):
-                goes_on &= linked[k : k + len(codes)]
-                size += goes_on
+            codes, words, end = coded_words(own, PIECES)
+            size, key = np.zeros(len(codes), np.int32), np.zeros(len(codes), np.uint64)
+            for length, (starts, keys) in enumerate(_runs(codes, _hashes(lang, words), end, known), 1):
+                size[starts], key[starts] = length, keys
             starts = np.flatnonzero(size > 1)
+            _, first, counts = np.unique(key[starts], return_index=True, return_counts=True)
+            starts = starts[first]
             size = size[starts]
-            key = hashes[codes[starts]]
-            for k in range(1, longest):
-                on = size > k
-                key[on] = mixed(key[on], hashes[codes[starts[on] + k]])
-            _, first, counts = np.unique(key, return_index=True, return_counts=True)
-            spans = zip(starts[first].tolist(), (starts[first] + size[first]).tolist())
-            phrases = [b" ".join([words[code] for code in codes[a:b].tolist()]) for a, b in spans]
-            columns = [pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), size[first], counts]
+            phrases = [b" ".join([words[code] for code in codes[a:b].tolist()]) for a, b in zip(starts.tolist(), (starts + size).tolist())]
+            columns = [pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), size, counts]
             yield pa.record_batch(columns, ["lang", "phrase", "size", "n"])
 
     edges = texts.mapInArrow(run, "lang string, phrase string, size int, n long")
@@ -152,10 +169,12 @@ def mine_phrases(
     words = count_words(texts).where((F.col("n") >= least) | F.col("word").isNull()).checkpoint()
     totals = words.where("word is null").select("lang", F.col("n").alias("total"))
     words = words.where("word is not null")
-    known = _known(words.select(F.xxhash64("lang", "word")), most_known)
-    pairs = None if known is None else _known(_frequent_pairs(texts, known, least).checkpoint(), most_known)
+    known = [_known(words.select(F.xxhash64("lang", "word")), most_known)]
+    range_bits = ((totals.agg(F.sum("total")).first()[0] or 0) // RANGE_RUNS).bit_length()
+    while len(known) < longest - 1:
+        known.append(_known(frequent_runs(texts, known, least, range_bits).checkpoint(), most_known))
 
-    flow = count_edges(texts, known, pairs, longest).withColumn("size", F.explode(F.sequence(F.lit(2), "size")))
+    flow = count_edges(texts, known).withColumn("size", F.explode(F.sequence(F.lit(2), "size")))
     flow = flow.groupBy("lang", _words_of("phrase", "size").alias("phrase"), "size").agg(F.sum("n").alias("n"))
     counts = flow.where(F.col("n") >= least).unionByName(words.select("lang", F.col("word").alias("phrase"), F.lit(1).alias("size"), "n")).checkpoint()
 

@@ -39,3 +39,23 @@ def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     if not len(known):
         return np.zeros(len(values), bool)
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def hash_ranges(hashes: np.ndarray, bits: int) -> list[tuple[int, int, int]]:
+    """Sorted hashes by their first ``bits`` bits: the range's number, and where its hashes start and end."""
+    ranges = (hashes >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64)
+    cuts = [*np.flatnonzero(np.diff(ranges, prepend=-1)).tolist(), len(hashes)]
+    return [(int(ranges[a]), a, b) for a, b in zip(cuts, cuts[1:])]
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Unsigned 64-bit numbers in as few bytes each as the largest one needs."""
+    width = max(1, -(-int(numbers.max(initial=0)).bit_length() // 8))
+    return bytes([width]) + numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    result = np.zeros((planes.shape[1], 8), np.uint8)
+    result[:, : data[0]] = planes.T
+    return result.view("<u8")[:, 0]

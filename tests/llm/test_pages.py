@@ -7,6 +7,7 @@ import hashlib
 from functools import reduce
 
 from txnscope.llm import main_text, web_archive
+from txnscope.session import ship_code
 
 SCHEMA = "page_id long, url string, html string, digest string, payload int, host string"
 
@@ -56,8 +57,9 @@ def test_main_text_with_and_without_an_article(spark):
 def texts_of(pages: list[str]) -> list[str]:
     """Main texts of the pages of one host."""
     parsed = [main_text.Wrapper.of_page(main_text.parse(page)) for page in pages]
-    wrapper = main_text.Wrapper.load(reduce(main_text.Wrapper.merge, parsed).dump())
-    return [main_text.main_text(page, wrapper) for page in pages]
+    alignments = main_text.Alignments()
+    wrapper = main_text.Wrapper.load(reduce(lambda a, b: a.merge(b, alignments), parsed).dump())
+    return [main_text.main_text(page, wrapper, alignments) for page in pages]
 
 
 def test_long_paragraphs_that_begin_alike_are_content():
@@ -72,9 +74,9 @@ def test_content_that_only_one_page_has_is_kept():
     assert texts_of(pages) == [f"Text {n}" for n in range(5)] + ["Part\n\nText\n\nSaid\n\nCell"]
 
 
-def test_the_wrapper_decides_on_pages_with_an_article():
+def test_content_beside_an_article_is_kept():
     card = "<body><div><p>Story {n}</p><p>goes on</p></div><article><b>Read on</b><p>Card {n}</p></article>"
-    assert texts_of([card.format(n=n) for n in range(5)]) == [f"Story {n}\n\ngoes on\n\nCard {n}" for n in range(5)]
+    assert texts_of([card.format(n=n) for n in range(5)]) == [f"Story {n}\n\ngoes on\n\nRead on\n\nCard {n}" for n in range(5)]
 
 
 def test_marks_of_the_whole_page_hide_nothing():
@@ -89,4 +91,25 @@ def test_edited_versions_of_a_story_keep_its_paragraphs():
 def test_wrappers_show_optional_and_repeated_parts():
     pages = ["<ul><li>a</li><li>b</li></ul><p>x</p>", "<ul><li>c</li></ul><b>!</b><p>y</p>"]
     first, second = (main_text.Wrapper.of_page(main_text.parse(page)) for page in pages)
-    assert first.merge(second).expression() == "<ul> ( <li> # </li> )+ </ul> ( <b> )? ( ! )? ( </b> )? <p> # </p>"
+    assert first.merge(second, main_text.Alignments()).expression() == "<ul> ( <li> # </li> )+ </ul> ( <b> )? ( ! )? ( </b> )? <p> # </p>"
+
+
+def test_headings_that_recur_in_articles_are_kept():
+    recipe = "<div><b>Welcome</b></div><article><h1>Dish {n}</h1><h2>Ingredients</h2><p>{n} eggs</p><h2>Method</h2><p>Boil {n}.</p></article>"
+    want = [f"Dish {n}\n\nIngredients\n\n{n} eggs\n\nMethod\n\nBoil {n}." for n in range(6)]
+    assert texts_of([recipe.format(n=n) for n in range(6)]) == want
+
+
+def test_articles_in_elements_with_layout_marks_are_kept():
+    around = ['<div class="has-sidebar">', '<div class="page comments-open">', "<form id=aspnet>"]
+    pages = [f"{tag}<input><article><p title=\"a>b\">Story {n}</p></article>" for n, tag in enumerate(around)]
+    pages.append('<div class="comments"><article><p>I agree</p></article></div><form>Name</form>')
+    assert texts_of(pages) == ["Story 0", "Story 1", "Story 2", ""]
+
+
+def test_time_grows_with_the_pages_of_a_host_with_many_layouts(spark):
+    layout = lambda n: "".join(f'<div class="q{chr(97 + n % 26)}{chr(97 + n // 26)}{chr(97 + i)}"><p>{n} {i}</p></div>' for i in range(20))
+    rows = [(n, "http://a.example/", layout(n), "d", 1, "h") for n in range(400)]
+    ship_code()
+    got = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {n: "\n\n".join(f"{n} {i}" for i in range(20)) for n in range(400)}

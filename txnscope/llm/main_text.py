@@ -1,7 +1,7 @@
 """Main text of web pages, by wrappers that are inferred from the pages of each host.
 
 Pages of one host come from a few templates. Their streams of tags and texts are aligned, one
-after the other, into a regular expression without alternatives, the host's wrapper: what
+after the other, into a regular expression without alternatives, the template's wrapper: what
 some pages lack becomes optional, what recurs becomes a repeated group, and texts that differ
 become slots. Wrappers align with each other in the same way, so each task infers its own and
 only these are brought together. A wrapper tells a template's own words from a page's content.
@@ -26,8 +26,8 @@ from txnscope.session import checkpoint_dir
 from txnscope.sources.tables import read_table
 
 PARTS = re.compile(
-    r"<!--.*?(?:-->|$)|<(?P<raw>script|style|noscript|template|textarea|svg|iframe)\b[^>]*(?:>.*?(?:</(?P=raw)[^>]*(?:>|$)|$)|$)"
-    r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>[^>]*)(?:>|$)|<[!?/][^>]*(?:>|$)|(?P<text>[^<]+|<)",
+    r"""<!--.*?(?:-->|$)|<(?P<raw>script|style|noscript|template|textarea|svg|iframe)\b[^>]*(?:>.*?(?:</(?P=raw)[^>]*(?:>|$)|$)|$)"""
+    r"""|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>(?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+)(?:>|$)|<[!?/][^>]*(?:>|$)|(?P<text>[^<]+|<)""",
     re.I | re.S,
 )
 MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -42,6 +42,9 @@ BOILERPLATE_MARKS = re.compile(
     r"pager|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
+# Marks that tell of a page's layout or of what readers may do: "has-sidebar", "comments-open".
+LAYOUT_MARKS = re.compile(r"(?:^|(?<=\s))(?:(?:has|no|with|without|is)[_-]\S+|\S+[_-](?:open|closed|enabled|disabled|active|layout|left|right))(?=\s|$)", re.I)
+CONTAINERS = r"""(?i)<(?:body|div|section|main)\b[^<>]*?\sclass\s*=\s*["']?([^"'<>\s]+)"""
 # Longest group of tags and texts that is recognised when it recurs.
 GROUP = 12
 # A text that never changes is the template's own once so many different pages of a host showed it.
@@ -50,6 +53,8 @@ MIN_PAGES = 3
 STORY_TEXTS = 5
 # Wrappers up to this many bytes together are sent to all tasks; more are joined by host.
 MAX_BROADCAST_BYTES = 32_000_000
+# Most pairs of token streams whose alignment a task keeps.
+MAX_ALIGNMENTS = 2000
 # Most hosts whose wrappers a task holds before it passes them on.
 MAX_HOSTS = 5000
 
@@ -57,8 +62,8 @@ MAX_HOSTS = 5000
 def parse(page: str) -> list[tuple[str, str, str, int]]:
     """A page as ``(token, text, region, block)``: tags with their marks, and texts as ``#``.
 
-    ``region`` is ``content``, ``boilerplate`` or empty, by the elements around a text. Texts of
-    one ``block`` are one paragraph. Tags that are cut off at the end of a page count no more.
+    ``region`` is ``content``, ``boilerplate``, ``form`` or empty, by the elements around a text. Some pages
+    are a form as a whole, so an article in a form is content. Texts of one ``block`` are one paragraph. Tags that are cut off at the end of a page count no more.
     """
     result, block = [], 0
     stack: list[tuple[str, str]] = [("", "")]
@@ -79,7 +84,9 @@ def parse(page: str) -> list[tuple[str, str, str, int]]:
             else:
                 marks = " ".join(a or b or c for a, b, c in MARKS.findall(part["rest"]))
                 region = stack[-1][1]
-                if name in BOILERPLATE or name == "header" and region != "content" or name not in WHOLE and BOILERPLATE_MARKS.search(marks):
+                if name == "form" and region != "boilerplate":
+                    region = "form"
+                elif name in BOILERPLATE or name == "header" and region != "content" or name not in WHOLE and BOILERPLATE_MARKS.search(LAYOUT_MARKS.sub("", marks)):
                     region = "boilerplate"
                 elif region != "boilerplate" and (name in CONTENT or marks == "main"):
                     region = "content"
@@ -144,7 +151,7 @@ class Wrapper:
         shown: list[list[list[int]]] = [[] for _ in tokens]
         # Copies of a page with other menus or adverts are the same page. For texts in an article or main element,
         # which are likely content, edited versions of a story are, too: they share most of its longest texts.
-        page = [zlib.crc32("\n".join(shortened(text) for _, text, region, _ in parts if region != "boilerplate").encode())]
+        page = [zlib.crc32("\n".join(shortened(text) for _, text, region, _ in parts if region not in ("boilerplate", "form")).encode())]
         longest = sorted({text.strip() for _, text, region, _ in parts if region == "content"}, key=lambda t: (-len(t), t))
         story = [zlib.crc32(shortened(text).encode()) for text in longest[:STORY_TEXTS]]
         for place, part in zip(places, parts):
@@ -155,10 +162,10 @@ class Wrapper:
                 seen.add(place)
         return cls(tokens, [False] * len(tokens), words, groups, shown)
 
-    def merge(self, other: Wrapper) -> Wrapper:
+    def merge(self, other: Wrapper, alignments: Alignments) -> Wrapper:
         """The wrapper that both wrappers' pages match."""
         tokens, optional, words, shown, moved = [], [], [], [], ({}, {})
-        for kind, a, b, c, d in _aligned(tuple(self.tokens), tuple(other.tokens)):
+        for kind, a, b, c, d in alignments[tuple(self.tokens), tuple(other.tokens)]:
             for i in range(b - a) if kind == "equal" else ():
                 moved[0][a + i] = moved[1][c + i] = len(tokens)
                 tokens.append(self.tokens[a + i])
@@ -181,13 +188,13 @@ class Wrapper:
         """For each token: the template's own words there, or None for a slot."""
         return [words if len(pages) >= MIN_PAGES else None for words, pages in zip(self.words, self.shown)]
 
-    def own_words(self, parts: list[tuple[str, str, str, int]]) -> list[str | None]:
+    def own_words(self, parts: list[tuple[str, str, str, int]], alignments: Alignments) -> list[str | None]:
         """For each part of a page: the template's own words there, or None for a slot."""
         if not set(self.own).intersection(shortened(text) for token, text, _, _ in parts if token == "#"):
             return [None] * len(parts)
         tokens, places, _ = fold([part[0] for part in parts])
         result: list[str | None] = [None] * len(tokens)
-        for kind, a, b, c, _ in _aligned(tuple(self.tokens), tuple(tokens)):
+        for kind, a, b, c, _ in alignments[tuple(self.tokens), tuple(tokens)]:
             if kind == "equal":
                 result[c : c + b - a] = self.own[a:b]
         return [result[place] for place in places]
@@ -206,25 +213,30 @@ class Wrapper:
         return json.dumps([self.tokens, self.optional, self.words, self.groups, self.shown])
 
     @classmethod
-    @lru_cache(1000)
     def load(cls, dumped: str) -> Wrapper:
         return cls(*json.loads(dumped))
 
 
-@lru_cache(2000)
-def _aligned(a: tuple[str, ...], b: tuple[str, ...]) -> list[tuple[str, int, int, int, int]]:
-    return [("equal", 0, len(a), 0, len(b))] if a == b else SequenceMatcher(None, a, b, autojunk=False).get_opcodes()
+class Alignments(dict):
+    """How two streams of tokens correspond, kept for the last pairs that a task compared."""
 
+    def __missing__(self, pair: tuple[tuple[str, ...], tuple[str, ...]]) -> list[tuple[str, int, int, int, int]]:
+        if len(self) >= MAX_ALIGNMENTS:
+            self.clear()
+        a, b = pair
+        self[pair] = [("equal", 0, len(a), 0, len(b))] if a == b else SequenceMatcher(None, a, b, autojunk=False).get_opcodes()
+        return self[pair]
 
-def main_text(page: str, wrapper: Wrapper) -> str:
+
+def main_text(page: str, wrapper: Wrapper, alignments: Alignments) -> str:
     """Paragraphs of a page's content, joined by an empty line.
 
-    That is what stands in the slots of its host's wrapper, but for menus, notices, adverts, forms, comments
-    and the like.
+    That is what stands in an article or main element and in the slots of the host's wrapper, but for menus,
+    notices, adverts, forms, comments and the like.
     """
     parts = parse(page)
-    own = wrapper.own_words(parts)
-    kept = [region != "boilerplate" and words != shortened(text) for words, (_, text, region, _) in zip(own, parts)]
+    own = wrapper.own_words(parts, alignments)
+    kept = [region == "content" or not region and words != shortened(text) for words, (_, text, region, _) in zip(own, parts)]
     blocks: dict[int, list[str]] = {}
     for keep, (_, text, _, block) in zip(kept, parts):
         if keep:
@@ -234,27 +246,31 @@ def main_text(page: str, wrapper: Wrapper) -> str:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, wrapper``: the wrapper of every host, from all of its pages (``host, html``)."""
+    """``host, wrapper``: the wrapper of every host, from all of its pages (``host, html``).
+
+    A host with several templates is best given as one host for each.
+    """
 
     def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, Wrapper] = {}
+        alignments = Alignments()
         for batch in batches:
             for host, text in zip(batch["host"].to_pylist(), batch["html"]):
                 new = Wrapper.of_page(parse(text.as_py()))
-                held[host] = held[host].merge(new) if host in held else new
+                held[host] = held[host].merge(new, alignments) if host in held else new
             if len(held) > MAX_HOSTS:
                 yield passed_on(held)
                 held = {}
         yield passed_on(held)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        host, held = None, None
+        host, held, alignments = None, None, Alignments()
         for batch in batches:
             done = {}
             for name, dumped in zip(batch["host"].to_pylist(), batch["wrapper"]):
                 new = Wrapper.load(dumped.as_py())
                 if name == host:
-                    held = held.merge(new)
+                    held = held.merge(new, alignments)
                 else:
                     if held:
                         done[host] = held
@@ -277,13 +293,17 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     checkpoint_dir(pages.sparkSession)
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
-    pages = pages.select("page_id", "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
+    # Pages of one template have the same kinds of containers, by the first class of each. Numbers tell pages apart.
+    classes = F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(CONTAINERS), F.lit(1))
+    template = F.hex(F.xxhash64(F.array_sort(F.array_distinct(F.transform(classes, lambda name: F.regexp_replace(name, "[0-9]+", ""))))))
+    pages = pages.select("page_id", "url", F.concat_ws(" ", host, template).alias("host"), F.coalesce("html", F.lit("")).alias("html"))
     wrappers = infer_wrappers(pages).checkpoint()
     size = wrappers.agg(F.sum(F.octet_length("wrapper") + F.octet_length("host"))).first()[0] or 0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        alignments, load = Alignments(), lru_cache(1000)(Wrapper.load)
         for batch in batches:
-            texts = [main_text(page.as_py(), Wrapper.load(w.as_py())) for page, w in zip(batch["html"], batch["wrapper"])]
+            texts = [main_text(page.as_py(), load(w.as_py()), alignments) for page, w in zip(batch["html"], batch["wrapper"])]
             yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": pa.array(texts, pa.string())})
 
     with_wrapper = pages.join(F.broadcast(wrappers) if size <= MAX_BROADCAST_BYTES else wrappers, "host")

@@ -22,7 +22,7 @@ def _tables(data_dir):
 
 def _cell_text(cell, epoch):
     v = cell["value"]
-    if cell["cell_type"] != "n" or v is None:
+    if cell["cell_type"] != "n" or rules.na(v) is None:
         return rules.na(v)
     if cell["date_styled"]:
         from decimal import ROUND_HALF_UP, Decimal

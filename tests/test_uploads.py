@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import io
-import re
 import os
+import random
+import re
 import tempfile
 import zipfile
+from collections import defaultdict
 from decimal import Decimal
 
 import pytest
@@ -17,7 +20,7 @@ from txnscope.operators.aggregate import merchant_aggregate, merchant_state_aggr
 from txnscope.operators.ordering import distinct_merchants
 from txnscope.plans.reports import merchant_detail, merchant_report, summary_table
 from txnscope.sources import ingest
-from txnscope.sources.csv_text import mark_lines, assemble_records
+from txnscope.sources.csv_text import assemble_records, mark_lines, text_records
 from txnscope.sources.files import content_path, read_upload_folder
 from txnscope.sources.xlsx import workbook_cells
 from txnscope.functions import success_band
@@ -299,3 +302,40 @@ def test_a_bad_file_costs_only_itself(spark):
     assert audit[3][0] == audit[4][0] == "rejected" and audit[5] == ("loaded", 2)
     merchants = {(r.file_id, r.merchant_id) for r in ingest.ingest(scan).collect()}
     assert {(1, "M0"), (5, "M1"), (6, "M1"), (7, '"' * 20_000)} <= merchants
+
+
+def test_quotes_are_special_only_where_a_field_starts_with_one(spark):
+    """Made-up lines in random order, against Python's csv reader, over files cut into chunks of few lines."""
+    rng = random.Random(3)
+    pieces = ['a,b', 'TV 40" shop,7', '"x","y', 'z",1', '"', 'a"b,"c""d"', '""', '"q"r"s,t', "", ',"', '"",x', '" ",""""', 'p,q"']
+    texts = [['TV 40" shop,7', "x,1", "y,2"]] + [[rng.choice(pieces) for _ in range(rng.randint(1, 12))] for _ in range(400)]
+    lines = [(i, n, line) for i, text in enumerate(texts) for n, line in enumerate(text, 1)]
+    df = spark.createDataFrame(lines, "file_id bigint, line_no int, text string")
+    got = defaultdict(list)
+    for r in text_records(df, chunk_lines=3).orderBy("file_id", "record_index").collect():
+        got[r.file_id].append((r.fields, r.open_quote))
+    for i, text in enumerate(texts):
+        want = [row for row in csv.reader(io.StringIO("\n".join(text), newline="")) if row]
+        try:
+            list(csv.reader(io.StringIO("\n".join(text), newline=""), strict=True))
+            still_open = False
+        except csv.Error as error:
+            still_open = "unexpected end of data" in str(error)
+        own = got[i]
+        if own and own[-1][1]:
+            assert [fields for fields, _ in own[:-1]] == want[:-1]
+        else:
+            assert [fields for fields, _ in own] == want and not still_open
+
+
+def test_a_stray_quote_never_gathers_the_rest_of_its_file(spark):
+    lines = [(1, 1, "a,b"), (1, 2, 'x,"stray'), *((1, n, f"{n},1") for n in range(3, 200))]
+    df = spark.createDataFrame(lines, "file_id bigint, line_no int, text string")
+    got = [(r.record_index, r.fields, r.open_quote) for r in text_records(df, chunk_lines=20).orderBy("record_index").collect()]
+    assert [(1, ["a", "b"], False)] == got[:1] and got[1][2] and len(got) == 2 and sum(map(len, got[1][1])) < 10
+
+
+def test_missing_value_tokens_in_number_cells_are_null(spark):
+    sheet = [("A1", 't="s"', "<v>0</v>"), ("B1", 't="s"', "<v>1</v>"), ("A2", "", "<v>nan</v>"), ("B2", "", "<v>5.0</v>")]
+    scan = scan_folder(spark, [(1, 1, "b.xlsx", _xlsx([sheet], ["Merchant ID", "Amount"]))])
+    assert [tuple(r.fields) for r in ingest.scanned_records(scan, csv=False).collect()] == [(None, "5")]

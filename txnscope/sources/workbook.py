@@ -3,8 +3,8 @@
 Input is one row per non-blank cell of a workbook (file_id, sheet_no, row_no,
 col_no, cell_type, date_styled, value). Only the first sheet holds transactions;
 its row 1 is the header. Cell text follows what a spreadsheet reader yields:
-text cells as given (missing-value tokens null), numbers as decimal text without
-a trailing '.0', and date-formatted numbers as 'yyyy-MM-dd HH:mm:ss' from their
+missing-value tokens in any cell as null, text cells as given, numbers as decimal text
+without a trailing '.0', and date-formatted numbers as 'yyyy-MM-dd HH:mm:ss' from their
 serial day count.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnscope.functions.text import na_to_null
+from txnscope.functions.text import is_missing, na_to_null
 from txnscope.operators.restrict import small_side
 
 c = F.col
@@ -33,11 +33,8 @@ def serial_to_text(serial: Column, epoch: Column) -> Column:
 
 def cell_text(cell_type: Column, date_styled: Column, value: Column, epoch: Column) -> Column:
     """The text a cell contributes to its record."""
-    number = F.regexp_replace(value, r"\.0$", "")
-    return (
-        F.when(cell_type == "n", F.when(date_styled, serial_to_text(value, epoch)).otherwise(number))
-        .otherwise(na_to_null(value))
-    )
+    number = F.when(date_styled, serial_to_text(value, epoch)).otherwise(F.regexp_replace(value, r"\.0$", ""))
+    return F.when(cell_type == "n", F.when(~is_missing(value), number)).otherwise(na_to_null(value))
 
 
 def first_sheet_rows(cells: DataFrame, files: DataFrame) -> DataFrame:

@@ -16,12 +16,15 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from txnscope import jobs
 from txnscope.operators.aggregate import merchant_aggregate, merchant_state_aggregate, overall_stats
 from txnscope.operators.ordering import distinct_merchants
+from txnscope.plans import publish
 from txnscope.plans.reports import merchant_detail, merchant_report, summary_table
 from txnscope.sources import ingest
 from txnscope.sources.csv_text import assemble_records, mark_lines, text_records
 from txnscope.sources.files import content_path, read_upload_folder
+from txnscope.sources.loads import read_loads
 from txnscope.sources.xlsx import workbook_cells
 from txnscope.functions import success_band
 
@@ -339,3 +342,37 @@ def test_missing_value_tokens_in_number_cells_are_null(spark):
     sheet = [("A1", 't="s"', "<v>0</v>"), ("B1", 't="s"', "<v>1</v>"), ("A2", "", "<v>nan</v>"), ("B2", "", "<v>5.0</v>")]
     scan = scan_folder(spark, [(1, 1, "b.xlsx", _xlsx([sheet], ["Merchant ID", "Amount"]))])
     assert [tuple(r.fields) for r in ingest.scanned_records(scan, csv=False).collect()] == [(None, "5")]
+
+
+def test_a_folder_of_mixed_files_becomes_reports(spark, tmp_path):
+    """The example files' figures, worked out by hand, from a folder with damaged files made up for this test."""
+    folder = tmp_path / "exports of january"
+    folder.mkdir()
+    for name, data in {"jan_a.csv": JAN_A.encode(), "jan_b.csv": JAN_B.encode(), "jan_c.xlsx": b"broken", "open.csv": b'a,b\n"x'}.items():
+        (folder / name).write_bytes(data)
+    out = str(tmp_path / "out")
+    as_of = dt.datetime(2024, 2, 1, 9, 30)
+    want = [
+        (1, "20240201_093000", 1, "M1", "M1", "05-Jan-2024 to 07-Jan-2024", "4", "3", "75.0%", "Rs 850", "Rs 850", "Remitted"),
+        (1, "20240201_093000", 2, "M2", "M2", "01-Jan-2024 to 02-Jan-2024", "2", "1", "50.0%", "Rs 1,234", "Rs 1,000", "Remitted"),
+        (1, "20240201_093000", 3, "M4", "M4", "29-Feb-2024", "1", "0", "0.0%", "Rs 40", "Rs 0", "Aml review"),
+        (1, "20240201_093000", 4, "MERCHANT-LONG-NAME-0003", "MERCHANT-LONG-NAME", "N/A", "2", "0", "0.0%", "Rs -20", "Rs 0", "Pending review"),
+    ]
+    for _ in range(2):  # publishing again replaces the report
+        report = jobs.folder_report(spark, str(folder), as_of, out)
+        assert [tuple(r) for r in report.orderBy("sort_pos").collect()] == want
+    summary, _ = publish.read_batch_reports(spark, f"{out}/reports")
+    assert [r.value for r in summary.orderBy("line").collect()] == ["5", "10", "40.00%", "Rs 2,180", "Rs 1,850"]
+    audit = read_loads(spark, f"{out}/ingested", "audit", jobs.AUDIT_SCHEMA, "batch_id")
+    assert {r.file_name: (r.status, r.rows) for r in audit.collect()} == {
+        "jan_a.csv": ("loaded", 6), "jan_b.csv": ("loaded", 4), "jan_c.xlsx": ("rejected", 0), "open.csv": ("rejected", 0)
+    }
+
+
+def test_headers_that_nearly_name_a_column(spark):
+    scan = scan_folder(spark, [
+        (1, 1, "a.csv", b"MerchantID,merchant_id,State,Amount,Remit Timestamp,Issue Timestamp,Issue_Timestamp\nM1,,Stuck,1,x\nM2,M3,,2,NA,,z\n"),
+        (2, 2, "b.csv", b"Merchant ID,State,Amount\nM1,Stuck,1\n"),
+    ])
+    got = {(r.file_id, r.position, r.canonical, r.lost_values, r.batch_failed) for r in ingest.lost_columns(scan).collect()}
+    assert got == {(1, 1, "Merchant ID", 2, True), (1, 2, "Merchant ID", 1, True), (1, 5, "Remit. Timestamp", 1, True)}

@@ -11,7 +11,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscope.operators import aggregate, clean, lookup, ordering, quality
+from txnscope.operators import aggregate, clean, followup, lookup, ordering, quality
+from txnscope.operators.restrict import small_side
 from txnscope.plans import reports, requests
 from txnscope.sources.tables import read_table
 
@@ -552,3 +553,136 @@ def register_views(spark: SparkSession, data_dir: str, prefix: str = "") -> list
 def merchant_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per merchant and issue month: transactions, successes, success rate and amount."""
     return aggregate.merchant_monthly_stats(cleaned(spark, data_dir))
+
+
+# All uploads together
+
+
+def combined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned rows of every upload, raw files and stored records alike."""
+    from txnscope.plans.combined import combine
+    from txnscope.sources import ingest
+
+    files, batches = read_table(spark, data_dir, "upload_files"), read_table(spark, data_dir, "upload_batches")
+    return combine(cleaned(spark, data_dir), ingest.ingest(scan(spark, data_dir)), files, batches)
+
+
+def all_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one cleaned table of all uploads and return it as read back; each batch written replaces its rows."""
+    from txnscope.plans.combined import COMBINED_COLUMNS, COMBINED_SCHEMA
+    from txnscope.session import scratch_path
+    from txnscope.sources.loads import read_loads, write_load
+
+    out_dir = out_dir or scratch_path(spark, "all-transactions")
+    write_load({"transactions": combined(spark, data_dir)}, out_dir, "batch_id")
+    return read_loads(spark, out_dir, "transactions", COMBINED_SCHEMA, "batch_id").select(*COMBINED_COLUMNS)
+
+
+def transactions_report(
+    spark: SparkSession,
+    data_dir: str,
+    merchant: str | None = None,
+    batch: int | None = None,
+    as_of: datetime | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Publish a report over all uploads, or over one merchant or batch, and return its merchant table read back."""
+    from txnscope.plans import publish
+    from txnscope.plans.combined import in_upload_order
+    from txnscope.session import scratch_path
+
+    tx = combined(spark, data_dir)
+    if merchant is not None:
+        tx = clean.filter_merchant(tx, merchant)
+    if batch is not None:
+        tx = tx.where(c("batch_id") == batch)
+    out_dir = out_dir or scratch_path(spark, "reports")
+    rid = publish.write_report(in_upload_order(tx), out_dir, as_of or as_of_default())
+    return publish.read_report(spark, out_dir, rid)[1]
+
+
+def folder_report(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime | None = None,
+    out_dir: str | None = None,
+    manifest: DataFrame | None = None,
+) -> DataFrame:
+    """Turn a folder of exported files into finished reports, one for each upload, and return their merchant tables.
+
+    ``data_dir`` holds text files and workbooks. ``manifest`` tells which files make up an upload, and in which
+    order (see ``txnscope.sources.files``); without one, all files are one upload. Files that can't be read are
+    skipped. Their status is published with the cleaned rows, beside the summary and merchant tables, under
+    ``out_dir``. Publishing an upload for the same time again replaces its report.
+    """
+    from txnscope.plans import publish
+    from txnscope.plans.combined import in_file_order
+    from txnscope.session import scratch_path
+    from txnscope.sources import files, ingest
+    from txnscope.sources.loads import read_loads, write_load
+
+    out_dir = out_dir or scratch_path(spark, "upload-reports")
+    manifest = files.list_folder(spark, data_dir) if manifest is None else manifest
+    folder = files.read_upload_folder(spark, data_dir, manifest)
+    found = ingest.scan_uploads(folder.files, folder.lines, folder.cells)
+    uploads = manifest.select("batch_id").distinct()
+    write_load({"rows": ingest.ingest(found), "audit": found.audit}, f"{out_dir}/ingested", uploads)
+    rows = read_loads(spark, f"{out_dir}/ingested", "rows", INGESTED_SCHEMA, "batch_id")
+    wanted = rows.join(F.broadcast(uploads), "batch_id", "left_semi")
+    publish.publish_upload_reports(in_file_order(wanted, manifest), uploads, f"{out_dir}/reports", as_of or as_of_default())
+    return publish.read_batch_reports(spark, f"{out_dir}/reports")[1]
+
+
+# What to follow up
+
+
+def remittance_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant: how long successful transactions take from issue to remittance."""
+    return followup.remittance_delay(combined(spark, data_dir))
+
+
+def success_band_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants that moved to another success band from one upload to their next."""
+    return followup.success_band_changes(combined(spark, data_dir))
+
+
+def merchant_outages(spark: SparkSession, data_dir: str, min_times: int = followup.MIN_OUTAGE_TIMES) -> DataFrame:
+    """Periods in which a merchant's transactions kept coming but none succeeded."""
+    return followup.merchant_outages(combined(spark, data_dir), min_times)
+
+
+def retried_payments(spark: SparkSession, data_dir: str, window_days: int = followup.RETRY_DAYS) -> DataFrame:
+    """Per merchant: failures that payers soon repeated with success, and the success rate without them."""
+    return followup.retried_payments(combined(spark, data_dir), window_days)
+
+
+def split_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants whose figures are split over several spellings of one ID."""
+    return followup.split_merchants(combined(spark, data_dir))
+
+
+def lost_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded files that lost a column because its header is slightly misspelled."""
+    from txnscope.sources import ingest
+
+    return ingest.lost_columns(scan(spark, data_dir))
+
+
+def report_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the reports again that rows landing after the request have changed; return the changed merchant lines.
+
+    A row without a merchant changes its report's summary, so it counts for publishing, too.
+    """
+    from txnscope.functions import run_id
+    from txnscope.plans import publish
+    from txnscope.session import checkpoint_dir, scratch_path
+
+    checkpoint_dir(spark)
+    batches = read_table(spark, data_dir, "upload_batches").where(c("report_requested_at").isNotNull())
+    requested = batches.select("batch_id", run_id(c("report_requested_at")).alias("run_id"), c("report_requested_at").alias("requested_at"))
+    raw = raw_records(spark, data_dir)
+    rows = raw.select("loaded_at", *clean.cleaned_records(raw))
+    changed = followup.corrected_figures(rows, small_side(requested)).checkpoint()
+    again = batches.join(changed.select("batch_id").distinct(), "batch_id", "left_semi")
+    publish.publish_batch_reports(cleaned(spark, data_dir), again, out_dir or scratch_path(spark, "batch-reports"))
+    return changed.where(c("merchant_id").isNotNull())

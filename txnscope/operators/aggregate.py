@@ -71,6 +71,20 @@ def merchant_aggregate(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def states_combined(msa: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``merchant_aggregate`` rows from ``merchant_state_aggregate`` rows, without another scan."""
+    ok = _ok()
+    return msa.groupBy(*by, "merchant_id").agg(
+        F.sum("n").alias("n"),
+        F.coalesce(F.sum(F.when(ok, c("n"))), F.lit(0)).cast("bigint").alias("s"),
+        F.sum("amount").cast(AMOUNT_SUM_TYPE).alias("amount"),
+        F.sum(F.when(ok, c("amount"))).cast(AMOUNT_SUM_TYPE).alias("success_amount"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.min("first_seq").alias("first_seq"),
+    )
+
+
 def merchant_rollup(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per-merchant totals (as ``merchant_totals``, without top_state) straight from the rows."""
     return (

@@ -56,13 +56,13 @@ def cleaned_fields(
 
 def clean_records(records: DataFrame) -> DataFrame:
     """Clean split transaction records (raw text fields) into the typed transaction table."""
-    c = F.col
-    return records.select(
-        c("seq"),
-        c("batch_id"),
-        c("file_name"),
-        *cleaned_fields(c("account"), c("merchant_id"), c("amount"), c("remit_ts"), c("issue_ts"), c("state")),
-    )
+    return records.select(*cleaned_records(records))
+
+
+def cleaned_records(records: DataFrame) -> list[Column]:
+    """The columns of the cleaned table, from split transaction records."""
+    keys, fields = ("seq", "batch_id", "file_name"), ("account", "merchant_id", "amount", "remit_ts", "issue_ts", "state")
+    return [*(records[name] for name in keys), *cleaned_fields(*(records[name] for name in fields))]
 
 
 def filter_merchant(tx: DataFrame, merchant_id: str) -> DataFrame:

@@ -7,15 +7,18 @@ run or loading a batch again replaces it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscope.functions import run_caption, run_id
+from txnscope.operators.aggregate import merchant_state_aggregate, states_combined
 from txnscope.operators.clean import CLEANED_COLUMNS, CLEANED_SCHEMA
 from txnscope.operators.restrict import restrict_to
-from txnscope.plans.reports import REPORT_COLUMNS, merchant_report, summary_table
+from txnscope.plans.reports import REPORT_COLUMNS, merchant_lines, summary_lines
+from txnscope.session import checkpoint_dir
 from txnscope.sources.loads import read_loads, write_load
 
 c = F.col
@@ -40,14 +43,21 @@ def write_report(tx: DataFrame, out_dir: str, as_of: datetime, fmt: str = "parqu
     # Built from text so that no time zone (Python's or the session's) shifts the wall-clock time.
     stamp = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
     rid = as_of.strftime("%Y%m%d_%H%M%S")
-    summary = summary_table(tx).select(
+    msa = _aggregated(tx)
+    summary = summary_lines(states_combined(msa)).select(
         "line", "metric", "value", run_caption(stamp).alias("caption"), F.lit(rid).alias("run_id")
     )
-    merchants = merchant_report(tx).withColumn("run_id", F.lit(rid))
+    merchants = merchant_lines(msa).withColumn("run_id", F.lit(rid))
     write_load({SUMMARY_TABLE: summary, MERCHANT_TABLE: merchants}, out_dir.rstrip("/"), [rid], fmt)
     return rid
 
 
+def _aggregated(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The merchant and state aggregate that all tables of a report derive from, stored so that ``tx`` is read once."""
+    checkpoint_dir(tx.sparkSession)
+    return merchant_state_aggregate(tx, by).checkpoint()
+
+
 def read_report(spark: SparkSession, out_dir: str, rid: str, fmt: str = "parquet") -> tuple[DataFrame, DataFrame]:
     """The published (summary, merchant) tables of one run, as read back."""
     out_dir = out_dir.rstrip("/")
@@ -96,8 +106,9 @@ def publish_upload_reports(tx: DataFrame, uploads: DataFrame, out_dir: str, as_o
 def _publish_reports(tx: DataFrame, requested: DataFrame, out_dir: str) -> None:
     """Publish the reports of the requested batches (``batch_id, run_id, caption``) in one load."""
     requested = requested.withColumn("report", F.concat_ws("/", "run_id", "batch_id"))
-    summary = summary_table(tx, ["batch_id"]).join(requested, "batch_id")
-    merchants = merchant_report(tx, ["batch_id"]).join(requested.drop("caption"), "batch_id")
+    msa = _aggregated(tx, ["batch_id"])
+    summary = summary_lines(states_combined(msa, ["batch_id"]), ["batch_id"]).join(requested, "batch_id")
+    merchants = merchant_lines(msa, ["batch_id"]).join(requested.drop("caption"), "batch_id")
     write_load({SUMMARY_TABLE: summary, MERCHANT_TABLE: merchants}, out_dir.rstrip("/"), requested.select("report"))
 
 
@@ -118,8 +129,7 @@ def load_batches(cleaned: DataFrame, table_dir: str) -> None:
     Batches not present in ``cleaned`` are left untouched; rows repeated inside a
     batch's source stay repeated. Rows are written by the tasks that clean them.
     """
-    rows = cleaned.select(*CLEANED_COLUMNS)
-    write_load({CLEANED_TABLE: rows}, table_dir, cleaned.select("batch_id"))
+    write_load({CLEANED_TABLE: cleaned.select(*CLEANED_COLUMNS)}, table_dir, "batch_id")
 
 
 def read_cleaned_table(spark: SparkSession, table_dir: str) -> DataFrame:

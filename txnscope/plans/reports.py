@@ -43,7 +43,12 @@ REPORT_COLUMNS = (
 
 def summary_table(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The report's five summary lines (line, metric, value) from the overall figures of each scope."""
-    o = overall_figures(merchant_aggregate(tx, by), by)
+    return summary_lines(merchant_aggregate(tx, by), by)
+
+
+def summary_lines(merchants: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The summary lines of each scope from its ``merchant_aggregate`` rows."""
+    o = overall_figures(merchants, by)
     lines = [
         ("Total Merchants", c("total_merchants").cast("string")),
         ("Total Transactions", F.format_number(c("rows"), 0)),
@@ -60,7 +65,12 @@ def summary_table(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def merchant_report(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The report's merchant table: one text row per merchant in report order (sort_pos)."""
-    figs = merchant_figures(merchant_totals(merchant_state_aggregate(tx, by), by)).select(
+    return merchant_lines(merchant_state_aggregate(tx, by), by)
+
+
+def merchant_lines(msa: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The merchant table of each scope from its ``merchant_state_aggregate`` rows."""
+    figs = merchant_figures(merchant_totals(msa, by)).select(
         *by,
         "merchant_id",
         c("short_id").alias("merchant_label"),

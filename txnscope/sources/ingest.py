@@ -20,6 +20,7 @@ All steps are joins and aggregations keyed by file or record; per-file tables
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -291,3 +292,39 @@ def batch_ingest_summary(scan: Scan) -> DataFrame:
         F.count_if(c("status") == REJECTED).alias("files_rejected"),
         F.coalesce(F.sum(F.when(c("status") == LOADED, c("rows"))), F.lit(0)).cast("bigint").alias("rows"),
     )
+
+
+def lost_columns(scan: Scan) -> DataFrame:
+    """Headers that nearly name a canonical column which their file doesn't supply, with the values lost.
+
+    They equal its name once all but letters and digits are removed, ignoring case. Several such headers of
+    one column give a row each.
+    """
+    plain = lambda name: F.lower(F.regexp_replace(name, r"[^\p{L}\p{N}]", ""))
+    names = F.create_map(*[F.lit(x) for name in CANONICAL_COLUMNS for x in (re.sub("[^a-z]", "", name.lower()), name)])
+    loaded = _loaded(scan).select("file_id", "batch_id", "file_name", "width", "present", "batch_missing", c("is_csv").alias("_kind"))
+    near = (
+        scan.headers.where(c("canonical").isNull())
+        .withColumn("canonical", F.try_element_at(names, plain(c("raw_header"))))
+        .where(c("canonical").isNotNull())
+        .join(small_side(loaded), "file_id")
+        .where((c("from_csv") == c("_kind")) & ~F.array_contains("present", c("canonical")))
+    )
+    wanted = small_side(near.select("file_id", "position", "width", "_kind"))
+    value = F.try_element_at(pad_fields(c("fields"), c("width"), c("is_csv")), c("position"))
+    lost = (
+        scan.records.join(wanted, "file_id")
+        .where((c("is_csv") == c("_kind")) & value.isNotNull())
+        .groupBy("file_id", "position")
+        .agg(F.count(F.lit(1)).alias("lost_values"))
+    )
+    return near.join(lost, ["file_id", "position"], "left").select(
+        "file_id",
+        "position",
+        "batch_id",
+        "file_name",
+        "raw_header",
+        "canonical",
+        F.coalesce("lost_values", F.lit(0)).cast("bigint").alias("lost_values"),
+        (F.size("batch_missing") > 0).alias("batch_failed"),
+    )

@@ -32,14 +32,19 @@ FORMATS = {
 }
 
 
-def write_load(tables: dict[str, DataFrame], folder: str, batches: Sequence | DataFrame, fmt: str = "parquet") -> None:
+def write_load(tables: dict[str, DataFrame], folder: str, batches: Sequence | DataFrame | str, fmt: str = "parquet") -> None:
     """Write tables, by name, as the new content of ``batches``, and publish them together.
 
-    ``batches`` lists the batches of the load, or is a DataFrame with them as its only column.
+    ``batches`` lists the batches of the load, or is a DataFrame with them as its only column, or names
+    a column of the first table: then the load holds the batches of the rows written.
     """
     load = write_rows(tables, folder, fmt)
-    spark = next(iter(tables.values())).sparkSession
-    if not isinstance(batches, DataFrame):
+    name, first = next(iter(tables.items()))
+    spark = first.sparkSession
+    if isinstance(batches, str):
+        written = spark.read.schema(first.schema).format(fmt).options(**FORMATS[fmt]).load(f"{folder}/{name}/load={load}")
+        batches = written.select(batches)
+    elif not isinstance(batches, DataFrame):
         batches = spark.createDataFrame([(str(batch),) for batch in batches], "batch string")
     publish_load(batches, folder, load)
 

@@ -2,7 +2,8 @@
 
 Card numbers, phone numbers, IP addresses and dates are found by pattern and validated. Each
 is then permuted within its format by a keyed Feistel network: the same value gets the same
-pseudonym in every document, two values never share one, and a card number stays valid.
+pseudonym in every document, two values never share one (but for dates written in different
+orders), and a card number stays valid.
 E-mail addresses keep their domain and get a keyed name. Everything runs inside Spark's own
 functions, within each row.
 """
@@ -17,13 +18,17 @@ from txnscope.sources.tables import read_table
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"(?<![0-9A-Za-z.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9A-Za-z]|\.[0-9])"
 # North American numbers, + and 8 to 15 digits in any groups, and national numbers as they are written in
-# French (pairs), German and British (an area code with 0) and Spanish (nine digits).
+# French (pairs), German and British (an area code with 0) and Spanish (nine digits). Digits that may as well be
+# an amount, a population or an order number count only after a word for telephoning.
+CALL = r"(?i:tel|t\x{E9}l|fon|phone|call|fax|mobile?|m\x{F3}vil|m\x{F3}bil|handy|cell|whatsapp|ruf|appel|llam|joign)"
 PHONE = (
     r"(?<![0-9A-Za-z+])(?:(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
     r"|\+[0-9](?:[ .()/-]{0,3}[0-9]){7,14}"
-    r"|0[1-9](?:(?: [0-9]{2}){4}|(?:\.[0-9]{2}){4}|(?:-[0-9]{2}){4}|[0-9]{8})"
-    r"|(?:\(0[1-9][0-9]{1,4}\) ?|0[1-9][0-9]{1,4}(?: ?/ ?|[ -]))(?:[0-9]{5,8}|[0-9]{3,4}[ -][0-9]{3,4}|[0-9]{2,3}(?: [0-9]{2}){2,3})"
-    r"|[6-9][0-9]{2}(?:(?: [0-9]{3}){2}|(?: [0-9]{2}){3})|9[0-9] [0-9]{3} [0-9]{2} [0-9]{2})"
+    r"|0[1-9](?:(?: [0-9]{2}){4}|(?:\.[0-9]{2}){4}|(?:-[0-9]{2}){4})"
+    r"|(?:\(0[1-9][0-9]{1,4}\) ?|0[1-9][0-9]{1,4} ?/ ?)(?:[0-9]{5,8}|[0-9]{3,4}[ -][0-9]{3,4}|[0-9]{2,3}(?: [0-9]{2}){2,3})"
+    r"|0[1-9][0-9]{1,4} (?:[0-9]{3,4} [0-9]{3,4}|[0-9]{2,3}(?: [0-9]{2}){2,3})"
+    r"|[6-9][0-9]{2}(?: [0-9]{2}){3}|9[0-9] [0-9]{3} [0-9]{2} [0-9]{2}"
+    rf"|(?=[0-9])(?<={CALL}[^0-9\n]{{0,20}})(?:0[1-9][0-9]{{8,9}}|0[1-9][0-9]{{1,4}}[ -][0-9]{{5,8}}|[6-9][0-9]{{2}}(?:(?: [0-9]{{3}}){{2}}|[0-9]{{6}})))"
     r"(?![0-9A-Za-z])"
 )
 COUNTRY = "^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"

@@ -22,9 +22,11 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}+"
 ALLOWED = (
     r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
     r"|example|sample|placeholder|changeme|your[_-]|x{6}|0123456789|abcdefgh"
-    r"|^[0-9]+$|^[a-z]+$|^[a-z]+([-_/][a-z]+)+$"
+    r"|^[0-9]+$|^[a-z]+$|^[a-z]++(?:[-_/][a-z]++)++$"
 )
 WINDOW = 20
+# A long candidate is taken in pieces that start at so many characters from each other and hold all windows that start there.
+STEP = 44
 # Least entropy in bits of a window, for each class of characters a candidate draws on. A window
 # of 20 characters can have 4.32 at most.
 MIN_BITS = {"hex": 3.0, "alphanumeric": 3.7, "base64": 3.9}
@@ -97,7 +99,9 @@ def looks_random(value: Column) -> Column:
         .otherwise(MIN_BITS["base64"])
     )
     mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]")
-    return mixed & ~value.rlike(ALLOWED) & (window_bits(value) >= least)
+    pieces = F.regexp_extract_all(value, F.lit(f"(?=(.{{1,{STEP + WINDOW - 1}}})).{{1,{STEP}}}"), F.lit(1))
+    random = F.exists(pieces, lambda piece: (F.length(piece) >= WINDOW) & (window_bits(piece) >= least))
+    return mixed & ~value.rlike(ALLOWED) & random
 
 
 def scan_secrets(documents: DataFrame) -> DataFrame:

@@ -22,6 +22,8 @@ from txnscope.sources.tables import read_table
 CHARS_PER_EDIT = 16
 # Items are searched for in blocks of so many characters, which bounds what each task holds.
 BLOCK_CHARS = 4_000_000
+# Shorter items occur in ordinary texts, too, so finding one tells nothing. They are left out.
+MIN_CHARS = 12
 SPACE = re.compile(r"\s")
 Found = tuple[int, int, int, int]  # number of the item, start, end, edits
 
@@ -64,6 +66,8 @@ class PassageFinder:
         self.edits = [max(0, len(item) // chars_per_edit - 1) for item in self.items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for number, (item, edits) in enumerate(zip(self.items, self.edits)):
+            if len(item) < MIN_CHARS:
+                continue
             cuts = [round(i * len(item) / (edits + 1)) for i in range(edits + 2)]
             for a, b in zip(cuts, cuts[1:]):
                 if a < b:
@@ -102,7 +106,10 @@ class PassageFinder:
     def _verify(self, number: int, text: str, start: int) -> Found | None:
         item, edits = self.items[number], self.edits[number]
         if start >= 0 and text.startswith(item, start):
-            return number, start, start + len(item), 0
+            end = start + len(item)
+            part_of_word = text[start - 1 : start + 1].isalnum() and start > 0 or text[end - 1 : end + 1].isalnum() and end < len(text)
+            # With edits, letters around it may belong to a changed word.
+            return (number, start, end, 0) if edits or not part_of_word else None
         low = max(0, start - edits)
         near = text[low : start + len(item) + edits]
         match = closest_end(item, near, edits)
@@ -128,7 +135,8 @@ def _blocks(items: DataFrame, most: int = BLOCK_CHARS) -> Iterator[list[tuple[in
 def find_leaks(documents: DataFrame, items: DataFrame, chars_per_edit: int = CHARS_PER_EDIT) -> DataFrame:
     """``doc_id, item_id, start, end, edits`` for every passage of an item in a document.
 
-    Positions are code points. Documents and items without text match nothing; repeated rows
+    Positions are code points. Documents without text and items of fewer than ``MIN_CHARS`` characters match
+    nothing; items too short for an edit match whole words only. An empty table gives no rows; repeated rows
     give repeated results. The items are the queries of this search: they are taken in
     blocks, and each block is searched for in one pass over the documents.
     """

@@ -33,12 +33,16 @@ def sketch(text: Column, keep_one_in: int = KEEP_ONE_IN, width: int = SHINGLE_WO
         return F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(width)]))
 
     def kept(hashes: Column) -> Column:
-        limit = -(2**63) + 2**64 // keep_one_in
-        return F.array_sort(F.array_distinct(F.concat(F.array(F.array_min(hashes)), F.filter(hashes, lambda h: h < limit))))
+        return F.array_sort(F.array_distinct(F.concat(F.array(F.array_min(hashes)), below_limit(hashes, keep_one_in))))
 
     return _let(_let(words, hashes), kept)
 
 
+def below_limit(hashes: Column, keep_one_in: int = KEEP_ONE_IN) -> Column:
+    """The hashes of the kept share."""
+    return F.filter(hashes, lambda h: h < -(2**63) + 2**64 // keep_one_in)
+
+
 def _let(value: Column, use) -> Column:
     """``use(value)`` with ``value`` worked out once."""
     return F.transform(F.array(value), use)[0]
@@ -50,14 +54,19 @@ def resemblance(a: Column, b: Column) -> Column:
     return shared / (F.size(a) + F.size(b) - shared)
 
 
-def containment(a: Column, b: Column) -> Column:
-    """Estimated share of the first text's shingles that the second has, from 0 to 1."""
-    return F.size(F.array_intersect(a, b)) / F.size(a)
+def containment(a: Column, b: Column, keep_one_in: int = KEEP_ONE_IN) -> Column:
+    """Estimated share of the first text's shingles that the second has, from 0 to 1; null if too short to tell.
+
+    Only hashes of the kept share are compared: a text's smallest hash needn't be in the other's sketch.
+    """
+    own = below_limit(a, keep_one_in)
+    return F.try_divide(F.size(F.array_intersect(own, b)), F.size(own))
 
 
-def merge(a: Column, b: Column) -> Column:
+def merge(a: Column, b: Column, keep_one_in: int = KEEP_ONE_IN) -> Column:
     """The sketch of two texts' shingles together."""
-    return F.array_sort(F.array_union(a, b))
+    both = F.array_union(a, b)
+    return F.array_sort(F.array_distinct(F.concat(F.array(F.array_min(both)), below_limit(both, keep_one_in))))
 
 
 def written(hashes: Column) -> Column:

@@ -34,14 +34,15 @@ NOT_LETTERS = r"[^\p{L}]+"
 END = "$"  # ends whole words; terms without it are beginnings of words
 # Characters on either side of a term that decide whether it is quoted, and words of speech.
 CONTEXT = 60
-QUOTES = "\"“”„«»‘’"
+QUOTES = (("“", "”"), ("„", "“"), ("«", "»"), ("‘", "’"))  # and straight ones, which open and close alike
+APOSTROPHE = re.compile(r"(?<=\w)['’](?=\w)")
 SPEECH = re.compile(r"\b(?:said|says|called|quote[ds]?|the word|term|sagte|nannte|dit|appel\w+|dijo|llam\w+)\b", re.I)
 
 
 def allowed_edits(term: str) -> int:
     """Edits within which a word counts as a misspelling of a term."""
     letters = len(term.removesuffix(END))
-    return 0 if letters < 5 or not term.endswith(END) else 1 if letters < 9 else 2
+    return 0 if letters < 5 or letters < 7 and not term.endswith(END) else 1 if letters < 9 else 2
 
 
 class Lexicon:
@@ -130,14 +131,21 @@ def in_context(text: str, found: dict[str, float]) -> tuple[float, float]:
         sure = found.get(match[0].lower())
         if sure:
             before, after = text[max(0, match.start() - CONTEXT) : match.start()], text[match.end() : match.end() + CONTEXT]
-            opened = sum(before.count(mark) for mark in QUOTES) % 2 == 1 and any(mark in after for mark in QUOTES)
-            if opened or SPEECH.search(before):
+            if between_quotes(before, after) or SPEECH.search(before):
                 quoted += sure
             else:
                 abuse += sure
     return abuse, quoted
 
 
+def between_quotes(before: str, after: str) -> bool:
+    """Whether a quotation that opens in the text before a term closes in the text after it."""
+    before, after = APOSTROPHE.sub("", before), APOSTROPHE.sub("", after)
+    if before.count('"') % 2 and '"' in after:
+        return True
+    return any(before.rfind(opening) > before.rfind(closing) and closing in after for opening, closing in QUOTES)
+
+
 def choose_terms(counts: dict[str, tuple[int, int]]) -> list[str]:
     """Of beginnings of words with their numbers of toxic and other documents: the most telling ones.
 

@@ -16,6 +16,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tests.xls_file import xls_bytes
 from txnscope import jobs
 from txnscope.operators.aggregate import merchant_aggregate, merchant_state_aggregate, overall_stats
 from txnscope.operators.ordering import distinct_merchants
@@ -376,3 +377,29 @@ def test_headers_that_nearly_name_a_column(spark):
     ])
     got = {(r.file_id, r.position, r.canonical, r.lost_values, r.batch_failed) for r in ingest.lost_columns(scan).collect()}
     assert got == {(1, 1, "Merchant ID", 2, True), (1, 2, "Merchant ID", 1, True), (1, 5, "Remit. Timestamp", 1, True)}
+
+
+def test_binary_workbooks_give_the_same_rows_as_xlsx(spark):
+    """One made-up sheet in both formats, beside a text file and damaged workbooks; texts run over several records."""
+    long = "ü" * 20_000
+    header = ["Merchant ID", "State", "Amount", "Issue Timestamp", "Account"]
+    rows = [["M1", "REMITTED", 12.5, 45296.5, long], [1001.0, "nan", 7.0, None, "日本 𝄞"], ["M3", "Stuck", -3e20, 45296.41666, "x" * 9000]]
+    cells = [(1, i, name, False) for i, name in enumerate(header, 1)]
+    cells += [(r, i, v, i == 4) for r, row in enumerate(rows, 2) for i, v in enumerate(row, 1) if v is not None]
+    old = xls_bytes([cells, [(1, 1, "second sheet", False)]])
+    texts = [v for _, _, v, _ in cells if isinstance(v, str)]
+    number = lambda v: str(int(v)) if v.is_integer() else repr(v)
+    new = _xlsx([[
+        (f"{'ABCDE'[i - 1]}{r}", 't="s"' if isinstance(v, str) else 's="1"' if date else "", f"<v>{texts.index(v) if isinstance(v, str) else number(v)}</v>")
+        for r, i, v, date in cells
+    ]], texts)
+    scan = scan_folder(spark, [
+        (1, 1, "a.xls", old), (2, 1, "b.xlsx", new), (3, 1, "cut.xls", old[:9000]), (4, 1, "c.csv", b"Merchant ID,State,Amount\nM,Stuck,1\n"),
+        (5, 1, "odd.xls", old[:512] + b"\0" * 5000), (6, 1, "1904.xls", xls_bytes([[(1, 1, "Issue Timestamp", False), (2, 1, 0.0, True)]], True)),
+    ])
+    assert {r.file_id: r.status == "loaded" for r in scan.audit.collect()} == {1: True, 2: True, 3: False, 4: True, 5: False, 6: True}
+    got = defaultdict(list)
+    for r in ingest.ingest(scan).orderBy("record_no").collect():
+        got[r.file_id].append(tuple(r)[2:])
+    assert got[1] == got[2] and [r[1] for r in got[1]] == [long, "日本 𝄞", "x" * 9000]
+    assert [r[5] for r in got[1]] == ["2024-01-05 12:00:00", None, "2024-01-05 09:59:59"] and got[6][0][5] == "1904-01-01 00:00:00"

@@ -633,6 +633,14 @@ def folder_report(
     return publish.read_batch_reports(spark, f"{out_dir}/reports")[1]
 
 
+def folder_rows(spark: SparkSession, data_dir: str, manifest: DataFrame | None = None) -> DataFrame:
+    """Cleaned rows of every readable file of a folder (see ``folder_report``), each file standing alone."""
+    from txnscope.sources import files, ingest
+
+    folder = files.read_upload_folder(spark, data_dir, files.list_folder(spark, data_dir) if manifest is None else manifest)
+    return ingest.ingest(ingest.scan_uploads(folder.files, folder.lines, folder.cells), failed_batches=True)
+
+
 # What to follow up
 
 

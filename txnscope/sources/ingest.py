@@ -272,9 +272,12 @@ def batch_columns(scan: Scan) -> DataFrame:
     )
 
 
-def ingest(scan: Scan) -> DataFrame:
-    """The cleaned transaction rows of every loaded file of every batch that does not fail."""
-    ok = _loaded(scan).where(F.size("batch_missing") == 0)
+def ingest(scan: Scan, failed_batches: bool = False) -> DataFrame:
+    """The cleaned transaction rows of every loaded file of every batch that does not fail.
+
+    With ``failed_batches``, each file stands alone: columns that it lacks are empty, and none is left out.
+    """
+    ok = _loaded(scan) if failed_batches else _loaded(scan).where(F.size("batch_missing") == 0)
     raw = _aligned(scan, ok)
     return raw.select(
         "batch_id",

@@ -1,4 +1,4 @@
-"""Decoding of .xlsx workbooks into cells, for use inside Spark tasks.
+"""Decoding of workbooks into cells, for use inside Spark tasks: .xlsx here, binary .xls by ``xls``.
 
 Spark has no Excel source, so workbooks (read whole with the binaryFile source)
 are decoded by ``decode_workbooks`` inside ``mapInPandas``: each task decodes its
@@ -17,6 +17,8 @@ from collections.abc import Iterator
 
 import pandas as pd
 
+from txnscope.sources import xls
+
 CELL_SCHEMA = (
     "file_id bigint, sheet_no int, row_no int, col_no int, cell_type string, date_styled boolean, "
     "value string, workbook_epoch int"
@@ -153,7 +155,11 @@ def decode_workbooks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for file_id, content in zip(pdf["file_id"], pdf["content"]):
             try:
-                cells, epoch = iter_workbook_cells(bytes(content))
+                content = bytes(content)
+                if content.startswith(xls.SIGNATURE):
+                    cells, epoch = xls.iter_workbook_cells(content, _is_date_format, _BUILTIN_DATE_FORMATS)
+                else:
+                    cells, epoch = iter_workbook_cells(content)
                 decoded = []
                 for r, col, t, d, v in cells:
                     decoded.append((file_id, 1, r, col, t, d, v, epoch))

@@ -35,3 +35,8 @@ def test_single_merchant_view_filters_at_the_scan(spark, data_root):
     plan = physical(jobs.filter_merchant(spark, str(data_root / "sf0.01"), "99000001"))
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
     assert "merchant_id" in scan and "99000001" in scan
+
+
+def test_state_counts_and_totals_come_from_one_scan(spark, data_root):
+    plan = physical(jobs.state_counts_with_total(spark, str(data_root / "sf0.01")))
+    assert plan.count("FileScan parquet") == 1

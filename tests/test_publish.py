@@ -152,3 +152,13 @@ def test_report_as_csv_reads_back_equal(spark, data_root):
     summary, merchants = publish.read_report(spark, out, rid, fmt="csv")
     assert rows(merchants.drop("run_id")) == rows(merchant_report(tx))
     assert [r.value for r in summary.orderBy("line").collect()][0].isdigit()
+
+
+def test_reads_list_only_loads_that_count(spark, tmp_path):
+    schema = "batch_id bigint, n int"
+    for n in range(6):
+        rows = spark.createDataFrame([(1, n)] + [(2, n)] * (n == 0), schema)
+        loads.write_load({"t": rows}, str(tmp_path), "batch_id")
+    table = loads.read_loads(spark, str(tmp_path), "t", schema, "batch_id")
+    assert sorted(map(tuple, table.collect())) == [(1, 5), (2, 0)]
+    assert len({file.split("load=")[1].split("/")[0] for file in table.inputFiles() if "/t/" in file}) == 2

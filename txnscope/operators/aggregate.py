@@ -272,11 +272,14 @@ def states_by_name(msa: DataFrame) -> DataFrame:
 
 def state_counts_with_total(msa: DataFrame) -> DataFrame:
     """Each merchant's state counts in display order, then a TOTAL line with its row count."""
-    ranked = states_by_count(msa)
-    totals = ranked.groupBy("merchant_id").agg(
-        F.lit(TOTAL_LABEL).alias("state"), F.sum("n").alias("n"), (F.count(F.lit(1)) + 1).cast("int").alias("line")
+    states = F.array_sort(F.collect_list(F.struct((-c("n")).alias("fewest"), "first_seq", "state", "n")))
+    listed = F.concat(
+        F.transform("states", lambda s: F.struct(s["state"].alias("state"), s["n"].alias("n"))),
+        F.array(F.struct(F.lit(TOTAL_LABEL).alias("state"), c("total").alias("n"))),
     )
-    return ranked.select("merchant_id", "state", "n", c("rank").cast("int").alias("line")).unionByName(totals)
+    merchants = _merchant_states(msa).groupBy("merchant_id").agg(states.alias("states"), F.sum("n").alias("total"))
+    lines = merchants.select("merchant_id", F.posexplode(listed).alias("at", "shown"))
+    return lines.select("merchant_id", "shown.state", "shown.n", (c("at") + 1).cast("int").alias("line"))
 
 
 def top_state(msa: DataFrame) -> DataFrame:

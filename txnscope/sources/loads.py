@@ -31,6 +31,9 @@ FORMATS = {
     },
 }
 
+# Most loads whose folders a read names one by one.
+MAX_LISTED = 10_000
+
 
 def write_load(tables: dict[str, DataFrame], folder: str, batches: Sequence | DataFrame | str, fmt: str = "parquet") -> None:
     """Write tables, by name, as the new content of ``batches``, and publish them together.
@@ -75,6 +78,12 @@ def read_loads(spark: SparkSession, folder: str, name: str, schema: str, batch_c
             raise
         return spark.createDataFrame([], schema)
     latest = commits.groupBy(F.col("batch").alias("latest_batch")).agg(F.max("load").alias("latest_load"))
-    rows = spark.read.schema(f"{schema}, load string").format(fmt).options(**FORMATS[fmt]).load(f"{folder}/{name}")
+    live = [row[0] for row in latest.select("latest_load").distinct().limit(MAX_LISTED + 1).collect()]
+    if not live:
+        return spark.createDataFrame([], schema)
+    # Only loads that still count are listed, so reads don't slow down with each load that was replaced.
+    paths = [f"{folder}/{name}/load={load}" for load in live] if len(live) <= MAX_LISTED else [f"{folder}/{name}"]
+    reader = spark.read.schema(f"{schema}, load string").format(fmt).options(**FORMATS[fmt]).option("basePath", f"{folder}/{name}")
+    rows = reader.load(paths)
     current = (F.col("load") == F.col("latest_load")) & F.col(batch_column).cast("string").eqNullSafe(F.col("latest_batch"))
     return rows.join(small_side(latest), current, "left_semi").drop("load")

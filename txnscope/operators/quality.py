@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from txnscope.functions import is_missing, parse_issue_ts
 from txnscope.operators.restrict import small_side
+from txnscope.session import checkpoint_dir
 from txnscope.vocab import KNOWN_STATES, REPORT_ID_WIDTH
 
 c = F.col
@@ -75,10 +76,15 @@ def repeated_export_rows(records: DataFrame) -> DataFrame:
     Content is the six exported fields as text (nulls equal). copies: rows with
     that content; batches: distinct upload batches among them; first_seq /
     last_seq: first and last occurrence. A file exported twice shows up here.
-    Both aggregation levels combine map-side, so a content repeated in a large
-    share of all rows costs no more than any other.
+    Hashes that occur only once are ruled out first, so the content of most rows is never
+    shuffled. All aggregations combine map-side, so a content repeated in a large share of
+    all rows costs no more than any other.
     """
-    per_batch = records.groupBy(*EXPORT_FIELDS, "batch_id").agg(
+    hashed = records.select(*EXPORT_FIELDS, "batch_id", "seq", F.xxhash64(*EXPORT_FIELDS).alias("_hash"))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows")).where(c("_rows") > 1).select("_hash")
+    checkpoint_dir(records.sparkSession)
+    candidates = hashed.join(small_side(repeated.checkpoint()), "_hash", "left_semi")
+    per_batch = candidates.groupBy(*EXPORT_FIELDS, "batch_id").agg(
         F.count(F.lit(1)).alias("_n"), F.min("seq").alias("_first"), F.max("seq").alias("_last")
     )
     return (

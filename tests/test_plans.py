@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from txnscope.operators.restrict import small_side
 from txnscope import jobs
 from txnscope.plans import reports
 from txnscope.operators import aggregate
@@ -40,3 +41,12 @@ def test_single_merchant_view_filters_at_the_scan(spark, data_root):
 def test_state_counts_and_totals_come_from_one_scan(spark, data_root):
     plan = physical(jobs.state_counts_with_total(spark, str(data_root / "sf0.01")))
     assert plan.count("FileScan parquet") == 1
+
+
+def test_only_tables_of_checked_size_are_broadcast(spark):
+    df = spark.createDataFrame([(1, "x" * 50, {"a": "b"}), (2, None, None)], "id int, text string, fields map<string,string>")
+    hinted = lambda side: "strategy=broadcast" in side._jdf.queryExecution().analyzed().toString()
+    assert hinted(small_side(df))
+    assert not hinted(small_side(df, max_rows=1))
+    assert not hinted(small_side(df, max_bytes=50))
+    assert hinted(small_side(df.select("id"), max_bytes=0))

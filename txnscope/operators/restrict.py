@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DataType, DateType, MapType, NullType, NumericType, StructType, TimestampNTZType, TimestampType
 
 # Most distinct keys broadcast to every task when pre-filtering.
 MAX_BROADCAST_KEYS = 1_000_000
+# Most bytes of texts, lists and maps in a table that is broadcast.
+MAX_BROADCAST_BYTES = 200_000_000
+FIXED_WIDTH = (NumericType, BooleanType, NullType, DateType, TimestampType, TimestampNTZType)
 
 
 def restrict_to(df: DataFrame, keys: DataFrame, on: Sequence[str], max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
@@ -26,11 +30,19 @@ def restrict_to(df: DataFrame, keys: DataFrame, on: Sequence[str], max_keys: int
     return df.join(F.broadcast(keys.select(*on).distinct()), list(on), "left_semi")
 
 
-def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """``df`` marked for broadcasting when its row count is checked to be within ``max_rows``.
+def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_KEYS, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``df`` marked for broadcasting when its rows and their texts are checked to be within the limits.
 
     Meant for per-file or per-batch tables joined to row-level data: within the
-    limit the row-level side is never shuffled; beyond it the join is left to the
+    limits the row-level side is never shuffled; beyond them the join is left to the
     planner (sort-merge join, with AQE splitting skewed partitions).
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    sizes = [_value_bytes(F.col(f"`{f.name}`"), f.dataType) for f in df.schema.fields if not isinstance(f.dataType, FIXED_WIDTH)]
+    row_bytes = sum((F.coalesce(size, F.lit(0)).cast("bigint") for size in sizes), F.lit(0).cast("bigint"))
+    rows, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(row_bytes)).first()
+    return F.broadcast(df) if rows <= max_rows and (size or 0) <= max_bytes else df
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """About the bytes of a value whose length varies."""
+    return F.length(F.to_json(value)) if isinstance(kind, (ArrayType, MapType, StructType)) else F.octet_length(value)

@@ -152,7 +152,8 @@ def link_by_whole_ball(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFra
         "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("variant")
     )
     least = variants.groupBy("variant").agg(F.min("fingerprint").alias("least"), F.count("*").alias("n")).where("n > 1")
-    return variants.join(least, "variant").where("fingerprint != least").select(
+    # Spark's estimates leave out how many variants a fingerprint has, so it might broadcast them all.
+    return variants.hint("merge").join(least.hint("merge"), "variant").where("fingerprint != least").select(
         F.col("fingerprint").alias("a"), F.col("least").alias("b")
     ).distinct()
 

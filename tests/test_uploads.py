@@ -24,7 +24,7 @@ from txnscope.plans import publish
 from txnscope.plans.reports import merchant_detail, merchant_report, summary_table
 from txnscope.sources import ingest
 from txnscope.sources.csv_text import assemble_records, mark_lines, text_records
-from txnscope.sources.files import content_path, read_upload_folder
+from txnscope.sources.files import content_path, read_upload_folder, text_lines
 from txnscope.sources.loads import read_loads
 from txnscope.sources.xlsx import workbook_cells
 from txnscope.functions import success_band
@@ -403,3 +403,17 @@ def test_binary_workbooks_give_the_same_rows_as_xlsx(spark):
         got[r.file_id].append(tuple(r)[2:])
     assert got[1] == got[2] and [r[1] for r in got[1]] == [long, "日本 𝄞", "x" * 9000]
     assert [r[5] for r in got[1]] == ["2024-01-05 12:00:00", None, "2024-01-05 09:59:59"] and got[6][0][5] == "1904-01-01 00:00:00"
+
+
+def test_a_text_is_split_once_for_all_its_lines(spark):
+    texts = [(1, "\ufeffa\r\nb\n"), (2, "a\n\n"), (3, "\n"), (4, "\ufeff"), (5, "a\n b")]
+    lines = text_lines(spark.createDataFrame([(n, text.encode()) for n, text in texts] + [(6, b"\xff\n")], "file_id bigint, content binary"))
+    assert sorted(map(tuple, lines.collect())) == [(1, 1, "a"), (1, 2, "b"), (2, 1, "a"), (2, 2, ""), (3, 1, ""), (5, 1, "a"), (5, 2, " b")]
+    assert lines._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
+def test_files_of_a_folder_are_read_once_for_all_steps_of_the_scan(spark):
+    root, manifest = write_uploads(spark, [(1, 1, "jan_a.csv", JAN_A.encode()), (2, 1, "broken.xlsx", b"not a workbook")])
+    folder = read_upload_folder(spark, root, manifest)
+    for table in folder:
+        assert "binaryFile" not in table._jdf.queryExecution().executedPlan().toString()

@@ -27,6 +27,7 @@ from txnscope.sources.csv_text import assemble_records, mark_lines, text_records
 from txnscope.sources.files import content_path, read_upload_folder, text_lines
 from txnscope.sources.loads import read_loads
 from txnscope.sources.xlsx import workbook_cells
+from txnscope.streaming import file_ingest
 from txnscope.functions import success_band
 
 # Invented export files: an extra column, dirty values, a null merchant; reordered,
@@ -417,3 +418,13 @@ def test_files_of_a_folder_are_read_once_for_all_steps_of_the_scan(spark):
     folder = read_upload_folder(spark, root, manifest)
     for table in folder:
         assert "binaryFile" not in table._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_backlog_of_small_uploads_is_ingested_in_one_step(spark, tmp_path):
+    root, manifest = write_uploads(spark, [(n, n, "jan_b.csv", JAN_B.encode()) for n in range(1, 121)])
+    manifest.withColumn("batch", F.col("batch_id")).repartition("batch").write.partitionBy("batch").parquet(f"{tmp_path}/manifests")
+    out = f"{tmp_path}/out"
+    query = file_ingest.start_file_ingest(spark, f"{tmp_path}/manifests", manifest.schema, root, out, f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    assert file_ingest.read_ingested(spark, out).groupBy("batch_id").count().where("count = 4").count() == 120
+    assert len(os.listdir(f"{out}/rows")) == 1

@@ -21,14 +21,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from txnscope.session import scratch_path
 from txnscope.sources.loads import read_loads, write_load
-from txnscope.sources.files import file_contents, text_lines, workbook_cells
+from txnscope.sources.files import read_upload_folder
 from txnscope.sources.ingest import ingest, scan_uploads
 
 c = F.col
 
-# Most manifests taken at a time, so that a backlog is worked off in bounded steps.
-MANIFESTS_PER_BATCH = 100
+# Most manifests taken at a time, so that a backlog is worked off in bounded steps. Each step runs some
+# dozens of Spark jobs whatever its size, so small steps would take far longer than the files themselves.
+MANIFESTS_PER_BATCH = 5_000
 ROWS_TABLE = "rows"
 AUDIT_TABLE = "audit"
 
@@ -42,19 +44,12 @@ AUDIT_SCHEMA = "file_id bigint, batch_id bigint, file_name string, status string
 def ingest_manifest_batch(spark: SparkSession, manifest: DataFrame, files_root: str) -> tuple[DataFrame, DataFrame]:
     """Cleaned rows and audit of the uploads listed in ``manifest``.
 
-    Only the folders of the listed batches are read: their ids (a handful per
-    micro-batch, never transaction data) are gathered to build the paths.
+    Only the folders of the listed batches are read: their ids (at most
+    ``MANIFESTS_PER_BATCH``, never transaction data) are gathered to build the paths.
     """
-    files = manifest.select("file_id", "batch_id", "file_name")
-    batch_ids = sorted({r["batch_id"] for r in files.select("batch_id").distinct().collect()})
-    roots = [f"{files_root.rstrip('/')}/batch_id={b}" for b in batch_ids]
-    is_csv = F.lower("file_name").endswith(".csv")
-    contents = file_contents(spark, roots).join(files.select("file_id"), "file_id", "left_semi")
-    text = contents.join(files.where(is_csv).select("file_id"), "file_id", "left_semi")
-    books = contents.join(files.where(~is_csv).select("file_id"), "file_id", "left_semi")
-    cells = workbook_cells(books)
-    epochs = cells.groupBy("file_id").agg(F.max("workbook_epoch").alias("workbook_epoch"))
-    scan = scan_uploads(files.join(epochs, "file_id", "left"), text_lines(text), cells.drop("workbook_epoch"))
+    batch_ids = sorted(r["batch_id"] for r in manifest.select("batch_id").distinct().collect())
+    folder = read_upload_folder(spark, [f"{files_root.rstrip('/')}/batch_id={b}" for b in batch_ids], manifest)
+    scan = scan_uploads(folder.files, folder.lines, folder.cells)
     return ingest(scan), scan.audit
 
 
@@ -70,7 +65,10 @@ def start_file_ingest(
     """Start the query that ingests every upload whose manifest lands in ``manifests_dir``."""
 
     def process(manifest: DataFrame, epoch_id: int) -> None:
-        rows, audit = ingest_manifest_batch(spark, manifest, files_root)
+        # A stream's own session plans without adaptive execution. So the manifests are stored, and read by the given one.
+        stored = scratch_path(spark, "manifests")
+        manifest.write.parquet(stored)
+        rows, audit = ingest_manifest_batch(spark, spark.read.schema(manifest_schema).parquet(stored), files_root)
         epoch = F.lit(epoch_id).cast("bigint")
         write_load({ROWS_TABLE: rows.withColumn("epoch", epoch), AUDIT_TABLE: audit.withColumn("epoch", epoch)}, out_dir, [epoch_id])
 

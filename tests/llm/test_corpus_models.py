@@ -8,11 +8,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from pyspark.sql import functions as F
 
 from txnscope.llm import language_model, phrases, vector_codes
+from txnscope.llm.words import joined, parted
 
 # Odd texts made up for these tests.
 ODD = [None, "", " \n", "one", "A b. a B! a b", "Größe 日本 語 \0 x y", "the same words here again " * 400, ". . ,"]
@@ -64,6 +66,20 @@ def test_phrases_match_brute_force(spark):
     assert phrases.mine_phrases(documents.limit(0)).collect() == []
 
 
+def test_each_frequent_run_is_spelled_once(spark, monkeypatch):
+    """However many slices of the texts hold a run, its words are put together once."""
+    monkeypatch.setattr(phrases, "SLICE_BYTES", 1)
+    monkeypatch.setattr(phrases, "count_edges", None)  # spells runs in every slice
+    documents = spark.createDataFrame([("en", "one two three four")] * 40, "lang string, text string").repartition(8)
+    got = phrases.mine_phrases(documents, 40, 3).select("phrase", "a", "l", "r", "n", "score").collect()
+    assert sorted(map(tuple, got)) == [("one two three", 40, 40, 40, 160, 4000), ("two three four", 40, 40, 40, 160, 4000)]
+
+
+def test_joined_numbers_are_told_again():
+    a, b = np.array([0, 1, 2**32 - 1, 7], np.uint64), np.array([0, 2**32 - 1, 2**32 - 1, 5], np.uint64)
+    assert [x.tolist() for x in parted(joined(a, b))] == [a.tolist(), b.tolist()]
+
+
 def brute_codes(rows, parts, entries, rounds):
     kept = [(i, label, [math.floor(256 * x) for x in v]) for i, v, label in rows if v is not None and all(x is not None and math.isfinite(x) for x in v)]
     width = len(kept[0][2]) // parts

@@ -1,20 +1,22 @@
 """Phrases whose words occur together far more often than apart.
 
-Overlapping runs of words form a weighted de Bruijn graph: each occurrence of a run of the greatest
-length is an edge from its first words to its last ones. Only these edges are counted over the
-texts. How often a shorter phrase occurs is the flow through its node: the edges that begin with
-it, and the runs that a piece's end cuts short. A node whose whole flow goes on through a single
-edge is no phrase of its own, but part of the longer one.
-
-A phrase is never more frequent than the shorter ones in it, so runs are also cut where these are too
-rare. That changes no count of a frequent phrase. To tell, words, pairs and so on are first counted by
-their hashes, which go packed to the range of hashes that they belong to.
+A phrase is never more frequent than the shorter ones in it. So words are counted first, then pairs of
+frequent words, then runs of three words whose two pairs are frequent, and so on. Frequent runs of each
+length are numbered. A longer run is the number of its beginning and that of its last word, mixed to a
+key from which both can be told again. Only keys are counted over the texts, packed by the range that
+they belong to, and each frequent run is spelled once, from its numbers.
+
+If too many runs are frequent to be known to all tasks, overlapping runs form a weighted de Bruijn graph:
+each occurrence of a run of the greatest length is an edge from its first words to its last ones. How
+often a shorter phrase occurs is the flow through its node: the edges that begin with it, and the runs
+that are cut short, at the end of a piece or where they are rare.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from txnscope.llm.words import PIECES, among, coded_words, hash_ranges, mixed, packed, unpacked
+from txnscope.llm.words import PIECES, coded_words, hash_ranges, joined, mixed, packed, parted, unpacked
 from txnscope.session import checkpoint_dir
 from txnscope.sources.tables import read_table
 
@@ -83,26 +85,37 @@ def _known(keys: DataFrame, most: int) -> np.ndarray | None:
     return np.sort(keys.toArrow().column(0).to_numpy().view(np.uint64))
 
 
+def _numbers(keys: np.ndarray, frequent: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Which keys are frequent, and their numbers. If the frequent ones aren't known, all count and keep their keys."""
+    if frequent is None:
+        return np.ones(len(keys), bool), keys
+    if not len(frequent):
+        return np.zeros(len(keys), bool), keys
+    at = np.minimum(np.searchsorted(frequent, keys), len(frequent) - 1)
+    return frequent[at] == keys, at.astype(np.uint64)
+
+
 def _runs(codes: np.ndarray, hashes: np.ndarray, end: int, known: list[np.ndarray | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For runs of 1, 2 and more words: where the frequent ones start, and their hashes.
+    """For runs of 2, 3 and more words: where the frequent ones start, and their keys.
 
-    ``known`` has the frequent hashes for each length but the last, for which all runs count whose two
-    shorter runs are frequent.
+    ``known`` has the frequent keys for each length but the last, for which all runs count whose two
+    shorter runs are frequent. The key of a word is its hash.
     """
-    own = hashes[codes]
-    starts, keys = np.flatnonzero(codes != end), own[codes != end]
-    for size, frequent in enumerate([*known, None], 1):
-        if frequent is not None:
-            there = among(keys, frequent)
-            starts, keys = starts[there], keys[there]
-        yield starts, keys
+    there, numbers = _numbers(hashes, known[0])
+    there[end] = False
+    own, starts = numbers[codes], np.flatnonzero(there[codes])
+    numbers = own[starts]
+    for size, frequent in enumerate([*known[1:], None], 2):
         goes_on = np.diff(starts, append=-1) == 1
         starts = starts[goes_on]
-        keys = mixed(keys[goes_on], own[np.minimum(starts + size, len(own) - 1)])
+        keys = joined(numbers[goes_on], own[starts + size - 1])
+        there, numbers = _numbers(keys, frequent)
+        starts, numbers = starts[there], numbers[there]
+        yield starts, keys[there]
 
 
 def frequent_runs(texts: DataFrame, known: list[np.ndarray | None], least: int, range_bits: int) -> DataFrame:
-    """``key``: the hash of each run of one word more than ``known`` has lengths that occurs ``least`` times."""
+    """``key, n``: the runs of one word more than ``known`` has lengths that occur ``least`` times."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, own in _slices(batches):
@@ -119,9 +132,37 @@ def frequent_runs(texts: DataFrame, known: list[np.ndarray | None], least: int,
         order = np.argsort(keys)
         keys, counts = keys[order], np.concatenate([unpacked(data) for data in rows["counts"].to_pylist()])[order]
         first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-        return pa.table({"key": keys[first][np.add.reduceat(counts, first) >= least].view(np.int64)})
+        keys, counts = keys[first], np.add.reduceat(counts, first)
+        return pa.table({"key": keys[counts >= least].view(np.int64), "n": counts[counts >= least].view(np.int64)})
+
+    return texts.mapInArrow(count, "range long, keys binary, counts binary").groupBy("range").applyInArrow(add, "key long, n long")
+
+
+def _hashed_words(runs: DataFrame, known: list[np.ndarray]) -> DataFrame:
+    """``size, key, n, place, hash``: the words of runs of one word more than ``known`` has lengths."""
+    size = len(known) + 1
 
-    return texts.mapInArrow(count, "range long, keys binary, counts binary").groupBy("range").applyInArrow(add, "key long")
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, hashes = batch["key"].to_numpy().view(np.uint64), []
+            for shorter in reversed(known):
+                beginning, last = parted(keys)
+                hashes.append(known[0][last])
+                keys = shorter[beginning]
+            hashes = np.concatenate([keys, *reversed(hashes)]).view(np.int64)
+            run, n = (np.tile(batch[name].to_numpy(), size) for name in ("key", "n"))
+            places = np.repeat(np.arange(size), batch.num_rows)
+            yield pa.record_batch([np.full(len(run), size), run, n, places, hashes], ["size", "key", "n", "place", "hash"])
+
+    return runs.mapInArrow(parts, "size long, key long, n long, place long, hash long")
+
+
+def spell_runs(runs: list[DataFrame], words: DataFrame, known: list[np.ndarray]) -> DataFrame:
+    """``lang, phrase, size, n`` for the frequent runs (``key, n``) of 2, 3 and more words."""
+    hashed = reduce(DataFrame.unionByName, [_hashed_words(own, known[:last]) for last, own in enumerate(runs, 1)])
+    placed = hashed.join(words.select("lang", "word", F.xxhash64("lang", "word").alias("hash")), "hash")
+    spelled = placed.groupBy("lang", "size", "key", "n").agg(F.sort_array(F.collect_list(F.struct("place", "word"))).alias("words"))
+    return spelled.select("lang", F.array_join("words.word", " ").alias("phrase"), F.col("size").cast("int"), "n")
 
 
 def count_edges(texts: DataFrame, known: list[np.ndarray | None]) -> DataFrame:
@@ -134,9 +175,9 @@ def count_edges(texts: DataFrame, known: list[np.ndarray | None]) -> DataFrame:
         for lang, own in _slices(batches):
             codes, words, end = coded_words(own, PIECES)
             size, key = np.zeros(len(codes), np.int32), np.zeros(len(codes), np.uint64)
-            for length, (starts, keys) in enumerate(_runs(codes, _hashes(lang, words), end, known), 1):
-                size[starts], key[starts] = length, keys
-            starts = np.flatnonzero(size > 1)
+            for length, (starts, keys) in enumerate(_runs(codes, _hashes(lang, words), end, known), 2):
+                size[starts], key[starts] = length, mixed(keys, np.uint64(length))
+            starts = np.flatnonzero(size)
             _, first, counts = np.unique(key[starts], return_index=True, return_counts=True)
             starts = starts[first]
             size = size[starts]
@@ -171,12 +212,20 @@ def mine_phrases(
     words = words.where("word is not null")
     known = [_known(words.select(F.xxhash64("lang", "word")), most_known)]
     range_bits = ((totals.agg(F.sum("total")).first()[0] or 0) // RANGE_RUNS).bit_length()
+    runs = []
     while len(known) < longest - 1:
-        known.append(_known(frequent_runs(texts, known, least, range_bits).checkpoint(), most_known))
-
-    flow = count_edges(texts, known).withColumn("size", F.explode(F.sequence(F.lit(2), "size")))
-    flow = flow.groupBy("lang", _words_of("phrase", "size").alias("phrase"), "size").agg(F.sum("n").alias("n"))
-    counts = flow.where(F.col("n") >= least).unionByName(words.select("lang", F.col("word").alias("phrase"), F.lit(1).alias("size"), "n")).checkpoint()
+        runs.append(frequent_runs(texts, known, least, range_bits).checkpoint())
+        known.append(_known(runs[-1].select("key"), most_known))
+
+    counts = words.select("lang", F.col("word").alias("phrase"), F.lit(1).alias("size"), "n")
+    if any(frequent is None for frequent in known):
+        flow = count_edges(texts, known).withColumn("size", F.explode(F.sequence(F.lit(2), "size")))
+        flow = flow.groupBy("lang", _words_of("phrase", "size").alias("phrase"), "size").agg(F.sum("n").alias("n"))
+        counts = counts.unionByName(flow.where(F.col("n") >= least))
+    else:
+        runs.append(frequent_runs(texts, known, least, range_bits))
+        counts = counts.unionByName(spell_runs(runs, words, known))
+    counts = counts.checkpoint()
 
     parts = F.array(_words_of("phrase", "size - 1"), _words_of("phrase", "1 - size"))
     longer = counts.where("size > 2").select("lang", F.explode(parts).alias("phrase"), "n")

@@ -14,6 +14,9 @@ TEXTS = bytes.maketrans(UPPER, LOWER)
 # Here, punctuation and line breaks end a piece, too.
 MARKS = b".,;:!?\n\x0b\x0c\r"
 PIECES = bytes.maketrans(UPPER + MARKS, LOWER + END * len(MARKS))
+MIXERS = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+# Multiplying by these undoes it.
+UNMIXERS = np.array([pow(int(mixer), -1, 2**64) for mixer in MIXERS], np.uint64)
 
 
 def coded_words(texts: list[bytes], table: bytes = TEXTS) -> tuple[np.ndarray, list[bytes], int]:
@@ -29,16 +32,22 @@ def coded_words(texts: list[bytes], table: bytes = TEXTS) -> tuple[np.ndarray, l
 
 def mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """One 64-bit hash for each pair of hashes, in their order."""
-    x = (a ^ a >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) + b
-    x = (x ^ x >> np.uint64(32)) * np.uint64(0x94D049BB133111EB)
+    x = (a ^ a >> np.uint64(29)) * MIXERS[0] + b
+    x = (x ^ x >> np.uint64(32)) * MIXERS[1]
     return x ^ x >> np.uint64(29)
 
 
-def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Which values are in ``known``, a sorted array."""
-    if not len(known):
-        return np.zeros(len(values), bool)
-    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+def joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """One evenly spread 64-bit key for each pair of numbers. Pairs below 2**32 have different keys, see ``parted``."""
+    return mixed((a << np.uint64(32) | a >> np.uint64(32)) + b, np.uint64(0))
+
+
+def parted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of numbers below 2**32 for which ``joined`` gave these keys."""
+    x = (keys ^ keys >> np.uint64(29) ^ keys >> np.uint64(58)) * UNMIXERS[1]
+    x = (x ^ x >> np.uint64(32)) * UNMIXERS[0]
+    x = x ^ x >> np.uint64(29) ^ x >> np.uint64(58)
+    return x >> np.uint64(32), x & np.uint64(0xFFFFFFFF)
 
 
 def hash_ranges(hashes: np.ndarray, bits: int) -> list[tuple[int, int, int]]:
